@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from margincraft.functions.calendar import key_month, key_year
+from margincraft.functions.duckdb_sql import with_warehouse
 
 
 def _ratio_or_zero(a: Column, b: Column) -> Column:
@@ -81,3 +82,29 @@ def dashboard_measures(sales: DataFrame) -> DataFrame:
         ),
     )
     return measures(exploded, "slice_type", "slice_value")
+
+
+# Reference SQL (DuckDB, over the raw tables) ---------------------------------------------------
+
+DASHBOARD_MEASURES_SQL = with_warehouse(
+    """
+SELECT slice_type, slice_value, CAST(sum(net_revenue) AS DECIMAL(24,2)) AS total_revenue,
+       CAST(sum(gross_profit) AS DECIMAL(24,2)) AS total_profit,
+       coalesce(CAST(sum(gross_profit) AS DOUBLE) / nullif(CAST(sum(net_revenue) AS DOUBLE), 0), 0.0) AS profit_margin,
+       CAST(count(order_id) AS BIGINT) AS total_orders, CAST(count(DISTINCT order_id) AS BIGINT) AS distinct_orders,
+       coalesce(CAST(sum(net_revenue) AS DOUBLE) / nullif(count(order_id), 0), 0.0) AS average_order_value
+FROM (
+  SELECT 'overall' AS slice_type, 'all' AS slice_value, order_id, net_revenue, gross_profit FROM s
+  UNION ALL SELECT 'month', month, order_id, net_revenue, gross_profit FROM s
+  UNION ALL SELECT 'category', category, order_id, net_revenue, gross_profit FROM s
+  UNION ALL SELECT 'region', region_name, order_id, net_revenue, gross_profit FROM s
+  UNION ALL SELECT 'segment', segment, order_id, net_revenue, gross_profit FROM s)
+GROUP BY slice_type, slice_value""",
+    """
+s AS (
+  SELECT f.order_id, f.net_revenue, f.gross_profit, strftime(f.order_date, '%Y-%m') AS month, p.category,
+         r.region_name, c.segment
+  FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key
+  JOIN dim_region r ON f.region_key = r.region_key JOIN dim_customer c ON f.customer_key = c.customer_key)
+""",
+)

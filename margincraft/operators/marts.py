@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from margincraft.functions import ranking
 from margincraft.functions.calendar import complete_months, key_to_date, month_columns
+from margincraft.functions.duckdb_sql import pct_sql, per_sql, with_warehouse
 from margincraft.functions.money import pct, per
 from margincraft.operators.metrics import with_year_month
 
@@ -389,3 +390,187 @@ def top_customers(customer_mart: DataFrame, k: int = 10) -> DataFrame:
         "total_orders",
         F.col("profit_rank").cast("int").alias("profit_rank"),
     )
+
+
+# Reference SQL (DuckDB, over the raw tables) ---------------------------------------------------
+
+_FACT_YM = "(SELECT *, CAST(year(order_date) AS INTEGER) AS y, CAST(month(order_date) AS INTEGER) AS m FROM fact_sales)"
+
+_PRODUCT_MONTH_CTE = f"""
+pm AS (
+  SELECT p.product_key, p.product_id, p.product_name, p.category, p.unit_cost, p.unit_price,
+         f.y AS year, f.m AS month, strftime(make_date(f.y, f.m, 1), '%B') AS month_name,
+         make_date(f.y, f.m, 1) AS month_start_date,
+         CAST(sum(f.net_revenue) AS DECIMAL(24,2)) AS net_revenue,
+         CAST(sum(f.gross_revenue) AS DECIMAL(24,2)) AS gross_revenue,
+         CAST(sum(f.gross_profit) AS DECIMAL(24,2)) AS gross_profit,
+         CAST(sum(f.quantity) AS BIGINT) AS total_quantity_sold,
+         CAST(sum(f.discount_amount) AS DECIMAL(24,2)) AS total_discount_amount,
+         sum(f.discount_percent) AS discount_sum, count(*) AS line_count,
+         CAST(count(DISTINCT f.order_id) AS BIGINT) AS order_count
+  FROM {_FACT_YM} f JOIN dim_product p ON f.product_key = p.product_key
+  GROUP BY ALL),
+pm2 AS (
+  SELECT *, {pct_sql('gross_profit', 'net_revenue')} AS profit_margin_pct,
+         {per_sql('discount_sum', 'line_count')} AS avg_discount_pct,
+         CAST(rank() OVER (PARTITION BY category, year, month ORDER BY net_revenue DESC) AS INTEGER) AS rnk,
+         count(*) OVER (PARTITION BY category, year, month) AS cnt
+  FROM pm),
+pp AS (
+  SELECT product_key, product_id, product_name, category, unit_cost, unit_price, year, month, month_name,
+         month_start_date, net_revenue, gross_revenue, gross_profit, profit_margin_pct, total_quantity_sold,
+         total_discount_amount, avg_discount_pct, order_count, rnk AS revenue_rank_in_category,
+         CASE WHEN gross_profit < 0 THEN 1 ELSE 0 END AS is_loss_making,
+         CASE WHEN rnk <= ceil(0.25 * cnt) AND profit_margin_pct < 8 THEN 1 ELSE 0 END AS is_high_revenue_low_margin,
+         CASE WHEN gross_profit < 0 THEN 'Loss Making'
+              WHEN rnk <= ceil(0.25 * cnt) AND profit_margin_pct < 8 THEN 'High Revenue Low Margin'
+              WHEN profit_margin_pct >= 25 THEN 'High Margin' ELSE 'Standard' END AS profitability_flag
+  FROM pm2)
+"""
+
+PRODUCT_MONTH_PROFITABILITY_SQL = with_warehouse("SELECT * FROM pp", _PRODUCT_MONTH_CTE)
+
+LOSS_MAKING_PRODUCT_MONTHS_SQL = with_warehouse(
+    """
+SELECT product_key, product_id, product_name, category, year, month, month_name, month_start_date, net_revenue,
+       gross_profit, profit_margin_pct, total_quantity_sold AS units_sold, total_discount_amount AS total_discount_impact,
+       avg_discount_pct, profitability_flag
+FROM pp WHERE is_loss_making = 1""",
+    _PRODUCT_MONTH_CTE,
+)
+
+REGION_MONTH_PROFITABILITY_SQL = with_warehouse(
+    f"""
+SELECT region_key, region_id, region_name, country, year, month, strftime(make_date(year, month, 1), '%B') AS month_name,
+       make_date(year, month, 1) AS month_start_date, CAST(year * 100 + month AS INTEGER) AS year_month_key,
+       net_revenue, gross_revenue, gross_profit, total_discount_amount, units_sold, order_count, customer_count,
+       products_sold_count,
+       {pct_sql('gross_profit', 'net_revenue')} AS profit_margin_pct,
+       {per_sql('net_revenue', 'order_count')} AS average_order_value,
+       {per_sql('discount_sum', 'line_count')} AS avg_discount_pct,
+       {pct_sql('net_revenue', 'sum(net_revenue) OVER (PARTITION BY year, month)')} AS revenue_share_pct
+FROM rm""",
+    f"""
+rm AS (
+  SELECT r.region_key, r.region_id, r.region_name, r.country, f.y AS year, f.m AS month,
+         CAST(sum(f.net_revenue) AS DECIMAL(24,2)) AS net_revenue,
+         CAST(sum(f.gross_revenue) AS DECIMAL(24,2)) AS gross_revenue,
+         CAST(sum(f.gross_profit) AS DECIMAL(24,2)) AS gross_profit,
+         CAST(sum(f.discount_amount) AS DECIMAL(24,2)) AS total_discount_amount,
+         CAST(sum(f.quantity) AS BIGINT) AS units_sold,
+         CAST(count(DISTINCT f.order_id) AS BIGINT) AS order_count,
+         CAST(count(DISTINCT f.customer_key) AS BIGINT) AS customer_count,
+         CAST(count(DISTINCT f.product_key) AS BIGINT) AS products_sold_count,
+         sum(f.discount_percent) AS discount_sum, count(*) AS line_count
+  FROM {_FACT_YM} f JOIN dim_region r ON f.region_key = r.region_key
+  GROUP BY ALL)
+""",
+)
+
+_CUSTOMER_CTE = """
+ct AS (
+  SELECT c.customer_key, c.customer_id, c.customer_name, c.segment AS customer_segment, c.join_date,
+         min(f.order_date) AS first_order_date, max(f.order_date) AS last_order_date,
+         CAST(count(DISTINCT f.order_id) AS BIGINT) AS total_orders,
+         CAST(sum(f.net_revenue) AS DECIMAL(24,2)) AS total_spend,
+         CAST(sum(f.gross_profit) AS DECIMAL(24,2)) AS total_profit_contribution,
+         CAST(sum(f.discount_amount) AS DECIMAL(24,2)) AS total_discount_received,
+         CAST(sum(f.quantity) AS BIGINT) AS total_units_purchased,
+         CAST(count(DISTINCT strftime(f.order_date, '%Y-%m')) AS BIGINT) AS active_months
+  FROM fact_sales f JOIN dim_customer c ON f.customer_key = c.customer_key
+  GROUP BY ALL)
+"""
+
+CUSTOMER_LIFETIME_PROFITABILITY_SQL = with_warehouse(
+    f"""
+SELECT customer_key, customer_id, customer_name, customer_segment, join_date, first_order_date, last_order_date,
+       CAST(last_order_date - first_order_date AS INTEGER) AS customer_tenure_days,
+       total_orders, total_spend, total_profit_contribution, total_discount_received, total_units_purchased,
+       active_months,
+       {per_sql('total_spend', 'total_orders')} AS average_order_value,
+       total_spend AS customer_lifetime_value_approx,
+       {per_sql('total_profit_contribution', 'total_orders')} AS avg_profit_per_order,
+       {per_sql('total_orders', 'greatest(1, months + 1)', 0, 0)} AS orders_per_month,
+       {pct_sql('total_profit_contribution', 'total_spend')} AS profit_margin_pct,
+       CASE tile WHEN 1 THEN 'High Value' WHEN 2 THEN 'Medium Value' ELSE 'Low Value' END AS customer_value_segment,
+       CAST(tile AS INTEGER) AS value_tertile
+FROM (
+  SELECT *,
+         (year(last_order_date) - year(first_order_date)) * 12 + month(last_order_date) - month(first_order_date)
+           - CASE WHEN day(last_order_date) < day(first_order_date) THEN 1 ELSE 0 END AS months,
+         ntile(3) OVER (ORDER BY total_spend DESC, customer_id) AS tile
+  FROM ct)""",
+    _CUSTOMER_CTE,
+)
+
+TOP_PROFIT_CUSTOMERS_SQL = with_warehouse(
+    """
+SELECT customer_id, customer_name, customer_segment, total_profit_contribution, total_spend, total_orders, profit_rank
+FROM (SELECT *, CAST(rank() OVER (ORDER BY total_profit_contribution DESC) AS INTEGER) AS profit_rank FROM ct)
+WHERE profit_rank <= 10""",
+    _CUSTOMER_CTE,
+)
+
+DISCOUNT_BAND_IMPACT_SQL = with_warehouse(
+    f"""
+SELECT year, month, strftime(make_date(year, month, 1), '%B') AS month_name, make_date(year, month, 1) AS month_start_date,
+       discount_band, category, order_line_count, order_count, units_sold, gross_revenue, net_revenue,
+       revenue_lost_to_discounts, gross_profit,
+       {pct_sql('gross_profit', 'net_revenue')} AS profit_margin_pct,
+       {per_sql('discount_sum', 'order_line_count')} AS avg_discount_pct,
+       {pct_sql('revenue_lost_to_discounts', 'gross_revenue')} AS discount_penetration_pct,
+       {per_sql('gross_profit', 'order_line_count')} AS profit_per_line
+FROM (
+  SELECT f.y AS year, f.m AS month,
+         CASE WHEN f.discount_percent <= 5 THEN '0-5%' WHEN f.discount_percent <= 10 THEN '5-10%'
+              WHEN f.discount_percent <= 20 THEN '10-20%' ELSE '20%+' END AS discount_band,
+         p.category,
+         CAST(count(*) AS BIGINT) AS order_line_count, CAST(count(DISTINCT f.order_id) AS BIGINT) AS order_count,
+         CAST(sum(f.quantity) AS BIGINT) AS units_sold,
+         CAST(sum(f.gross_revenue) AS DECIMAL(24,2)) AS gross_revenue,
+         CAST(sum(f.net_revenue) AS DECIMAL(24,2)) AS net_revenue,
+         CAST(sum(f.gross_revenue - f.net_revenue) AS DECIMAL(24,2)) AS revenue_lost_to_discounts,
+         CAST(sum(f.gross_profit) AS DECIMAL(24,2)) AS gross_profit,
+         sum(f.discount_percent) AS discount_sum
+  FROM {_FACT_YM} f JOIN dim_product p ON f.product_key = p.product_key
+  GROUP BY ALL)"""
+)
+
+LOSS_MAKING_PRODUCTS_SQL = with_warehouse(
+    f"""
+SELECT product_key, product_id, product_name, category, unit_cost, unit_price, net_revenue, gross_revenue,
+       gross_profit, profit_margin_pct, total_discount_impact, units_sold, order_count, avg_discount_pct,
+       first_sale_date, last_sale_date,
+       CAST(rank() OVER (ORDER BY gross_profit) AS INTEGER) AS loss_severity_rank,
+       CAST(rank() OVER (ORDER BY net_revenue DESC) AS INTEGER) AS revenue_rank,
+       CASE WHEN profit_margin_pct <= -10 THEN 'Critical Loss' WHEN profit_margin_pct <= -5 THEN 'Severe Loss'
+            ELSE 'Moderate Loss' END AS loss_severity_band
+FROM (
+  SELECT *, {pct_sql('gross_profit', 'net_revenue')} AS profit_margin_pct,
+         {per_sql('discount_sum', 'line_count')} AS avg_discount_pct
+  FROM (
+    SELECT p.product_key, p.product_id, p.product_name, p.category, p.unit_cost, p.unit_price,
+           CAST(sum(f.net_revenue) AS DECIMAL(24,2)) AS net_revenue,
+           CAST(sum(f.gross_revenue) AS DECIMAL(24,2)) AS gross_revenue,
+           CAST(sum(f.gross_profit) AS DECIMAL(24,2)) AS gross_profit,
+           CAST(sum(f.discount_amount) AS DECIMAL(24,2)) AS total_discount_impact,
+           CAST(sum(f.quantity) AS BIGINT) AS units_sold,
+           CAST(count(DISTINCT f.order_id) AS BIGINT) AS order_count,
+           sum(f.discount_percent) AS discount_sum, count(*) AS line_count,
+           min(f.order_date) AS first_sale_date, max(f.order_date) AS last_sale_date
+    FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key
+    GROUP BY ALL)
+  WHERE gross_profit < 0)"""
+)
+
+LOSS_MAKING_REGIONS_SQL = with_warehouse(
+    f"""
+SELECT region_id, region_name, country, net_revenue, gross_profit,
+       {pct_sql('gross_profit', 'net_revenue')} AS profit_margin_pct
+FROM (
+  SELECT r.region_id, r.region_name, r.country,
+         CAST(sum(f.net_revenue) AS DECIMAL(24,2)) AS net_revenue, CAST(sum(f.gross_profit) AS DECIMAL(24,2)) AS gross_profit
+  FROM fact_sales f JOIN dim_region r ON f.region_key = r.region_key
+  GROUP BY ALL)
+WHERE gross_profit < 0"""
+)

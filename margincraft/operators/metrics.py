@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from margincraft.functions.calendar import MONTH5, key_month, key_year, month_columns
+from margincraft.functions.duckdb_sql import growth_sql, pct_sql, per_sql, with_warehouse
 from margincraft.functions.money import growth, pct, per
 
 _MONEY = {
@@ -274,3 +275,140 @@ def category_yoy_growth(fact: DataFrame, dim_product_df: DataFrame) -> DataFrame
         "prior_year_profit",
         growth(F.col("c.gross_profit"), F.col("prior_year_profit")).alias("profit_yoy_growth_pct"),
     )
+
+
+# Reference SQL (DuckDB, over the raw tables) ---------------------------------------------------
+
+_MONTHLY_CTE = """
+monthly AS (
+  SELECT y AS year, m AS month, strftime(make_date(y, m, 1), '%B') AS month_name,
+         make_date(y, m, 1) AS month_start_date, CAST(y * 100 + m AS INTEGER) AS year_month_key,
+         CAST(sum(gross_revenue) AS DECIMAL(24,2)) AS gross_revenue,
+         CAST(sum(discount_amount) AS DECIMAL(24,2)) AS total_discount_amount,
+         CAST(sum(net_revenue) AS DECIMAL(24,2)) AS net_revenue,
+         CAST(sum(cogs) AS DECIMAL(24,2)) AS total_cogs,
+         CAST(sum(gross_profit) AS DECIMAL(24,2)) AS gross_profit,
+         CAST(count(DISTINCT order_id) AS BIGINT) AS order_count,
+         CAST(count(DISTINCT customer_key) AS BIGINT) AS customer_count,
+         CAST(count(DISTINCT order_line_id) AS BIGINT) AS order_line_count,
+         CAST(sum(quantity) AS BIGINT) AS units_sold
+  FROM (SELECT *, CAST(year(order_date) AS INTEGER) AS y, CAST(month(order_date) AS INTEGER) AS m FROM fact_sales)
+  GROUP BY y, m)
+"""
+
+_AOV = f"""
+  {per_sql('net_revenue', 'order_count')} AS average_order_value,
+  {per_sql('gross_profit', 'order_count')} AS average_profit_per_order,
+  {per_sql('units_sold', 'order_count', 0, 0)} AS average_units_per_order"""
+
+_GROWTH_INPUT_CTE = f"""
+growth_input AS (
+  SELECT year, month, month_name, month_start_date, year_month_key, net_revenue, gross_profit, order_count,
+         {per_sql('net_revenue', 'order_count')} AS average_order_value
+  FROM monthly)
+"""
+
+_MOM_CTE = f"""
+mom AS (
+  SELECT *,
+    {growth_sql('net_revenue', 'prior_month_revenue')} AS revenue_mom_growth_pct,
+    {growth_sql('gross_profit', 'prior_month_profit')} AS profit_mom_growth_pct,
+    {growth_sql('order_count', 'prior_month_orders', 0)} AS orders_mom_growth_pct,
+    {growth_sql('average_order_value', 'prior_month_aov')} AS aov_mom_growth_pct
+  FROM (
+    SELECT *, lag(net_revenue) OVER w AS prior_month_revenue, lag(gross_profit) OVER w AS prior_month_profit,
+           lag(order_count) OVER w AS prior_month_orders, lag(average_order_value) OVER w AS prior_month_aov
+    FROM growth_input WINDOW w AS (ORDER BY year, month)))
+"""
+
+_YOY_CTE = f"""
+yoy AS (
+  SELECT c.*, p.net_revenue AS prior_year_revenue, p.gross_profit AS prior_year_profit,
+         p.order_count AS prior_year_orders, p.average_order_value AS prior_year_aov,
+    {growth_sql('c.net_revenue', 'p.net_revenue')} AS revenue_yoy_growth_pct,
+    {growth_sql('c.gross_profit', 'p.gross_profit')} AS profit_yoy_growth_pct,
+    {growth_sql('c.order_count', 'p.order_count', 0)} AS orders_yoy_growth_pct,
+    {growth_sql('c.average_order_value', 'p.average_order_value')} AS aov_yoy_growth_pct
+  FROM growth_input c LEFT JOIN growth_input p ON p.year = c.year - 1 AND p.month = c.month)
+"""
+
+MONTHLY_SALES_TOTALS_SQL = with_warehouse("SELECT * FROM monthly", _MONTHLY_CTE)
+
+MONTHLY_REVENUE_VIEW_SQL = MONTHLY_SALES_TOTALS_SQL
+
+MONTHLY_PROFIT_MARGIN_SQL = with_warehouse(
+    f"""
+SELECT year, month, month_name, month_start_date, year_month_key, net_revenue, gross_profit, gross_revenue,
+       total_cogs, total_discount_amount,
+       {pct_sql('gross_profit', 'net_revenue')} AS profit_margin_pct,
+       {pct_sql('total_discount_amount', 'gross_revenue')} AS discount_rate_pct,
+       {pct_sql('total_cogs', 'net_revenue')} AS cogs_pct_of_revenue,
+       order_count, customer_count
+FROM monthly""",
+    _MONTHLY_CTE,
+)
+
+MONTHLY_ORDER_AVERAGES_SQL = with_warehouse(
+    f"SELECT year, month, month_name, month_start_date, year_month_key, net_revenue, order_count, {_AOV} FROM monthly",
+    _MONTHLY_CTE,
+)
+
+MONTH_OVER_MONTH_GROWTH_SQL = with_warehouse(
+    """
+SELECT year, month, month_name, month_start_date, year_month_key, net_revenue, prior_month_revenue, gross_profit,
+       prior_month_profit, order_count, prior_month_orders, average_order_value, prior_month_aov,
+       revenue_mom_growth_pct, profit_mom_growth_pct, orders_mom_growth_pct, aov_mom_growth_pct
+FROM mom""",
+    _MONTHLY_CTE + "," + _GROWTH_INPUT_CTE + "," + _MOM_CTE,
+)
+
+YEAR_OVER_YEAR_GROWTH_SQL = with_warehouse(
+    """
+SELECT year, month, month_name, month_start_date, year_month_key, net_revenue, prior_year_revenue, gross_profit,
+       prior_year_profit, order_count, prior_year_orders, average_order_value, prior_year_aov,
+       revenue_yoy_growth_pct, profit_yoy_growth_pct, orders_yoy_growth_pct, aov_yoy_growth_pct
+FROM yoy""",
+    _MONTHLY_CTE + "," + _GROWTH_INPUT_CTE + "," + _YOY_CTE,
+)
+
+MONTHLY_TRENDS_SQL = with_warehouse(
+    f"""
+SELECT m.year, m.month, m.month_name, m.month_start_date, m.year_month_key, m.gross_revenue,
+       m.total_discount_amount, m.net_revenue, m.gross_profit,
+       {pct_sql('m.gross_profit', 'm.net_revenue')} AS profit_margin_pct,
+       {pct_sql('m.total_discount_amount', 'm.gross_revenue')} AS discount_rate_pct,
+       m.order_count, m.customer_count, m.order_line_count, m.units_sold,
+       {per_sql('m.net_revenue', 'm.order_count')} AS average_order_value,
+       {per_sql('m.gross_profit', 'm.order_count')} AS average_profit_per_order,
+       {per_sql('m.units_sold', 'm.order_count', 0, 0)} AS average_units_per_order,
+       mom.revenue_mom_growth_pct, mom.profit_mom_growth_pct, mom.orders_mom_growth_pct, mom.aov_mom_growth_pct,
+       yoy.revenue_yoy_growth_pct, yoy.profit_yoy_growth_pct, yoy.orders_yoy_growth_pct, yoy.aov_yoy_growth_pct
+FROM monthly m
+JOIN mom ON mom.year = m.year AND mom.month = m.month
+JOIN yoy ON yoy.year = m.year AND yoy.month = m.month""",
+    _MONTHLY_CTE + "," + _GROWTH_INPUT_CTE + "," + _MOM_CTE + "," + _YOY_CTE,
+)
+
+DAILY_REGION_SALES_SQL = with_warehouse(
+    """
+SELECT f.order_date, r.region_id, CAST(sum(f.net_revenue) AS DECIMAL(24,2)) AS net_revenue,
+       CAST(sum(f.gross_profit) AS DECIMAL(24,2)) AS gross_profit, CAST(count(DISTINCT f.order_id) AS BIGINT) AS order_count
+FROM fact_sales f JOIN dim_region r ON f.region_key = r.region_key
+GROUP BY f.order_date, r.region_id"""
+)
+
+CATEGORY_YEAR_OVER_YEAR_SQL = with_warehouse(
+    f"""
+SELECT c.category, c.year, c.month, c.net_revenue, p.net_revenue AS prior_year_revenue,
+       {growth_sql('c.net_revenue', 'p.net_revenue')} AS revenue_yoy_growth_pct,
+       c.gross_profit, p.gross_profit AS prior_year_profit,
+       {growth_sql('c.gross_profit', 'p.gross_profit')} AS profit_yoy_growth_pct
+FROM cat c LEFT JOIN cat p ON p.category = c.category AND p.year = c.year - 1 AND p.month = c.month""",
+    """
+cat AS (
+  SELECT d.category, CAST(year(f.order_date) AS INTEGER) AS year, CAST(month(f.order_date) AS INTEGER) AS month,
+         CAST(sum(f.net_revenue) AS DECIMAL(24,2)) AS net_revenue, CAST(sum(f.gross_profit) AS DECIMAL(24,2)) AS gross_profit
+  FROM fact_sales f JOIN dim_product d ON f.product_key = d.product_key
+  GROUP BY 1, 2, 3)
+""",
+)

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from margincraft.functions.duckdb_sql import with_warehouse
 from margincraft.sources.raw import RawTables
 from margincraft.sources.specs import SOURCES, SourceSpec
 
@@ -176,3 +177,43 @@ def quarantined_rows(raw: RawTables) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# Reference SQL (DuckDB, over the raw tables) ---------------------------------------------------
+
+CURRENT_ORDER_LINES_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_line_id ORDER BY extracted_at DESC) AS rn FROM retail_order_lines)
+WHERE rn = 1
+"""
+
+CURRENT_ORDERS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY extracted_at DESC) AS rn FROM retail_orders)
+WHERE rn = 1
+"""
+
+STAGED_REGIONS_SQL = with_warehouse("SELECT * FROM stg_regions")
+STAGED_PRODUCTS_SQL = with_warehouse("SELECT * FROM stg_products")
+STAGED_CUSTOMERS_SQL = with_warehouse("SELECT * FROM stg_customers")
+STAGED_ORDERS_SQL = with_warehouse("SELECT * FROM stg_orders")
+STAGED_ORDER_LINES_SQL = with_warehouse("SELECT * FROM stg_order_lines")
+
+_QUARANTINE_PARTS = [
+    ("regions", "retail_regions", "region_id", "stg_regions"),
+    ("products", "retail_products", "product_id", "stg_products"),
+    ("customers", "retail_customers", "customer_id", "stg_customers"),
+    ("orders", "retail_orders", "order_id", "stg_orders"),
+    ("order_lines", "retail_order_lines", "order_line_id", "stg_order_lines"),
+]
+
+REMOVED_ROW_COUNTS_SQL = with_warehouse(
+    "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS source, 'duplicate' AS reason, "
+        f"CAST((SELECT count(*) FROM {raw}) - (SELECT count(DISTINCT {key}) FROM {raw}) AS BIGINT) AS row_count\n"
+        f"UNION ALL\n"
+        f"SELECT '{name}', 'incomplete', "
+        f"CAST((SELECT count(DISTINCT {key}) FROM {raw}) - (SELECT count(*) FROM {stg}) AS BIGINT)"
+        for name, raw, key, stg in _QUARANTINE_PARTS
+    )
+)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from margincraft.functions import ranking
 from margincraft.functions.calendar import date_key
+from margincraft.functions.duckdb_sql import with_warehouse
 from margincraft.functions.money import rounded_line_measures
 from margincraft.operators import staging
 from margincraft.sources.raw import RawTables
@@ -186,3 +187,23 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+
+# Reference SQL (DuckDB, over the raw tables) ---------------------------------------------------
+
+REGION_DIMENSION_SQL = with_warehouse("SELECT * FROM dim_region")
+PRODUCT_DIMENSION_SQL = with_warehouse("SELECT * FROM dim_product")
+CUSTOMER_DIMENSION_SQL = with_warehouse("SELECT * FROM dim_customer")
+DATE_DIMENSION_SQL = with_warehouse("SELECT * FROM dim_date")
+LINE_MEASURES_SQL = with_warehouse(
+    """
+SELECT order_line_id,
+       CAST(round(quantity * unit_price, 2) AS DECIMAL(14,2)) AS gross_revenue,
+       CAST(round(quantity * unit_price * discount_percent * 0.01, 2) AS DECIMAL(14,2)) AS discount_amount,
+       CAST(round(quantity * unit_price - quantity * unit_price * discount_percent * 0.01, 2) AS DECIMAL(14,2)) AS net_revenue,
+       CAST(round(quantity * unit_cost, 2) AS DECIMAL(14,2)) AS cogs,
+       CAST(round(quantity * unit_price - quantity * unit_price * discount_percent * 0.01 - quantity * unit_cost, 2)
+            AS DECIMAL(14,2)) AS gross_profit
+FROM stg_order_lines"""
+)
+SALES_FACT_SQL = with_warehouse("SELECT * EXCLUDE (order_date) FROM fact_sales")
