@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from margincraft.functions.duckdb_sql import with_warehouse
 from margincraft.sources.specs import SOURCES, WAREHOUSE_TABLES
 
 CHECK_SCHEMA = T.StructType(
@@ -288,3 +289,117 @@ def overall_row(report: DataFrame) -> DataFrame:
 
 def source_paths(source_dir: str) -> dict[str, str]:
     return {name: os.path.join(source_dir, f"{spec.table}.parquet") for name, spec in SOURCES.items()}
+
+
+# Reference SQL (DuckDB, over the raw tables) ---------------------------------------------------
+
+
+def _check_sql(name: str, count_sql: str) -> str:
+    return f"SELECT '{name}' AS check_name, CAST(({count_sql}) AS BIGINT) AS observed, ({count_sql}) = 0 AS passed"
+
+
+WAREHOUSE_ROW_COUNTS_SQL = with_warehouse(
+    "\nUNION ALL\n".join(
+        f"SELECT 'row_count:{t}' AS check_name, CAST(count(*) AS BIGINT) AS observed, count(*) >= 1 AS passed FROM {t}"
+        for t in WAREHOUSE_TABLES
+    )
+)
+
+DUPLICATE_LINE_KEYS_SQL = with_warehouse(
+    "\nUNION ALL\n".join(
+        _check_sql(
+            f"duplicate_keys:{name}",
+            f"SELECT count(*) FROM (SELECT order_line_id FROM {table} GROUP BY order_line_id HAVING count(*) > 1)",
+        )
+        for name, table in (
+            ("raw_order_lines", "retail_order_lines"),
+            ("stg_order_lines", "stg_order_lines"),
+            ("fact_sales", "fact_sales"),
+        )
+    )
+)
+
+_RAW_TABLE = {
+    "customers": "retail_customers",
+    "products": "retail_products",
+    "regions": "retail_regions",
+    "orders": "retail_orders",
+    "order_lines": "retail_order_lines",
+    "fact_sales": "fact_sales",
+}
+
+NULL_KEY_COUNTS_SQL = with_warehouse(
+    "\nUNION ALL\n".join(
+        _check_sql(f"null:{t}.{c}", f"SELECT count(*) FROM {_RAW_TABLE[t]} WHERE {c} IS NULL")
+        for t, cols in NULL_CHECKS.items()
+        for c in cols
+    )
+)
+
+ORPHAN_COUNTS_SQL = with_warehouse(
+    "\nUNION ALL\n".join(
+        _check_sql(
+            name,
+            f"SELECT count(*) FROM {child} c WHERE c.{key} IS NULL OR NOT EXISTS "
+            f"(SELECT 1 FROM {parent} p WHERE p.{key} = c.{key})",
+        )
+        for name, child, key, parent in (
+            ("fk:orders.customer_id", "stg_orders", "customer_id", "stg_customers"),
+            ("fk:orders.region_id", "stg_orders", "region_id", "stg_regions"),
+            ("fk:order_lines.order_id", "stg_order_lines", "order_id", "stg_orders"),
+            ("fk:order_lines.product_id", "stg_order_lines", "product_id", "stg_products"),
+            ("fk:fact.date_key", "fact_sales", "date_key", "dim_date"),
+            ("fk:fact.customer_key", "fact_sales", "customer_key", "dim_customer"),
+            ("fk:fact.product_key", "fact_sales", "product_key", "dim_product"),
+            ("fk:fact.region_key", "fact_sales", "region_key", "dim_region"),
+        )
+    )
+)
+
+PROFIT_FORMULA_CHECKS_SQL = with_warehouse(
+    "\nUNION ALL\n".join(
+        _check_sql(f"formula:{name}", f"SELECT count(*) FROM fact_sales WHERE abs({name} - ({expected})) > 0.02")
+        for name, expected in (
+            ("gross_revenue", "quantity * unit_price"),
+            ("discount_amount", "gross_revenue * discount_percent * 0.01"),
+            ("net_revenue", "gross_revenue - discount_amount"),
+            ("cogs", "quantity * unit_cost"),
+            ("gross_profit", "net_revenue - cogs"),
+        )
+    )
+)
+
+FACT_VS_STAGING_SQL = with_warehouse(
+    """
+SELECT 'fact_vs_staging' AS check_name, s - f AS observed, s = f AS passed, s AS staging_count, f AS fact_count
+FROM (SELECT CAST((SELECT count(*) FROM stg_order_lines) AS BIGINT) AS s, CAST((SELECT count(*) FROM fact_sales) AS BIGINT) AS f)"""
+)
+
+DIMENSION_COVERAGE_SQL = with_warehouse(
+    "\nUNION ALL\n".join(
+        _check_sql(name, f"SELECT count(*) FROM {stg} s WHERE NOT EXISTS (SELECT 1 FROM {dim} d WHERE d.{key} = s.{key})")
+        for name, stg, key, dim in (
+            ("coverage:customers", "stg_customers", "customer_id", "dim_customer"),
+            ("coverage:products", "stg_products", "product_id", "dim_product"),
+            ("coverage:regions", "stg_regions", "region_id", "dim_region"),
+        )
+    )
+)
+
+ORDERS_WITHOUT_LINES_SQL = with_warehouse(
+    """
+SELECT 'orders_without_lines' AS check_name,
+       CAST((SELECT count(*) FROM stg_orders o WHERE NOT EXISTS (SELECT 1 FROM stg_order_lines l WHERE l.order_id = o.order_id)) AS BIGINT) AS observed,
+       true AS passed"""
+)
+
+MARGIN_BOUNDS_SQL = with_warehouse(
+    _check_sql(
+        "margin_bounds",
+        "SELECT count(*) FROM fact_sales WHERE net_revenue = 0 "
+        "OR 100 * gross_profit < -100 * net_revenue AND net_revenue > 0 "
+        "OR 100 * gross_profit > 100 * net_revenue AND net_revenue > 0 "
+        "OR 100 * gross_profit > -100 * net_revenue AND net_revenue < 0 "
+        "OR 100 * gross_profit < 100 * net_revenue AND net_revenue < 0",
+    )
+)

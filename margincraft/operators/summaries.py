@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from margincraft.functions.duckdb_sql import pct_sql, per_sql, with_warehouse
 from margincraft.functions.money import line_measure_exprs, pct, per, round_money
 
 ENRICHED_COLUMNS = (
@@ -245,3 +246,97 @@ def segment_performance(enriched: DataFrame) -> DataFrame:
         round_money(F.col("n")).alias("net_revenue"),
         round_money(F.col("p")).alias("gross_profit"),
     )
+
+
+# Reference SQL (DuckDB, over the raw tables) ---------------------------------------------------
+
+ENRICHED_ORDER_LINES_SQL = with_warehouse("SELECT * FROM enriched")
+
+DATASET_PROFILE_SQL = with_warehouse(
+    """
+SELECT (SELECT count(*) FROM stg_regions) AS regions_rows, (SELECT count(*) FROM stg_products) AS products_rows,
+       (SELECT count(*) FROM stg_customers) AS customers_rows, (SELECT count(*) FROM stg_orders) AS orders_rows,
+       (SELECT count(*) FROM stg_order_lines) AS order_lines_rows,
+       (SELECT min(order_date) FROM enriched) AS first_sale_date, (SELECT max(order_date) FROM enriched) AS last_sale_date,
+       CAST((SELECT max(order_date) - min(order_date) + 1 FROM enriched) AS INTEGER) AS day_span"""
+)
+
+COMPANY_TOTALS_SQL = with_warehouse(
+    f"""
+SELECT CAST(round(g, 2) AS DECIMAL(24,2)) AS total_gross_revenue, CAST(round(n, 2) AS DECIMAL(24,2)) AS total_net_revenue,
+       CAST(round(c, 2) AS DECIMAL(24,2)) AS total_cogs, CAST(round(p, 2) AS DECIMAL(24,2)) AS total_gross_profit,
+       {pct_sql('p', 'n', 6, 6)} AS overall_margin_pct,
+       {per_sql('d', 'lines', 2, 0)} AS avg_discount_pct,
+       {per_sql('lines', '(SELECT count(*) FROM stg_orders)', 0, 0)} AS avg_lines_per_order
+FROM (
+  SELECT sum(quantity * unit_price) AS g,
+         sum(quantity * unit_price - quantity * unit_price * discount_percent * 0.01) AS n,
+         sum(quantity * unit_cost) AS c,
+         sum(quantity * unit_price - quantity * unit_price * discount_percent * 0.01 - quantity * unit_cost) AS p,
+         sum(discount_percent) AS d, count(*) AS lines
+  FROM stg_order_lines)"""
+)
+
+REPEAT_CUSTOMER_RATE_SQL = with_warehouse(
+    f"""
+SELECT ordering_customers, repeat_customers,
+       {pct_sql('repeat_customers', 'ordering_customers', 0, 0)} AS repeat_customer_rate_pct
+FROM (SELECT CAST(count(*) AS BIGINT) AS ordering_customers, CAST(count(*) FILTER (WHERE n >= 2) AS BIGINT) AS repeat_customers
+      FROM (SELECT customer_id, count(*) AS n FROM stg_orders GROUP BY customer_id))"""
+)
+
+CATEGORY_PROFITABILITY_SQL = with_warehouse(
+    f"""
+SELECT category, CAST(round(n, 2) AS DECIMAL(24,2)) AS net_revenue, CAST(round(p, 2) AS DECIMAL(24,2)) AS gross_profit,
+       {pct_sql('p', 'n', 6, 6)} AS margin_pct, CAST(rank() OVER (ORDER BY n DESC) AS INTEGER) AS revenue_rank
+FROM (SELECT category, sum(net_revenue) AS n, sum(gross_profit) AS p FROM enriched GROUP BY category)"""
+)
+
+TOP_REGIONS_SQL = with_warehouse(
+    f"""
+SELECT region_name, CAST(round(n, 2) AS DECIMAL(24,2)) AS net_revenue, CAST(round(p, 2) AS DECIMAL(24,2)) AS gross_profit,
+       {pct_sql('p', 'n', 6, 6)} AS margin_pct,
+       CAST(row_number() OVER (ORDER BY n DESC, region_name) AS INTEGER) AS revenue_rank
+FROM (SELECT region_name, sum(net_revenue) AS n, sum(gross_profit) AS p FROM enriched
+      WHERE region_name IS NOT NULL GROUP BY region_name)
+ORDER BY n DESC, region_name LIMIT 5"""
+)
+
+PEAK_AND_LOW_MONTH_SQL = with_warehouse(
+    """
+SELECT (SELECT order_month FROM m ORDER BY n DESC, order_month LIMIT 1) AS peak_month,
+       (SELECT CAST(round(max(n), 2) AS DECIMAL(24,2)) FROM m) AS peak_net_revenue,
+       (SELECT order_month FROM m ORDER BY n, order_month LIMIT 1) AS low_month,
+       (SELECT CAST(round(min(n), 2) AS DECIMAL(24,2)) FROM m) AS low_net_revenue""",
+    "m AS (SELECT order_month, sum(net_revenue) AS n FROM enriched GROUP BY order_month)",
+)
+
+WORST_PRODUCTS_SQL = with_warehouse(
+    """
+SELECT product_id, product_name, CAST(round(p, 2) AS DECIMAL(24,2)) AS gross_profit,
+       CAST(round(n, 2) AS DECIMAL(24,2)) AS net_revenue, CAST(u AS BIGINT) AS units,
+       CAST(row_number() OVER (ORDER BY p, product_id) AS INTEGER) AS loss_rank,
+       (SELECT CAST(count(*) AS BIGINT) FROM g WHERE p < 0) AS loss_product_count
+FROM g WHERE p < 0 ORDER BY p, product_id LIMIT 5""",
+    """g AS (SELECT product_id, product_name, sum(gross_profit) AS p, sum(net_revenue) AS n, sum(quantity) AS u
+            FROM enriched GROUP BY product_id, product_name)""",
+)
+
+HIGH_VOLUME_PRODUCTS_SQL = with_warehouse(
+    f"""
+SELECT g.product_id, g.product_name, CAST(g.u AS BIGINT) AS units, CAST(round(g.n, 2) AS DECIMAL(24,2)) AS net_revenue,
+       CAST(round(g.p, 2) AS DECIMAL(24,2)) AS gross_profit,
+       {pct_sql('s.unit_price - s.unit_cost', 's.unit_price')} AS catalog_margin_pct,
+       CAST(row_number() OVER (ORDER BY g.u DESC, g.product_id) AS INTEGER) AS volume_rank
+FROM g LEFT JOIN stg_products s ON s.product_id = g.product_id
+ORDER BY g.u DESC, g.product_id LIMIT 5""",
+    """g AS (SELECT product_id, product_name, sum(quantity) AS u, sum(net_revenue) AS n, sum(gross_profit) AS p
+            FROM enriched GROUP BY product_id, product_name)""",
+)
+
+SEGMENT_PERFORMANCE_SQL = with_warehouse(
+    """
+SELECT segment, CAST(count(DISTINCT order_id) AS BIGINT) AS orders, CAST(round(sum(net_revenue), 2) AS DECIMAL(24,2)) AS net_revenue,
+       CAST(round(sum(gross_profit), 2) AS DECIMAL(24,2)) AS gross_profit
+FROM enriched GROUP BY segment"""
+)
