@@ -1,92 +1,90 @@
 """Monthly net revenue and profit forecast for budget and variance planning.
 
-Model: a least-squares linear trend over the monthly series, multiplied by a seasonal index per
-calendar month (the mean ratio of actual to trend in that calendar month, 1.0 when a calendar
-month has no history).  The fit uses Spark's ``regr_slope`` / ``regr_intercept`` aggregates over
-the monthly totals, which are one row per month; the heavy work is the fact aggregation that
-produces them.
+Method: seasonal naive with year-over-year growth.  A future month is forecast from the same
+calendar month one year earlier (or the latest year that has it), scaled by the growth of the last
+twelve months over the twelve before.  Profit keeps the base month's margin.  When fewer than two
+years of history exist the growth factor is 1; a calendar month without history falls back to the
+mean month of the last year.
+
+All steps are DataFrame operations on the monthly totals (one row per month); the heavy work is
+the fact aggregation that produces them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FORECAST_COLUMNS = (
-    "year", "month", "month_start_date", "months_ahead",
-    "forecast_net_revenue", "forecast_gross_profit",
-    "trend_net_revenue", "trend_gross_profit",
-    "seasonal_index_revenue", "seasonal_index_profit",
+    "year", "month", "month_start_date", "months_ahead", "forecast_net_revenue", "forecast_gross_profit",
+    "base_year", "base_net_revenue", "base_gross_profit", "growth_factor",
 )
 
 
-def _month_index(year, month):
+def _t(year, month):
     return year * 12 + (month - 1)
 
 
-def _fit(monthly: DataFrame) -> DataFrame:
-    """Trend coefficients and per-calendar-month seasonal indexes for revenue and profit."""
+def revenue_forecast(monthly: DataFrame, horizon: int = 12) -> DataFrame:
+    """Forecast the ``horizon`` months after the last month with sales.
+
+    ``monthly`` needs year, month, net_revenue and gross_profit, one row per month.
+    """
+    spark = monthly.sparkSession
     series = monthly.select(
-        _month_index(F.col("year"), F.col("month")).alias("t"),
-        "month",
+        _t(F.col("year"), F.col("month")).alias("t"),
         F.col("net_revenue").cast("double").alias("rev"),
         F.col("gross_profit").cast("double").alias("prof"),
     )
-    coef = series.agg(
-        F.regr_slope("rev", "t").alias("rev_slope"),
-        F.regr_intercept("rev", "t").alias("rev_icpt"),
-        F.regr_slope("prof", "t").alias("prof_slope"),
-        F.regr_intercept("prof", "t").alias("prof_icpt"),
-        F.max("t").alias("last_t"),
-    )
-    with_trend = series.crossJoin(coef).select(
-        "month",
-        (F.col("rev") / (F.col("rev_icpt") + F.col("rev_slope") * F.col("t"))).alias("rev_ratio"),
-        (F.col("prof") / (F.col("prof_icpt") + F.col("prof_slope") * F.col("t"))).alias("prof_ratio"),
+    last = series.agg(F.max("t").alias("last_t"))
+    with_last = series.crossJoin(last)  # one-row aggregate
+    recent = F.col("t") > F.col("last_t") - 12
+    prior = (F.col("t") <= F.col("last_t") - 12) & (F.col("t") > F.col("last_t") - 24)
+    stats = with_last.groupBy("last_t").agg(
+        F.sum(F.when(recent, F.col("rev"))).alias("recent_rev"),
+        F.sum(F.when(prior, F.col("rev"))).alias("prior_rev"),
+        F.count(F.when(prior, 1)).alias("prior_months"),
+        F.avg(F.when(recent, F.col("rev"))).alias("recent_mean_rev"),
+        F.avg(F.when(recent, F.col("prof"))).alias("recent_mean_prof"),
     )
-    seasonal = with_trend.groupBy("month").agg(
-        F.avg("rev_ratio").alias("seasonal_index_revenue"), F.avg("prof_ratio").alias("seasonal_index_profit")
-    )
-    return coef, seasonal
-
-
-def revenue_forecast(monthly: DataFrame, horizon: int = 12) -> DataFrame:
-    """Forecast the ``horizon`` months after the last month with sales.
-
-    ``monthly`` needs year, month, net_revenue and gross_profit (one row per month, as produced by
-    the monthly sales totals).  A profit seasonal index is only used when the profit trend stays
-    positive; otherwise profit follows its trend alone.
-    """
-    spark: SparkSession = monthly.sparkSession
-    coef, seasonal = _fit(monthly)
+    growth = F.when(
+        (F.col("prior_months") == 12) & (F.col("prior_rev") > 0), F.col("recent_rev") / F.col("prior_rev")
+    ).otherwise(F.lit(1.0))
     steps = spark.range(1, horizon + 1).select(F.col("id").cast("int").alias("months_ahead"))
-    future = steps.crossJoin(coef).select(
+    future = steps.crossJoin(stats.select("*", growth.alias("growth_factor"))).select(
         "months_ahead",
+        "growth_factor",
+        "recent_mean_rev",
+        "recent_mean_prof",
         (F.col("last_t") + F.col("months_ahead")).alias("t"),
-        "rev_slope",
-        "rev_icpt",
-        "prof_slope",
-        "prof_icpt",
-    ).select(
-        "*",
+        (F.col("last_t") + F.col("months_ahead") - 12 * F.ceil(F.col("months_ahead") / 12)).alias("base_t"),
+    )
+    base = series.select(F.col("t").alias("base_t"), F.col("rev").alias("base_rev"), F.col("prof").alias("base_prof"))
+    years_ahead = F.ceil(F.col("months_ahead") / 12)
+    scale = F.pow(F.col("growth_factor"), years_ahead)
+    rev_base = F.coalesce(F.col("base_rev"), F.col("recent_mean_rev"))
+    prof_base = F.coalesce(F.col("base_prof"), F.col("recent_mean_prof"))
+    out = future.join(base, "base_t", "left").select(
         F.floor(F.col("t") / 12).cast("int").alias("year"),
         ((F.col("t") % 12) + 1).cast("int").alias("month"),
-        (F.col("rev_icpt") + F.col("rev_slope") * F.col("t")).alias("trend_net_revenue"),
-        (F.col("prof_icpt") + F.col("prof_slope") * F.col("t")).alias("trend_gross_profit"),
-    )
-    joined = future.join(F.broadcast(seasonal), "month", "left").fillna(
-        1.0, subset=["seasonal_index_revenue", "seasonal_index_profit"]
+        "months_ahead",
+        (rev_base * scale).alias("fr"),
+        (F.when(rev_base != 0, prof_base / rev_base).otherwise(F.lit(0.0)) * rev_base * scale).alias("fp"),
+        F.floor(F.col("base_t") / 12).cast("int").alias("base_year"),
+        rev_base.alias("base_net_revenue"),
+        prof_base.alias("base_gross_profit"),
+        "growth_factor",
     )
-    prof_index = F.when(F.col("trend_gross_profit") > 0, F.col("seasonal_index_profit")).otherwise(F.lit(1.0))
-    return joined.select(
+    return out.select(
         "year",
         "month",
         F.make_date("year", "month", F.lit(1)).alias("month_start_date"),
         "months_ahead",
-        F.round(F.col("trend_net_revenue") * F.col("seasonal_index_revenue"), 2).alias("forecast_net_revenue"),
-        F.round(F.col("trend_gross_profit") * prof_index, 2).alias("forecast_gross_profit"),
-        F.round("trend_net_revenue", 2).alias("trend_net_revenue"),
-        F.round("trend_gross_profit", 2).alias("trend_gross_profit"),
-        F.round("seasonal_index_revenue", 4).alias("seasonal_index_revenue"),
-        F.round(prof_index, 4).alias("seasonal_index_profit"),
-    )
+        F.round("fr", 2).alias("forecast_net_revenue"),
+        F.round("fp", 2).alias("forecast_gross_profit"),
+        "base_year",
+        F.round("base_net_revenue", 2).alias("base_net_revenue"),
+        F.round("base_gross_profit", 2).alias("base_gross_profit"),
+        F.round("growth_factor", 6).alias("growth_factor"),
+    ).orderBy("months_ahead")
+
