@@ -42,47 +42,41 @@ def _range_expr(key: Column, bounds: list[Column]) -> Column:
     return build(0, len(bounds))
 
 
-def _with_ranges(df: DataFrame, key: Column, rows_per_range: int) -> tuple[DataFrame, int]:
-    """Add the range index column; returns the frame and the number of rows."""
-    # The input is read for a count, a sample, range counts and the final numbering: write it once.
-    keyed = materialize(df.withColumn(_KEY, key))
-    n = keyed.count()
+def _with_ranges(df: DataFrame, key: Column, rows_per_range: int) -> tuple[DataFrame, int, bool]:
+    """Add the range index column; returns the frame, its row count and whether it has several ranges."""
+    n = df.count()
     ranges = min(MAX_RANGES, max(1, math.ceil(n / rows_per_range)))
     if ranges == 1:
-        return keyed.withColumn(_RANGE, F.lit(0)), n
+        # Small input: one range, numbered by one bounded window; no further jobs.
+        return df.withColumn(_KEY, key).withColumn(_RANGE, F.lit(0)), n, False
+    # The input is read for a sample, range counts and the final numbering: write it once.
+    keyed = materialize(df.withColumn(_KEY, key))
     fraction = min(1.0, ranges * SAMPLES_PER_RANGE / n)
     fields = keyed.schema[_KEY].dataType.fields
-    sample = sorted(
-        (tuple(r[0]) for r in keyed.select(_KEY).sample(fraction=fraction, seed=7).collect()),
-        key=lambda t: tuple((v is not None, v) for v in t),
-    )
+    order = lambda t: tuple((v is not None, v) for v in t)  # nulls first, as Spark sorts ascending
+    sample = sorted((tuple(r[0]) for r in keyed.select(_KEY).sample(fraction=fraction, seed=7).collect()), key=order)
     step = len(sample) / ranges
-    picked = sorted({sample[int(i * step)] for i in range(1, ranges)}, key=lambda t: tuple((v is not None, v) for v in t))
-    bounds = [
-        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(t, fields)]) for t in picked
-    ]
-    return keyed.withColumn(_RANGE, _range_expr(F.col(_KEY), bounds)), n
+    picked = sorted({sample[int(i * step)] for i in range(1, ranges)}, key=order)
+    bounds = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(t, fields)]) for t in picked]
+    return keyed.withColumn(_RANGE, _range_expr(F.col(_KEY), bounds)), n, True
 
 
 def _offsets(keyed: DataFrame) -> Column:
     """Rows in all earlier ranges, as a literal lookup by range index."""
     counts = dict(keyed.groupBy(_RANGE).count().collect())
-    if not counts:
-        return F.lit(0).cast("long")
-    top = max(counts)
     running, offsets = 0, []
-    for i in range(top + 1):
+    for i in range(max(counts, default=0) + 1):
         offsets.append(running)
         running += counts.get(i, 0)
-    if len(offsets) == 1:
+    if len(offsets) <= 1:
         return F.lit(0).cast("long")
     return F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_RANGE) + 1)
 
 
 def _numbered(df: DataFrame, order_by: list[Column], name: str, fn, rows_per_range: int) -> tuple[DataFrame, int]:
     key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order_by)])
-    keyed, n = _with_ranges(df, key, rows_per_range)
-    offsets = _offsets(keyed)
+    keyed, n, several = _with_ranges(df, key, rows_per_range)
+    offsets = _offsets(keyed) if several else F.lit(0).cast("long")
     w = Window.partitionBy(_RANGE).orderBy(*[F.col(_KEY)[f"k{i}"] for i in range(len(order_by))])
     return keyed.withColumn(name, (fn().over(w) + offsets).cast("long")).drop(_KEY, _RANGE), n
 
