@@ -61,8 +61,11 @@ def committed_snapshots(spark: SparkSession, root: str, prefix: str = "snapshot"
 
 def current_snapshot(spark: SparkSession, root: str, prefix: str = "snapshot") -> str | None:
     """The newest committed snapshot folder under ``root``, or None before the first commit."""
-    done = committed_snapshots(spark, root, prefix)
-    return done[-1] if done else None
+    names = [n for n in list_children(spark, root) if n.startswith(prefix + "-")]
+    for name in reversed(names):  # newest first; stop at the first committed one
+        if is_committed(spark, f"{root}/{name}"):
+            return f"{root}/{name}"
+    return None
 
 
 def job_folder(spark: SparkSession, job: str) -> str:
