@@ -148,22 +148,24 @@ def mom_growth(monthly: DataFrame) -> DataFrame:
     )
 
 
+def _prior_year(col: str, *partition: str):
+    """The value of ``col`` in the same calendar month one year earlier, or null.
+
+    A lag within the calendar month ordered by year finds the previous year with data; it counts
+    only when that year is exactly one earlier.  No join: one small window over monthly rows.
+    """
+    w = Window.partitionBy(*partition, "month").orderBy("year")
+    return F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag(col).over(w))
+
+
 def yoy_growth(monthly: DataFrame) -> DataFrame:
     """Growth of revenue, profit, orders and AOV against the same month one calendar year earlier.
 
-    A left join on (month, year - 1); a month with no sales a year earlier gets nulls.
+    A month with no sales a year earlier gets nulls.
     """
     base = _growth_input(monthly)
-    prior = base.select(
-        (F.col("year") + 1).alias("year"),
-        "month",
-        F.col("net_revenue").alias("prior_year_revenue"),
-        F.col("gross_profit").alias("prior_year_profit"),
-        F.col("order_count").alias("prior_year_orders"),
-        F.col("average_order_value").alias("prior_year_aov"),
-    )
-    joined = base.join(prior, ["year", "month"], "left")
-    return joined.select(
+    with_prior = base.withColumns({f"prior_year_{k}": _prior_year(src) for k, (src, _) in _GROWTH_BASE.items()})
+    return with_prior.select(
         *MONTH5,
         "net_revenue",
         "prior_year_revenue",
@@ -194,24 +196,24 @@ MONTHLY_TRENDS_COLUMNS = (
 def monthly_trends(monthly: DataFrame) -> DataFrame:
     """Executive trend table: totals, margins, order averages and both growth families per month.
 
-    Built from one monthly aggregate; the growth views are joined back on (year, month), all
-    inputs being one row per month.
+    One pass over the monthly rows: ratios are columns, month-over-month growth is a lag over all
+    months and year-over-year growth a lag within each calendar month.
     """
-    margins = monthly.select(
-        "year",
-        "month",
+    base = monthly.select(
+        "*",
         pct(F.col("gross_profit"), F.col("net_revenue")).alias("profit_margin_pct"),
         pct(F.col("total_discount_amount"), F.col("gross_revenue")).alias("discount_rate_pct"),
         *_aov_columns(),
     )
-    mom = mom_growth(monthly).select("year", "month", *[f"{k}_mom_growth_pct" for k in _GROWTH_BASE])
-    yoy = yoy_growth(monthly).select("year", "month", *[f"{k}_yoy_growth_pct" for k in _GROWTH_BASE])
-    return (
-        monthly.join(margins, ["year", "month"])
-        .join(mom, ["year", "month"])
-        .join(yoy, ["year", "month"])
-        .select(*MONTHLY_TRENDS_COLUMNS)
-    )
+    w = Window.orderBy("year", "month")
+    mom = {f"__mom_{k}": F.lag(src).over(w) for k, (src, _) in _GROWTH_BASE.items()}
+    yoy = {f"__yoy_{k}": _prior_year(src) for k, (src, _) in _GROWTH_BASE.items()}
+    with_prior = base.withColumns(mom).withColumns(yoy)
+    growths = {}
+    for k, (src, _) in _GROWTH_BASE.items():
+        growths[f"{k}_mom_growth_pct"] = growth(F.col(src), F.col(f"__mom_{k}"))
+        growths[f"{k}_yoy_growth_pct"] = growth(F.col(src), F.col(f"__yoy_{k}"))
+    return with_prior.withColumns(growths).select(*MONTHLY_TRENDS_COLUMNS)
 
 
 def sales_daily(fact: DataFrame, dim_region_df: DataFrame) -> DataFrame:
@@ -247,33 +249,22 @@ def category_yoy_growth(fact: DataFrame, dim_product_df: DataFrame) -> DataFrame
             F.sum("gross_profit").cast("decimal(24,2)").alias("gross_profit"),
         )
     )
-    prior = per_category.select(
+    with_prior = per_category.withColumns(
+        {
+            "prior_year_revenue": _prior_year("net_revenue", "category"),
+            "prior_year_profit": _prior_year("gross_profit", "category"),
+        }
+    )
+    return with_prior.select(
         "category",
-        (F.col("year") + 1).alias("year"),
+        "year",
         "month",
-        F.col("net_revenue").alias("prior_year_revenue"),
-        F.col("gross_profit").alias("prior_year_profit"),
-    )
-    # null-safe on category: a null category is a category of its own
-    cur = per_category.alias("c")
-    pri = prior.alias("p")
-    joined = cur.join(
-        pri,
-        (F.col("c.category").eqNullSafe(F.col("p.category")))
-        & (F.col("c.year") == F.col("p.year"))
-        & (F.col("c.month") == F.col("p.month")),
-        "left",
-    )
-    return joined.select(
-        F.col("c.category").alias("category"),
-        F.col("c.year").alias("year"),
-        F.col("c.month").alias("month"),
-        F.col("c.net_revenue").alias("net_revenue"),
+        "net_revenue",
         "prior_year_revenue",
-        growth(F.col("c.net_revenue"), F.col("prior_year_revenue")).alias("revenue_yoy_growth_pct"),
-        F.col("c.gross_profit").alias("gross_profit"),
+        growth(F.col("net_revenue"), F.col("prior_year_revenue")).alias("revenue_yoy_growth_pct"),
+        "gross_profit",
         "prior_year_profit",
-        growth(F.col("c.gross_profit"), F.col("prior_year_profit")).alias("profit_yoy_growth_pct"),
+        growth(F.col("gross_profit"), F.col("prior_year_profit")).alias("profit_yoy_growth_pct"),
     )
 
 
