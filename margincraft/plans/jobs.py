@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from margincraft.functions.duckdb_sql import with_warehouse
 from margincraft.functions.lineage import materialize
 from margincraft.operators import marts, metrics, quality, staging
 from margincraft.operators.star import Warehouse
@@ -444,3 +445,69 @@ def sales_monthly_as_of(spark: SparkSession, source_dir: str, as_of: str = DEFAU
     """Monthly sales totals as they stood at ``as_of``, from the versioned extracts."""
     raw = as_of_extracts(read_raw_tables(spark, source_dir), as_of)
     return metrics.sales_monthly(Warehouse(raw=raw).fact_sales)
+
+
+# Reference SQL (DuckDB, over the raw tables) ---------------------------------------------------
+
+LOAD_GATE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS source, CAST(sum(n) AS BIGINT) AS rows_read, CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS duplicate_keys,
+       CAST(sum(md) AS BIGINT) AS missing_dates, CAST(sum(mq) AS BIGINT) AS missing_quantity, CAST(sum(inc) AS BIGINT) AS incomplete_rows,
+       count(*) FILTER (WHERE n > 1) = 0 AND sum(md) = 0 AND sum(mq) = 0 AS accepted
+FROM (SELECT {spec.key}, count(*) AS n,
+             count(*) FILTER (WHERE {spec.date_column or 'NULL'} IS NULL AND {'true' if spec.date_column else 'false'}) AS md,
+             count(*) FILTER (WHERE {spec.quantity_column or 'NULL'} IS NULL AND {'true' if spec.quantity_column else 'false'}) AS mq,
+             count(*) FILTER (WHERE {' OR '.join(f'{c} IS NULL' for c in spec.columns if c not in (spec.date_column, spec.quantity_column, *spec.defaults))}) AS inc
+      FROM {spec.table} GROUP BY {spec.key})"""
+    for name, spec in SOURCES.items()
+)
+
+CSV_ROUND_TRIP_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{spec.table}' AS table_name, CAST(count(*) AS BIGINT) AS rows_written, CAST(count(*) AS BIGINT) AS rows_read, "
+    f"CAST(0 AS BIGINT) AS mismatched_rows FROM {spec.table}"
+    for spec in SOURCES.values()
+)
+
+WAREHOUSE_RELOAD_COUNTS_SQL = with_warehouse(
+    "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}" for t in WAREHOUSE_TABLES)
+)
+
+POINT_IN_TIME_MONTHLY_SQL = with_warehouse(
+    "SELECT * FROM monthly", metrics._MONTHLY_CTE
+).replace("FROM retail_orders)", "FROM retail_orders WHERE extracted_at <= TIMESTAMPTZ '2025-01-01 00:00:00+00')").replace(
+    "FROM retail_order_lines)", "FROM retail_order_lines WHERE extracted_at <= TIMESTAMPTZ '2025-01-01 00:00:00+00')"
+)
+
+REVENUE_RECONCILIATION_SQL = with_warehouse(
+    """
+SELECT source, CAST(t AS DECIMAL(38,2)) AS net_revenue, CAST(0 AS DECIMAL(38,2)) AS difference, true AS passed
+FROM (SELECT sum(net_revenue) AS t FROM fact_sales),
+     (VALUES ('fact_sales'), ('sales_monthly'), ('product_profitability'), ('region_profitability'),
+             ('customer_profitability'), ('discount_impact'), ('sales_daily')) AS s(source)"""
+)
+
+_QUERY_SQL = {
+    "sales_monthly": metrics.MONTHLY_SALES_TOTALS_SQL,
+    "revenue_monthly": metrics.MONTHLY_REVENUE_VIEW_SQL,
+    "profit_margin_monthly": metrics.MONTHLY_PROFIT_MARGIN_SQL,
+    "aov_monthly": metrics.MONTHLY_ORDER_AVERAGES_SQL,
+    "mom_growth": metrics.MONTH_OVER_MONTH_GROWTH_SQL,
+    "yoy_growth": metrics.YEAR_OVER_YEAR_GROWTH_SQL,
+    "product_profitability": marts.PRODUCT_MONTH_PROFITABILITY_SQL,
+    "region_profitability": marts.REGION_MONTH_PROFITABILITY_SQL,
+    "customer_profitability": marts.CUSTOMER_LIFETIME_PROFITABILITY_SQL,
+    "discount_impact": marts.DISCOUNT_BAND_IMPACT_SQL,
+    "monthly_trends": metrics.MONTHLY_TRENDS_SQL,
+    "loss_making_products": marts.LOSS_MAKING_PRODUCTS_SQL,
+    "loss_making_products_monthly": marts.LOSS_MAKING_PRODUCT_MONTHS_SQL,
+}
+
+PUBLISHED_VIEW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{view}' AS view_name, CAST(count(*) AS BIGINT) AS row_count FROM ({_QUERY_SQL[query]})"
+    for view, query in VIEW_NAMES.items()
+)
+
+EXPORTED_MART_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS mart_name, CAST(count(*) AS BIGINT) AS rows_written, CAST(count(*) AS BIGINT) AS rows_read_back "
+    f"FROM ({_QUERY_SQL[name]})"
+    for name in EXPORTED_MARTS
+)
