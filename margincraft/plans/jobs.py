@@ -101,6 +101,21 @@ def load_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_staging_to(spark, read_raw_tables(spark, source_dir), storage.job_folder(spark, "staging"))
 
 
+# Quarantine ------------------------------------------------------------------------------------
+
+
+def quarantine_to(spark: SparkSession, raw: RawTables, target: str) -> DataFrame:
+    """Write every raw row staging removes, with source and reason, and return the counts.
+
+    The rows go to a new committed snapshot under ``target``, partitioned by source and reason,
+    each row kept whole as JSON next to its key.  Returns the ten-row count report.
+    """
+    folder = f"{target}/{storage.new_snapshot_name()}"
+    staging.quarantined_rows(raw).write.mode("error").partitionBy("source", "reason").parquet(folder)
+    storage.commit(spark, folder)
+    return staging.quarantine_report(raw)
+
+
 # Full reload -----------------------------------------------------------------------------------
 
 

@@ -93,3 +93,12 @@ def test_as_of_ignores_later_versions(spark):
     past = jobs.as_of_extracts(raw, "2024-05-01 00:00:00")
     assert past.order_lines.where(F.col("order_line_id") == "L1").collect()[0]["quantity"] == 1
     assert past.order_lines.count() == 6 and T0 < dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+
+
+def test_quarantined_rows_are_written_with_their_reason(spark, scratch):
+    lines = LINES + [LINES[0], LINES[1][:4] + (None,) + LINES[1][5:7] + (dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc),)]
+    counts = {(r["source"], r["reason"]): r["row_count"] for r in jobs.quarantine_to(spark, raw_tables(spark, order_lines=lines), scratch).collect()}
+    assert counts[("order_lines", "duplicate")] == 2 and counts[("order_lines", "incomplete")] == 1
+    written = spark.read.parquet(storage.current_snapshot(spark, scratch))
+    got = sorted((r["source"], r["reason"], r["record_key"]) for r in written.collect())
+    assert got == [("order_lines", "duplicate", "L1"), ("order_lines", "duplicate", "L2"), ("order_lines", "incomplete", "L2")]
