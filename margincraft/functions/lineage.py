@@ -7,6 +7,8 @@ one the session names in ``spark.checkpoint.dir``; nothing here picks a machine-
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,11 +25,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the written copy.
+    """Write ``df`` as a Parquet table in the checkpoint folder and continue from the written copy.
 
-    Without a configured checkpoint folder the frame is returned unchanged and re-evaluated on
-    each use; results are the same, only slower.
+    One job computes and writes the frame (``Dataset.checkpoint`` would compute it twice unless
+    cached), and later reads are columnar and pruned.  Without a configured checkpoint folder the
+    frame is returned unchanged and re-evaluated on each use; results are the same, only slower.
     """
-    if checkpoint_dir(df.sparkSession) is None:
+    base = checkpoint_dir(df.sparkSession)
+    if base is None:
         return df
-    return df.checkpoint(eager=True)
+    path = f"{base.rstrip('/')}/margincraft-tables/{uuid.uuid4().hex}"
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -44,13 +44,14 @@ def _range_expr(key: Column, bounds: list[Column]) -> Column:
 
 def _with_ranges(df: DataFrame, key: Column, rows_per_range: int) -> tuple[DataFrame, int, bool]:
     """Add the range index column; returns the frame, its row count and whether it has several ranges."""
-    n = df.count()
+    # The input is read for a count, possibly a sample and range counts, and the final
+    # numbering: compute it once.
+    keyed = materialize(df.withColumn(_KEY, key))
+    n = keyed.count()
     ranges = min(MAX_RANGES, max(1, math.ceil(n / rows_per_range)))
     if ranges == 1:
         # Small input: one range, numbered by one bounded window; no further jobs.
-        return df.withColumn(_KEY, key).withColumn(_RANGE, F.lit(0)), n, False
-    # The input is read for a sample, range counts and the final numbering: write it once.
-    keyed = materialize(df.withColumn(_KEY, key))
+        return keyed.withColumn(_RANGE, F.lit(0)), n, False
     fraction = min(1.0, ranges * SAMPLES_PER_RANGE / n)
     fields = keyed.schema[_KEY].dataType.fields
     order = lambda t: tuple((v is not None, v) for v in t)  # nulls first, as Spark sorts ascending
@@ -124,6 +125,7 @@ def top_k_with_ties(df: DataFrame, value: str, k: int, name: str, descending: bo
     """
     v = F.col(value)
     ordered = v.desc() if descending else v.asc()
+    df = materialize(df)  # read twice: for the cut value and for the survivors
     top = df.where(v.isNotNull()).orderBy(ordered).limit(k).agg(
         (F.min(value) if descending else F.max(value)).alias("__cut")
     ).collect()

@@ -132,12 +132,12 @@ KEYS = {
 }
 
 
-def staged_key_problems(w: Warehouse) -> dict[str, tuple[int, int]]:
+def staged_key_problems(tables: dict[str, DataFrame]) -> dict[str, tuple[int, int]]:
     """Per staging table: (duplicated keys, null keys); empty when all keys are unique and filled."""
     problems = {}
     for table, key in KEYS.items():
         row = (
-            w.table(table)
+            tables[table]
             .groupBy(key)
             .agg(F.count(F.lit(1)).alias("n"))
             .agg(F.count_if(F.col("n") > 1).alias("d"), F.count_if(F.col(key).isNull()).alias("z"))
@@ -154,9 +154,15 @@ def _write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_warehouse(w: Warehouse, folder: str) -> Warehouse:
-    """Write the ten tables into ``folder``; each layer is built from the written layer below."""
-    spark = w.stg_regions.sparkSession
+    """Write the ten tables into ``folder``; each layer is built from the written layer below.
+
+    Staged keys are checked on the written staging tables before any dimension is built; the
+    folder is not committed, so a refused load is never read.
+    """
     staged = {t: _write_table(w.table(t), f"{folder}/{t}") for t in STAGING_TABLES}
+    problems = staged_key_problems(staged)
+    if problems:
+        raise WarehouseLoadError(f"staged keys are duplicated or null: {problems}")
     w2 = Warehouse.from_tables(staged)
     dims = {t: _write_table(w2.table(t), f"{folder}/{t}") for t in ("dim_region", "dim_product", "dim_customer", "dim_date")}
     w3 = Warehouse.from_tables({**staged, **dims})
@@ -175,14 +181,11 @@ def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
 def refresh_warehouse_to(spark: SparkSession, raw: RawTables, root: str) -> DataFrame:
     """Rebuild all ten tables from the raw extracts as a new committed snapshot under ``root``.
 
-    Staged keys are checked before anything is written.  Until the new snapshot is committed the
-    previous one stays current; a stopped run leaves only an uncommitted folder behind, and a rerun
-    starts a fresh snapshot.  Returns (table_name, row_count) for the ten written tables.
+    Staged keys are checked before any table is replaced: the new snapshot only becomes current
+    when committed, so until then (and after a refusal or a stop) the previous one stays current;
+    a rerun starts a fresh snapshot.  Returns (table_name, row_count) for the ten written tables.
     """
     w = Warehouse(raw=raw)
-    problems = staged_key_problems(w)
-    if problems:
-        raise WarehouseLoadError(f"staged keys are duplicated or null: {problems}")
     folder = f"{root}/{storage.new_snapshot_name()}"
     written = write_warehouse(w, folder)
     counts = [(t, written.table(t).count()) for t in WAREHOUSE_TABLES]
