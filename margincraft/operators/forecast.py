@@ -12,7 +12,7 @@ the fact aggregation that produces them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 FORECAST_COLUMNS = (
@@ -30,14 +30,13 @@ def revenue_forecast(monthly: DataFrame, horizon: int = 12) -> DataFrame:
 
     ``monthly`` needs year, month, net_revenue and gross_profit, one row per month.
     """
-    spark = monthly.sparkSession
     series = monthly.select(
         _t(F.col("year"), F.col("month")).alias("t"),
         F.col("net_revenue").cast("double").alias("rev"),
         F.col("gross_profit").cast("double").alias("prof"),
     )
-    last = series.agg(F.max("t").alias("last_t"))
-    with_last = series.crossJoin(last)  # one-row aggregate
+    # one row per month: a window over all of them is bounded
+    with_last = series.withColumn("last_t", F.max("t").over(Window.partitionBy(F.lit(1))))
     recent = F.col("t") > F.col("last_t") - 12
     prior = (F.col("t") <= F.col("last_t") - 12) & (F.col("t") > F.col("last_t") - 24)
     stats = with_last.groupBy("last_t").agg(
@@ -50,8 +49,9 @@ def revenue_forecast(monthly: DataFrame, horizon: int = 12) -> DataFrame:
     growth = F.when(
         (F.col("prior_months") == 12) & (F.col("prior_rev") > 0), F.col("recent_rev") / F.col("prior_rev")
     ).otherwise(F.lit(1.0))
-    steps = spark.range(1, horizon + 1).select(F.col("id").cast("int").alias("months_ahead"))
-    future = steps.crossJoin(stats.select("*", growth.alias("growth_factor"))).select(
+    future = stats.select(
+        "*", growth.alias("growth_factor"), F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("months_ahead")
+    ).select(
         "months_ahead",
         "growth_factor",
         "recent_mean_rev",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from margincraft.functions.duckdb_sql import with_warehouse
+from margincraft.functions.frames import one_row
 from margincraft.sources.specs import SOURCES, WAREHOUSE_TABLES
 
 CHECK_SCHEMA = T.StructType(
@@ -226,8 +227,7 @@ def check_fact_vs_staging(stg_order_lines: DataFrame, fact: DataFrame) -> DataFr
     """Staged line count, fact row count and their difference (lines lost to unknown references)."""
     s = stg_order_lines.agg(F.count(F.lit(1)).cast("long").alias("staging_count"))
     f = fact.agg(F.count(F.lit(1)).cast("long").alias("fact_count"))
-    # two one-row aggregates
-    both = s.crossJoin(f)
+    both = one_row([s, f])
     diff = F.col("staging_count") - F.col("fact_count")
     return both.select(
         F.lit("fact_vs_staging").alias("check_name"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from margincraft.functions.frames import one_row
 from margincraft.functions.duckdb_sql import pct_sql, per_sql, with_warehouse
 from margincraft.functions.money import line_measure_exprs, pct, per, round_money
 
@@ -92,11 +93,7 @@ def dataset_profile(
         )
     ]
     dates = enriched.agg(F.min("order_date").alias("first_sale_date"), F.max("order_date").alias("last_sale_date"))
-    out = counts[0]
-    # each side is a one-row global aggregate, so these cross joins pair single rows
-    for c in counts[1:] + [dates]:
-        out = out.crossJoin(c)
-    return out.select(
+    return one_row(counts + [dates]).select(
         *[F.col(f"{n}_rows").cast("long").alias(f"{n}_rows") for n in ("regions", "products", "customers", "orders", "order_lines")],
         "first_sale_date",
         "last_sale_date",
@@ -116,9 +113,7 @@ def overall_summary(stg_order_lines: DataFrame, stg_orders: DataFrame) -> DataFr
         F.count(F.lit(1)).alias("lines"),
     )
     orders = stg_orders.agg(F.count(F.lit(1)).alias("orders"))
-    # two one-row aggregates
-    both = lines.crossJoin(orders)
-    return both.select(
+    return one_row([lines, orders]).select(
         round_money(F.col("g")).alias("total_gross_revenue"),
         round_money(F.col("n")).alias("total_net_revenue"),
         round_money(F.col("c")).alias("total_cogs"),
@@ -200,7 +195,11 @@ def worst_products(enriched: DataFrame, k: int = 5) -> DataFrame:
     losers = g.where(F.col("p") < 0)
     count = losers.agg(F.count(F.lit(1)).cast("long").alias("loss_product_count"))
     top = losers.orderBy(F.col("p"), F.col("product_id")).limit(k)
-    return top.crossJoin(count).select(
+    # at most k product rows and one count row: windows over them are bounded
+    stacked = top.unionByName(count, allowMissingColumns=True)
+    everything = Window.partitionBy(F.lit(1))
+    with_count = stacked.withColumn("loss_product_count", F.max("loss_product_count").over(everything))
+    return with_count.where(F.col("product_id").isNotNull()).select(
         "product_id",
         "product_name",
         round_money(F.col("p")).alias("gross_profit"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -431,10 +431,10 @@ def reconcile_totals(w: Warehouse) -> DataFrame:
             for name, df, col in sources
         ]
     )
-    base = totals.where(F.col("source") == "fact_sales").select(F.col("net_revenue").alias("base"))
-    # one row of the fact total against seven rows of totals
-    diff = (F.col("net_revenue") - F.col("base")).cast("decimal(38,2)")
-    return totals.crossJoin(base).select("source", "net_revenue", diff.alias("difference"), (diff == 0).alias("passed"))
+    # seven rows: a window over all of them is bounded
+    base = F.max(F.when(F.col("source") == "fact_sales", F.col("net_revenue"))).over(Window.partitionBy(F.lit(1)))
+    diff = (F.col("net_revenue") - base).cast("decimal(38,2)")
+    return totals.select("source", "net_revenue", diff.alias("difference"), (diff == 0).alias("passed"))
 
 
 def reconcile_revenue_totals(spark: SparkSession, source_dir: str) -> DataFrame:
