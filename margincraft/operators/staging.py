@@ -109,26 +109,35 @@ def stage_order_lines(order_lines: DataFrame) -> DataFrame:
 
 
 def removed_rows(raw: DataFrame, name: str) -> DataFrame:
-    """The raw rows that staging removes, with their reason.
+    """The raw rows that staging removes, with their reason and how many raw copies each stands for.
 
     ``duplicate``: every row but the kept one per id (exact copies and superseded versions).
     ``incomplete``: the kept row when the staging rules then drop it.  Each removed row is kept
-    whole as JSON in ``row_json`` so it can be inspected or replayed.
+    whole as JSON in ``row_json``; identical copies are written once with their count in
+    ``copies``.  Rows are first collapsed to distinct rows with a copy count (combined map-side)
+    and versions are compared per id on those, so an id with very many copies costs no more than
+    one with a few.
     """
     spec = SOURCES[name]
     original = raw.columns
-    reason = F.when(F.col(_RN) > 1, F.lit("duplicate")).when(~_complete(spec), F.lit("incomplete"))
-    return (
-        raw.withColumn(_RN, _version_rank(spec))
-        .withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select(
-            F.lit(name).alias("source"),
-            "reason",
-            F.col(spec.key).alias("record_key"),
-            F.to_json(F.struct(*[F.col(c) for c in original])).alias("row_json"),
-        )
-    )
+    distinct_rows = raw.groupBy(*original).agg(F.count(F.lit(1)).alias("__n"))
+    if spec.version:
+        latest = distinct_rows.groupBy(spec.key).agg(F.max(spec.version).alias("__latest"))
+        rows = distinct_rows.join(latest, spec.key)
+        is_current = F.col(spec.version) == F.col("__latest")
+    else:
+        rows = distinct_rows
+        is_current = F.lit(True)
+    duplicates = F.when(is_current, F.col("__n") - 1).otherwise(F.col("__n"))
+    incomplete = F.when(is_current & ~_complete(spec), 1).otherwise(0)
+    payload = [
+        F.lit(name).alias("source"),
+        F.col(spec.key).alias("record_key"),
+        F.to_json(F.struct(*[F.col(c) for c in original])).alias("row_json"),
+    ]
+    dup = rows.where(duplicates > 0).select(*payload, F.lit("duplicate").alias("reason"), duplicates.cast("long").alias("copies"))
+    inc = rows.where(incomplete > 0).select(*payload, F.lit("incomplete").alias("reason"), F.lit(1).cast("long").alias("copies"))
+    return dup.unionByName(inc).select("source", "reason", "record_key", "row_json", "copies")
 
 
 def quarantine_counts(raw: DataFrame, name: str) -> DataFrame:
@@ -171,7 +180,7 @@ def quarantine_report(raw: RawTables) -> DataFrame:
 
 
 def quarantined_rows(raw: RawTables) -> DataFrame:
-    """All removed raw rows of the five sources, with source, reason, key and the row as JSON."""
+    """All removed raw rows of the five sources: source, reason, key, the row as JSON and its copies."""
     frames = [removed_rows(df, name) for name, df in raw.items()]
     out = frames[0]
     for f in frames[1:]:

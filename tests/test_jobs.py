@@ -100,5 +100,22 @@ def test_quarantined_rows_are_written_with_their_reason(spark, scratch):
     counts = {(r["source"], r["reason"]): r["row_count"] for r in jobs.quarantine_to(spark, raw_tables(spark, order_lines=lines), scratch).collect()}
     assert counts[("order_lines", "duplicate")] == 2 and counts[("order_lines", "incomplete")] == 1
     written = spark.read.parquet(storage.current_snapshot(spark, scratch))
-    got = sorted((r["source"], r["reason"], r["record_key"]) for r in written.collect())
-    assert got == [("order_lines", "duplicate", "L1"), ("order_lines", "duplicate", "L2"), ("order_lines", "incomplete", "L2")]
+    got = sorted((r["source"], r["reason"], r["record_key"], r["copies"]) for r in written.collect())
+    assert got == [("order_lines", "duplicate", "L1", 1), ("order_lines", "duplicate", "L2", 1), ("order_lines", "incomplete", "L2", 1)]
+
+
+def test_quarantine_collapses_many_copies_of_one_row(spark, scratch):
+    lines = LINES + [LINES[2]] * 40  # one line re-sent forty times (made-up)
+    jobs.quarantine_to(spark, raw_tables(spark, order_lines=lines), scratch)
+    written = spark.read.parquet(storage.current_snapshot(spark, scratch)).collect()
+    assert [(r["record_key"], r["reason"], r["copies"]) for r in written] == [("L3", "duplicate", 40)]
+
+
+def test_written_quarantine_adds_up_to_the_report(spark, odd):
+    from margincraft.operators import staging
+
+    raw = read_raw_tables(spark, odd)
+    report = {(r["source"], r["reason"]): r["row_count"] for r in staging.quarantine_report(raw).collect()}
+    written = staging.quarantined_rows(raw).groupBy("source", "reason").agg(F.sum("copies").alias("n")).collect()
+    got = {(r["source"], r["reason"]): r["n"] for r in written}
+    assert {k: v for k, v in report.items() if v} == got
