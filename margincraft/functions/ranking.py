@@ -42,16 +42,23 @@ def _range_expr(key: Column, bounds: list[Column]) -> Column:
     return build(0, len(bounds))
 
 
-def _with_ranges(df: DataFrame, key: Column, rows_per_range: int) -> tuple[DataFrame, int, bool]:
-    """Add the range index column; returns the frame, its row count and whether it has several ranges."""
-    # The input is read for a count, possibly a sample and range counts, and the final
-    # numbering: compute it once.
-    keyed = materialize(df.withColumn(_KEY, key))
+def _with_ranges(df: DataFrame, key: Column, rows_per_range: int, reuse: bool) -> tuple[DataFrame, int, bool]:
+    """Add the range index column; returns the frame, its row count and whether it has several ranges.
+
+    With ``reuse`` the input is written once before counting (worth it when it is an expensive
+    aggregate); otherwise it is recomputed for the count and written only when several ranges
+    need a sample and range counts as well.
+    """
+    keyed = df.withColumn(_KEY, key)
+    if reuse:
+        keyed = materialize(keyed)
     n = keyed.count()
     ranges = min(MAX_RANGES, max(1, math.ceil(n / rows_per_range)))
     if ranges == 1:
         # Small input: one range, numbered by one bounded window; no further jobs.
         return keyed.withColumn(_RANGE, F.lit(0)), n, False
+    if not reuse:
+        keyed = materialize(keyed)
     fraction = min(1.0, ranges * SAMPLES_PER_RANGE / n)
     fields = keyed.schema[_KEY].dataType.fields
     order = lambda t: tuple((v is not None, v) for v in t)  # nulls first, as Spark sorts ascending
@@ -74,21 +81,25 @@ def _offsets(keyed: DataFrame) -> Column:
     return F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_RANGE) + 1)
 
 
-def _numbered(df: DataFrame, order_by: list[Column], name: str, fn, rows_per_range: int) -> tuple[DataFrame, int]:
+def _numbered(
+    df: DataFrame, order_by: list[Column], name: str, fn, rows_per_range: int, reuse: bool = True
+) -> tuple[DataFrame, int]:
     key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order_by)])
-    keyed, n, several = _with_ranges(df, key, rows_per_range)
+    keyed, n, several = _with_ranges(df, key, rows_per_range, reuse)
     offsets = _offsets(keyed) if several else F.lit(0).cast("long")
     w = Window.partitionBy(_RANGE).orderBy(*[F.col(_KEY)[f"k{i}"] for i in range(len(order_by))])
     return keyed.withColumn(name, (fn().over(w) + offsets).cast("long")).drop(_KEY, _RANGE), n
 
 
-def row_number(df: DataFrame, order_by: list[Column], name: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def row_number(
+    df: DataFrame, order_by: list[Column], name: str, rows_per_range: int = ROWS_PER_RANGE, reuse: bool = True
+) -> DataFrame:
     """Add 1..N in ``order_by`` order (ascending; negate a numeric key for descending).
 
     Ties get distinct numbers in an unspecified order, so make ``order_by`` unique for a
-    reproducible result.
+    reproducible result.  Pass ``reuse=False`` when the input is cheap to recompute.
     """
-    return _numbered(df, order_by, name, F.row_number, rows_per_range)[0]
+    return _numbered(df, order_by, name, F.row_number, rows_per_range, reuse)[0]
 
 
 def rank(df: DataFrame, order_by: list[Column], name: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:

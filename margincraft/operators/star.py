@@ -30,7 +30,8 @@ MEASURES = ("gross_revenue", "discount_amount", "net_revenue", "cogs", "gross_pr
 
 
 def _with_surrogate_key(staged: DataFrame, natural_key: str, key_name: str) -> DataFrame:
-    numbered = ranking.row_number(staged, [F.col(natural_key)], key_name)
+    # staged dimension rows are a scan and a distinct away: recompute rather than write them
+    numbered = ranking.row_number(staged, [F.col(natural_key)], key_name, reuse=False)
     return numbered.select(key_name, *staged.columns)
 
 

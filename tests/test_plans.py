@@ -29,9 +29,8 @@ def test_point_in_time_cut_off_reaches_the_scan(spark, sf_small):
     assert scans and all("LessThanOrEqual(extracted_at" in line for line in scans)
 
 
-def test_dimension_lookups_read_only_their_keys(spark, sf_small):
+def test_staging_filters_reach_the_scans(spark, sf_small):
     plan = _plan(Q.sales_daily(spark, sf_small))
     scans = [line.strip() for line in plan.splitlines() if "FileScan parquet" in line]
-    # the fact needs only the surrogate key columns of the numbered dimensions
-    assert any("FileScan parquet [customer_id#" in s and "customer_name" not in s for s in scans)
-    assert any("FileScan parquet [product_id#" in s and "product_name" not in s for s in scans)
+    customer_scans = [s for s in scans if "retail_customers" in s]
+    assert customer_scans and all("PushedFilters: [IsNotNull(customer_id), IsNotNull(customer_name)" in s for s in customer_scans)
