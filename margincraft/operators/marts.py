@@ -574,3 +574,74 @@ FROM (
   GROUP BY ALL)
 WHERE gross_profit < 0"""
 )
+
+
+INVESTMENT_RULES = (
+    # recommendation, in order of precedence
+    ("Review", "lifetime gross profit below 0"),
+    ("Invest", "margin at least 25% and last-12-month revenue above the 12 months before"),
+    ("Maintain", "everything else"),
+)
+
+
+def product_investment_candidates(fact: DataFrame, dim_product_df: DataFrame) -> DataFrame:
+    """Per sold product: lifetime totals, margin, revenue of the last 12 months against the 12
+    before (relative to the last month with any sale), and a recommendation.
+
+    ``Review`` when lifetime profit is negative, ``Invest`` when the margin is at least 25% and
+    recent revenue grew, else ``Maintain``.  One aggregate per product with conditional sums; the
+    last month with sales is a single scalar read first.
+    """
+    last_key = fact.agg(F.max("date_key").alias("k")).collect()[0]["k"]
+    if last_key is None:
+        last_index = 0
+    else:
+        last_index = (last_key // 10000) * 12 + (last_key // 100) % 100 - 1
+    month_index = F.floor(F.col("date_key") / 10000) * 12 + F.floor(F.col("date_key") / 100) % 100 - 1
+    recent = month_index > F.lit(last_index - 12)
+    prior = (month_index <= F.lit(last_index - 12)) & (month_index > F.lit(last_index - 24))
+    totals = fact.groupBy("product_key").agg(
+        _sum("net_revenue"),
+        _sum("gross_profit"),
+        F.coalesce(F.sum(F.when(recent, F.col("net_revenue"))), F.lit(0)).cast("decimal(24,2)").alias("recent_12m_revenue"),
+        F.coalesce(F.sum(F.when(prior, F.col("net_revenue"))), F.lit(0)).cast("decimal(24,2)").alias("prior_12m_revenue"),
+    )
+    margin = pct(F.col("gross_profit"), F.col("net_revenue"))
+    growth_pct = pct(F.col("recent_12m_revenue") - F.col("prior_12m_revenue"), F.col("prior_12m_revenue"))
+    recommendation = (
+        F.when(F.col("gross_profit") < 0, "Review")
+        .when((margin >= 25) & (F.col("recent_12m_revenue") > F.col("prior_12m_revenue")), "Invest")
+        .otherwise("Maintain")
+    )
+    return totals.join(dim_product_df.select("product_key", "product_id", "product_name", "category"), "product_key").select(
+        "product_id",
+        "product_name",
+        "category",
+        "net_revenue",
+        "gross_profit",
+        margin.alias("profit_margin_pct"),
+        "recent_12m_revenue",
+        "prior_12m_revenue",
+        growth_pct.alias("revenue_growth_pct"),
+        recommendation.alias("recommendation"),
+    )
+
+
+PRODUCT_INVESTMENT_CANDIDATES_SQL = with_warehouse(
+    f"""
+SELECT product_id, product_name, category, net_revenue, gross_profit,
+       {pct_sql('gross_profit', 'net_revenue')} AS profit_margin_pct, recent_12m_revenue, prior_12m_revenue,
+       {pct_sql('recent_12m_revenue - prior_12m_revenue', 'prior_12m_revenue')} AS revenue_growth_pct,
+       CASE WHEN gross_profit < 0 THEN 'Review'
+            WHEN {pct_sql('gross_profit', 'net_revenue')} >= 25 AND recent_12m_revenue > prior_12m_revenue THEN 'Invest'
+            ELSE 'Maintain' END AS recommendation
+FROM (
+  SELECT p.product_id, p.product_name, p.category,
+         CAST(sum(f.net_revenue) AS DECIMAL(24,2)) AS net_revenue, CAST(sum(f.gross_profit) AS DECIMAL(24,2)) AS gross_profit,
+         CAST(coalesce(sum(f.net_revenue) FILTER (WHERE f.mi > l.last_mi - 12), 0) AS DECIMAL(24,2)) AS recent_12m_revenue,
+         CAST(coalesce(sum(f.net_revenue) FILTER (WHERE f.mi <= l.last_mi - 12 AND f.mi > l.last_mi - 24), 0) AS DECIMAL(24,2)) AS prior_12m_revenue
+  FROM (SELECT *, year(order_date) * 12 + month(order_date) - 1 AS mi FROM fact_sales) f
+  JOIN dim_product p ON f.product_key = p.product_key,
+       (SELECT max(year(order_date) * 12 + month(order_date) - 1) AS last_mi FROM fact_sales) l
+  GROUP BY p.product_id, p.product_name, p.category)"""
+)

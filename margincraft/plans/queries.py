@@ -303,3 +303,8 @@ def approx_customer_value_tertiles(spark: SparkSession, source_dir: str) -> Data
 
 def revenue_forecast(spark: SparkSession, source_dir: str, horizon: int = 12) -> DataFrame:
     return forecasting.revenue_forecast(_monthly(spark, source_dir), horizon)
+
+
+def product_investment_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = warehouse(spark, source_dir)
+    return marts.product_investment_candidates(w.fact_sales, w.dim_product)

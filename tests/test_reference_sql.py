@@ -41,6 +41,7 @@ CASES = [
     (Q.discount_impact, marts.DISCOUNT_BAND_IMPACT_SQL),
     (Q.loss_making_products, marts.LOSS_MAKING_PRODUCTS_SQL),
     (Q.loss_making_regions, marts.LOSS_MAKING_REGIONS_SQL),
+    (Q.product_investment_candidates, marts.PRODUCT_INVESTMENT_CANDIDATES_SQL),
     (Q.dashboard_measures, dashboard.DASHBOARD_MEASURES_SQL),
     (Q.enriched_order_lines, summaries.ENRICHED_ORDER_LINES_SQL),
     (Q.dataset_profile, summaries.DATASET_PROFILE_SQL),
