@@ -4,7 +4,7 @@ A plain ``Window.orderBy`` with no partition moves every row into one task.  Her
 split into contiguous ranges of the sort key (split points are sampled once and fixed as literals),
 each range is numbered with an ordinary partitioned window, and the running row count of the
 earlier ranges is added.  Equal keys always share a range, so ``rank`` keeps its ties.  Only a
-bounded sample of keys and one count per range reach the driver.
+bounded sample of keys and one count per range reach Spark's driver.
 
 Results are deterministic: the split points are literals in the plan, so re-evaluating the plan
 reproduces the same numbers.

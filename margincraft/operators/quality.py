@@ -3,7 +3,7 @@
 Every check returns rows of ``(check_name, observed, passed)``.  ``observed`` is a count of issues
 (0 passes) except for row counts and the informational count of orders without lines.  Counts are
 one aggregate per table (null counts are several ``count_if`` in one pass) or an anti join; only
-the few report rows reach the driver.
+the few report rows reach Spark's driver.
 """
 
 from __future__ import annotations
