@@ -26,9 +26,6 @@ from margincraft.operators import staging
 from margincraft.sources.raw import RawTables
 from margincraft.sources.specs import FACT_COLUMNS
 
-MEASURES = ("gross_revenue", "discount_amount", "net_revenue", "cogs", "gross_profit")
-
-
 def _with_surrogate_key(staged: DataFrame, natural_key: str, key_name: str) -> DataFrame:
     # staged dimension rows are a scan and a distinct away: recompute rather than write them
     numbered = ranking.row_number(staged, [F.col(natural_key)], key_name, reuse=False)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -372,23 +373,30 @@ def _check_families(spark: SparkSession, source_dir: str, w: Warehouse):
 def validation_rows(spark: SparkSession, source_dir: str) -> list[tuple]:
     """Run every check family; a failing or erroring family never stops the others.
 
-    The warehouse tables are materialized once, so the check families do not each rebuild them.
-    A family that raises is reported as one failed ``error:<family>`` row.
+    The warehouse tables are cached for the report (their lineage is short, so a lost executor
+    only recomputes its part) and released at the end, so the check families do not each rebuild
+    them.  A family that raises is reported as one failed ``error:<family>`` row.
     """
     w = Q.warehouse(spark, source_dir)
+    cached: list[DataFrame] = []
     try:
         tables: dict[str, DataFrame] = {}
         for t in WAREHOUSE_TABLES:
-            tables[t] = materialize(Warehouse.from_tables(tables, raw=w.raw).table(t))
+            tables[t] = Warehouse.from_tables(tables, raw=w.raw).table(t).persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(tables[t])
         w = Warehouse.from_tables(tables, raw=w.raw)
     except Exception:
         pass  # keep the lazy warehouse; the families that need a broken table report the error
     rows: list[tuple] = []
-    for family, build in _check_families(spark, source_dir, w):
-        try:
-            rows.extend(tuple(r) for r in build().collect())
-        except Exception:
-            rows.append((f"error:{family}", None, False))
+    try:
+        for family, build in _check_families(spark, source_dir, w):
+            try:
+                rows.extend(tuple(r) for r in build().collect())
+            except Exception:
+                rows.append((f"error:{family}", None, False))
+    finally:
+        for df in cached:
+            df.unpersist()
     failed = sum(1 for r in rows if not r[2])
     rows.append(("overall", failed, failed == 0))
     return rows
