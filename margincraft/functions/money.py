@@ -66,12 +66,6 @@ def round_money(c: Column, precision: int = 24) -> Column:
     return F.round(c, 2).cast(f"decimal({precision},2)")
 
 
-def sum_money(c: Column | str) -> Column:
-    """Exact sum of a ``decimal(14,2)`` measure as ``decimal(24,2)``."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col).cast("decimal(24,2)")
-
-
 # Line measures ---------------------------------------------------------------------------------
 
 

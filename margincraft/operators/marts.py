@@ -576,14 +576,6 @@ WHERE gross_profit < 0"""
 )
 
 
-INVESTMENT_RULES = (
-    # recommendation, in order of precedence
-    ("Review", "lifetime gross profit below 0"),
-    ("Invest", "margin at least 25% and last-12-month revenue above the 12 months before"),
-    ("Maintain", "everything else"),
-)
-
-
 def product_investment_candidates(fact: DataFrame, dim_product_df: DataFrame) -> DataFrame:
     """Per sold product: lifetime totals, margin, revenue of the last 12 months against the 12
     before (relative to the last month with any sale), and a recommendation.

@@ -22,12 +22,6 @@ from margincraft.sources.specs import SOURCES, SourceSpec
 _RN = "__version_rank"
 
 
-def _version_rank(spec: SourceSpec) -> Column:
-    """1 for the current version of each id, 2.. for superseded versions and surplus copies."""
-    order = F.col(spec.version).desc() if spec.version else F.col(spec.key)
-    return F.row_number().over(Window.partitionBy(spec.key).orderBy(order))
-
-
 def latest_versions(df: DataFrame, key: str, version: str = "extracted_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``; exact copies collapse.
 
