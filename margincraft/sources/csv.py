@@ -9,6 +9,8 @@ name, so column order and extra columns do not matter, and a missing declared co
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from margincraft.sources.raw import conform
 from margincraft.sources.specs import SOURCES
@@ -45,3 +47,47 @@ def read_source_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     if name not in SOURCES:
         raise KeyError(f"unknown source {name!r}; expected one of {sorted(SOURCES)}")
     return conform(read_csv_text(spark, path), SOURCES[name])
+
+
+class SourceLoadError(ValueError):
+    """A CSV extract holds values the declared schema cannot take; nothing was loaded."""
+
+
+def typed_with_problems(text: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Cast a text extract to its declared types and count the values that do not fit.
+
+    Returns the typed frame (unparseable values as null) and a one-row frame counting, per
+    declared column, filled text that failed to cast: a date that does not exist, or a quantity
+    with a fraction.  Quantities go through a decimal first, so ``2.0`` is accepted as 2 and
+    ``2.5`` is counted.
+    """
+    if name not in SOURCES:
+        raise KeyError(f"unknown source {name!r}; expected one of {sorted(SOURCES)}")
+    spec = SOURCES[name]
+    missing = [c for c in spec.columns if c not in text.columns]
+    if missing:
+        raise ValueError(f"source {name!r} lacks declared columns {missing}")
+    typed_cols, problems = [], []
+    for f in spec.schema.fields:
+        raw = F.col(f.name)
+        if isinstance(f.dataType, T.IntegerType):
+            as_dec = raw.try_cast("decimal(38,10)")
+            value = F.when(as_dec == F.floor(as_dec), as_dec.try_cast("int"))
+        else:
+            value = raw.try_cast(f.dataType)
+        typed_cols.append(value.alias(f.name))
+        problems.append(F.count_if(raw.isNotNull() & value.isNull()).alias(f.name))
+    return text.select(*typed_cols), text.agg(*problems)
+
+
+def load_source_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read one source's CSV folder by header name; refuse it when any value does not fit its type.
+
+    Missing values stay null (the staging rules and the load gate decide about them); a filled
+    value that cannot be read as its declared type aborts the load with the count per column.
+    """
+    typed, problems = typed_with_problems(read_csv_text(spark, path), name)
+    counts = {k: v for k, v in problems.collect()[0].asDict().items() if v}
+    if counts:
+        raise SourceLoadError(f"source {name!r} has values that do not fit their types: {counts}")
+    return typed

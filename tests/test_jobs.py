@@ -119,3 +119,30 @@ def test_written_quarantine_adds_up_to_the_report(spark, odd):
     written = staging.quarantined_rows(raw).groupBy("source", "reason").agg(F.sum("copies").alias("n")).collect()
     got = {(r["source"], r["reason"]): r["n"] for r in written}
     assert {k: v for k, v in report.items() if v} == got
+
+
+def test_csv_load_refuses_impossible_dates_and_fractional_quantities(spark, scratch):
+    import pytest
+
+    from margincraft.sources.csv import SourceLoadError, load_source_csv, write_csv
+
+    # made-up extract text: an impossible date, a fractional and a whole-valued decimal quantity
+    orders = spark.createDataFrame(
+        [("O1", "C1", "2023-02-30", "R1", "2024-03-01T12:00:00Z"), ("O2", "C1", "2023-02-28", "R1", "2024-03-01T12:00:00Z")],
+        "order_id string, customer_id string, order_date string, region_id string, extracted_at string",
+    )
+    write_csv(orders, f"{scratch}/orders")
+    with pytest.raises(SourceLoadError, match="order_date"):
+        load_source_csv(spark, f"{scratch}/orders", "orders")
+    lines = spark.createDataFrame(
+        [("L1", "O1", "A", "2.0", "1.05", "", "1.00", "2024-03-01T12:00:00Z"),
+         ("L2", "O1", "B", "2.5", "1.05", "10", "1.00", "2024-03-01T12:00:00Z")],
+        "order_line_id string, order_id string, product_id string, quantity string, unit_price string, "
+        "discount_percent string, unit_cost string, extracted_at string",
+    )
+    write_csv(lines.select("unit_cost", *[c for c in lines.columns if c != "unit_cost"]), f"{scratch}/lines")  # columns reordered
+    with pytest.raises(SourceLoadError, match="quantity"):
+        load_source_csv(spark, f"{scratch}/lines", "order_lines")
+    write_csv(lines.where(F.col("order_line_id") == "L1"), f"{scratch}/lines_ok")
+    row = load_source_csv(spark, f"{scratch}/lines_ok", "order_lines").collect()[0]
+    assert (row["quantity"], row["discount_percent"], row["unit_price"]) == (2, None, D("1.05"))
