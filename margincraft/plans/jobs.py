@@ -21,7 +21,7 @@ from margincraft.operators import marts, metrics, quality, staging
 from margincraft.operators.star import Warehouse
 from margincraft.plans import queries as Q
 from margincraft.sources import storage
-from margincraft.sources.csv import read_csv_text, write_csv
+from margincraft.sources.csv import load_source_csv, read_csv_text, write_csv
 from margincraft.sources.raw import RawTables, conform, read_raw_tables
 from margincraft.sources.specs import SOURCES, STAGING_TABLES, WAREHOUSE_TABLES, SourceSpec
 
@@ -97,6 +97,14 @@ def load_staging_to(spark: SparkSession, raw: RawTables, target: str) -> DataFra
     return spark.createDataFrame(report, GATE_SCHEMA)
 
 
+def read_csv_extracts(spark: SparkSession, csv_dir: str) -> RawTables:
+    """The five raw sources from CSV folders named by table, read by header name and typed.
+
+    A source with values that do not fit their declared types is refused before anything loads.
+    """
+    return RawTables(**{name: load_source_csv(spark, f"{csv_dir}/{spec.table}", name) for name, spec in SOURCES.items()})
+
+
 def load_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gate report of the staging load of the extracts in ``source_dir`` (see :func:`load_staging_to`)."""
     return load_staging_to(spark, read_raw_tables(spark, source_dir), storage.job_folder(spark, "staging"))

@@ -146,3 +146,11 @@ def test_csv_load_refuses_impossible_dates_and_fractional_quantities(spark, scra
     write_csv(lines.where(F.col("order_line_id") == "L1"), f"{scratch}/lines_ok")
     row = load_source_csv(spark, f"{scratch}/lines_ok", "order_lines").collect()[0]
     assert (row["quantity"], row["discount_percent"], row["unit_price"]) == (2, None, D("1.05"))
+
+
+def test_staging_load_from_csv_extracts_equals_the_parquet_load(spark, scratch, sf_small):
+    raw = read_raw_tables(spark, sf_small)
+    jobs.csv_round_trip_to(spark, raw, f"{scratch}/csv")
+    from_csv = jobs.load_staging_to(spark, jobs.read_csv_extracts(spark, f"{scratch}/csv"), f"{scratch}/a").collect()
+    from_parquet = jobs.load_staging_to(spark, raw, f"{scratch}/b").collect()
+    assert sorted(map(tuple, from_csv)) == sorted(map(tuple, from_parquet))
