@@ -19,8 +19,12 @@ def _ratio_or_zero(a: Column, b: Column) -> Column:
     return F.coalesce(F.try_divide(a.cast("double"), b.cast("double")), F.lit(0.0))
 
 
-def measures(sales: DataFrame, *dims: str) -> DataFrame:
-    """The five measures grouped by ``dims`` (none for the overall slice)."""
+def measures(sales: DataFrame, *dims: str, distinct_orders: bool = False) -> DataFrame:
+    """The five measures grouped by ``dims`` (none for the overall slice).
+
+    Average order value divides by the literal count of order ids by default; with
+    ``distinct_orders`` it divides by distinct orders, which agrees with the monthly order averages.
+    """
     g = sales.groupBy(*dims).agg(
         F.sum("net_revenue").cast("decimal(24,2)").alias("total_revenue"),
         F.sum("gross_profit").cast("decimal(24,2)").alias("total_profit"),
@@ -34,7 +38,9 @@ def measures(sales: DataFrame, *dims: str) -> DataFrame:
         _ratio_or_zero(F.col("total_profit"), F.col("total_revenue")).alias("profit_margin"),
         "total_orders",
         "distinct_orders",
-        _ratio_or_zero(F.col("total_revenue"), F.col("total_orders")).alias("average_order_value"),
+        _ratio_or_zero(
+            F.col("total_revenue"), F.col("distinct_orders") if distinct_orders else F.col("total_orders")
+        ).alias("average_order_value"),
     )
 
 
@@ -61,7 +67,7 @@ SLICES = (
 )
 
 
-def dashboard_measures(sales: DataFrame) -> DataFrame:
+def dashboard_measures(sales: DataFrame, distinct_orders: bool = False) -> DataFrame:
     """Measures for the overall, month, category, region and segment slices in one table.
 
     Each line is emitted once per slice type and grouped on (slice_type, slice_value), so the
@@ -81,7 +87,7 @@ def dashboard_measures(sales: DataFrame) -> DataFrame:
             )
         ),
     )
-    return measures(exploded, "slice_type", "slice_value")
+    return measures(exploded, "slice_type", "slice_value", distinct_orders=distinct_orders)
 
 
 # Reference SQL (DuckDB, over the raw tables) ---------------------------------------------------

@@ -123,6 +123,9 @@ def test_dashboard_counts_lines_as_orders_by_default(spark):
     assert overall["total_revenue"] == D("885.91")
     assert overall["total_profit"] == D("49.90")
     assert abs(overall["profit_margin"] - 49.90 / 885.91) < 1e-12
+    assert abs(overall["average_order_value"] - 885.91 / 6) < 1e-9
+    by_order = dashboard.dashboard_measures(sales, distinct_orders=True).where(F.col("slice_type") == "overall").collect()[0]
+    assert abs(by_order["average_order_value"] - 885.91 / 4) < 1e-9
 
 
 def test_orders_without_lines_is_informational(spark):
