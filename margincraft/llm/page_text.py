@@ -50,16 +50,18 @@ class _Blocks(HTMLParser):
         self.parts: list[str] = []
 
     def end_block(self) -> None:
+        if self.role is None:  # a script or the like does not divide the text around it
+            return
         text = _SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
             self.blocks.append((self.role, text))
         self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in _INLINE:
+        if tag == "br":
+            self.handle_data(" ")
+        elif tag not in _INLINE and tag not in _SILENT:
             self.end_block()
-        elif tag == "br":
-            self.parts.append(" ")
         if tag in _VOID or tag in _LOOSE and not attrs:
             return
         role = self.role
@@ -71,13 +73,13 @@ class _Blocks(HTMLParser):
                 role = BOILERPLATE
             elif role == OPEN and tag in ("article", "main"):
                 role = ARTICLE
-        if role != self.role:
+        if role is not None and role != self.role:
             self.end_block()
         self.stack.append((tag, self.role))
         self.role = role
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in _INLINE:
+        if tag not in _INLINE and tag not in _SILENT:
             self.end_block()
         for at in range(len(self.stack) - 1, -1, -1):
             if self.stack[at][0] == tag:
