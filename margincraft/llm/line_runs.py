@@ -116,7 +116,9 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int
         older = F.lit(False) if cut is None else F.col("doc_id") <= int(cut)
         runs.add(lines.where(~newer & ~older))
         newer = ~older
-    lost = lines.join(runs.shared(min_docs), "line").where(F.col("doc_id") != F.col("holder"))
+    # written first, so that the join may send this short table to every task or split a line that is everywhere
+    shared = stored(runs.shared(min_docs), "shared-lines")
+    lost = lines.join(shared, "line").where(F.col("doc_id") != F.col("holder"))
     lost = lost.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_lost"))
 
     @F.arrow_udf("struct<text:string,n_lines:long,n_dropped:long>")
