@@ -11,6 +11,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from margincraft.functions import ranking
 from margincraft.functions.lineage import materialize
 from margincraft.operators.metrics import with_year_month
 
@@ -51,9 +52,8 @@ def approx_customer_value_tertiles(fact: DataFrame, dim_customer_df: DataFrame,
     """Spend tertiles from approximate quantile cut points, without a global sort.
 
     Customers above the upper cut are tile 1, above the lower cut tile 2, the rest tile 3.
-    Customers whose spend equals a cut value are split between the two neighbouring tiles by a
-    hash of their id, in the proportion that brings the tiles closest to equal size; so tiles stay
-    ordered by spend and equal spends straddle only a boundary.
+    Customers whose spend equals a cut value are split between the neighbouring tiles in the order of
+    their ids, so that the tiles come out equal; equal spends straddle only a boundary.
     """
     spend = materialize(
         fact.groupBy("customer_key")
@@ -70,35 +70,20 @@ def approx_customer_value_tertiles(fact: DataFrame, dim_customer_df: DataFrame,
     low_cut, high_cut = cuts["q"][0], cuts["q"][1]
     s = F.col("total_spend")
     counts = spend.agg(
-        F.count_if(s > high_cut).alias("above_high"),
-        F.count_if(s == high_cut).alias("at_high"),
-        F.count_if(s > low_cut).alias("above_low"),
-        F.count_if(s == low_cut).alias("at_low"),
+        F.count_if(s > high_cut).alias("above_high"), F.count_if(s > low_cut).alias("above_low")
     ).collect()[0]
-    first_size = math.ceil(n / 3) if n % 3 else n // 3
-    second_end = first_size + (math.ceil((n - first_size) / 2))
-    buckets = 1_000_000
-    h = F.pmod(F.xxhash64("customer_id"), F.lit(buckets))
-
-    def share(needed: int, tied: int) -> float:
-        if tied <= 0:
-            return 0.0
-        return min(1.0, max(0.0, needed / tied))
-
-    to_first = share(first_size - counts["above_high"], counts["at_high"])
-    to_second = share(second_end - counts["above_low"], counts["at_low"])
-    if low_cut == high_cut:
-        # one tied value spans both boundaries: split it three ways by hash
-        lo = share(first_size - counts["above_high"], counts["at_high"])
-        hi = share(second_end - counts["above_high"], counts["at_high"])
-        tied_tile = F.when(h < F.lit(int(lo * buckets)), 1).when(h < F.lit(int(hi * buckets)), 2).otherwise(3)
-        tile = F.when(s > high_cut, 1).when(s == high_cut, tied_tile).otherwise(3)
-    else:
-        tile = (
-            F.when(s > high_cut, 1)
-            .when(s == high_cut, F.when(h < F.lit(int(to_first * buckets)), 1).otherwise(2))
-            .when(s > low_cut, 2)
-            .when(s == low_cut, F.when(h < F.lit(int(to_second * buckets)), 2).otherwise(3))
-            .otherwise(3)
-        )
-    return spend.select("customer_id", "total_spend", tile.cast("int").alias("value_tertile"))
+    first_end = math.ceil(n / 3)
+    second_end = first_end + math.ceil((n - first_end) / 2)
+    # customers that share a cut value are numbered, and as many as still fit go to the higher tile
+    at_high = ranking.row_number(spend.where(s == high_cut), [F.col("customer_id")], "place")
+    place = F.col("place") + F.lit(counts["above_high"])
+    tiles = at_high.withColumn("value_tertile", F.when(place <= first_end, 1).when(place <= second_end, 2).otherwise(3))
+    if low_cut != high_cut:
+        tiles = tiles.withColumn("value_tertile", F.least("value_tertile", F.lit(2)))
+        at_low = ranking.row_number(spend.where(s == low_cut), [F.col("customer_id")], "place")
+        place = F.col("place") + F.lit(counts["above_low"])
+        tiles = tiles.unionByName(at_low.withColumn("value_tertile", F.when(place <= second_end, 2).otherwise(3)))
+    others = spend.where((s != high_cut) & (s != low_cut))
+    others = others.withColumn("value_tertile", F.when(s > high_cut, 1).when(s > low_cut, 2).otherwise(3))
+    columns = ["customer_id", "total_spend", F.col("value_tertile").cast("int").alias("value_tertile")]
+    return others.select(*columns).unionByName(tiles.select(*columns))

@@ -22,7 +22,7 @@ from margincraft.operators.star import Warehouse
 from margincraft.plans import queries as Q
 from margincraft.sources import storage
 from margincraft.sources.csv import load_source_csv, read_csv_text, write_csv
-from margincraft.sources.raw import RawTables, conform, read_raw_tables
+from margincraft.sources.raw import RawTables, conform, read_available_tables, read_raw_tables, read_source
 from margincraft.sources.specs import SOURCES, STAGING_TABLES, WAREHOUSE_TABLES, SourceSpec
 
 # Load gate -------------------------------------------------------------------------------------
@@ -125,6 +125,39 @@ def quarantine_to(spark: SparkSession, raw: RawTables, target: str) -> DataFrame
     return staging.quarantine_report(raw)
 
 
+def quarantine_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the rows staging removes from the extracts in ``source_dir`` to a fresh folder and count them."""
+    return quarantine_to(spark, read_raw_tables(spark, source_dir), storage.job_folder(spark, "quarantine"))
+
+
+def _staged_with_quarantine(spark: SparkSession, source_dir: str, source: str, root: str | None) -> DataFrame:
+    folder = f"{root or storage.job_folder(spark, 'quarantine')}/{storage.new_snapshot_name(source)}"
+    raw = read_source(spark, source_dir, source)
+    staging.removed_rows(raw, source).write.mode("error").partitionBy("source", "reason").parquet(folder)
+    storage.commit(spark, folder)
+    return staging.stage_source(raw, source)
+
+
+def stage_products(spark: SparkSession, source_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Staged products; removed rows go with their reason to a new folder under ``quarantine``."""
+    return _staged_with_quarantine(spark, source_dir, "products", quarantine)
+
+
+def stage_customers(spark: SparkSession, source_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Staged customers; removed rows go with their reason to a new folder under ``quarantine``."""
+    return _staged_with_quarantine(spark, source_dir, "customers", quarantine)
+
+
+def stage_orders(spark: SparkSession, source_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Staged order headers; removed rows go with their reason to a new folder under ``quarantine``."""
+    return _staged_with_quarantine(spark, source_dir, "orders", quarantine)
+
+
+def stage_order_lines(spark: SparkSession, source_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Staged order lines; removed rows go with their reason to a new folder under ``quarantine``."""
+    return _staged_with_quarantine(spark, source_dir, "order_lines", quarantine)
+
+
 # Full reload -----------------------------------------------------------------------------------
 
 
@@ -315,7 +348,7 @@ def _comparable(df: DataFrame) -> DataFrame:
         (F.when(F.col(f.name) == "", None).otherwise(F.col(f.name)) if isinstance(f.dataType, T.StringType) else F.col(f.name)).alias(f.name)
         for f in df.schema.fields
     ]
-    return df.select(F.to_json(F.struct(*cols)).alias("row"))
+    return df.select(F.to_json(F.struct(*cols), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}).alias("row"))
 
 
 def mismatched_rows(original: DataFrame, read_back: DataFrame) -> DataFrame:
@@ -385,7 +418,7 @@ def validation_rows(spark: SparkSession, source_dir: str) -> list[tuple]:
     only recomputes its part) and released at the end, so the check families do not each rebuild
     them.  A family that raises is reported as one failed ``error:<family>`` row.
     """
-    w = Q.warehouse(spark, source_dir)
+    w = Warehouse(raw=read_available_tables(spark, source_dir))
     cached: list[DataFrame] = []
     try:
         tables: dict[str, DataFrame] = {}

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from margincraft.operators import approx, dashboard, marts, metrics, quality, staging, summaries
 from margincraft.operators import forecast as forecasting
 from margincraft.operators.star import Warehouse, line_measures as _line_measures
-from margincraft.sources.raw import read_raw_tables
+from margincraft.sources.raw import read_available_tables, read_raw_tables
 
 
 def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -237,7 +237,7 @@ def check_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, source_dir: str, minimum: int = 1) -> DataFrame:
-    w = warehouse(spark, source_dir)
+    w = Warehouse(raw=read_available_tables(spark, source_dir))
     return quality.table_row_counts({name: w.table(name) for name in quality.WAREHOUSE_TABLES}, minimum)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,3 +65,17 @@ class RawTables:
 def read_raw_tables(spark: SparkSession, source_dir: str) -> RawTables:
     """Read all five raw sources from a folder holding one Parquet table per source."""
     return RawTables(**{name: read_source(spark, source_dir, name) for name in SOURCES})
+
+
+def read_available_tables(spark: SparkSession, source_dir: str) -> RawTables:
+    """Like :func:`read_raw_tables`, with an empty table for each source that cannot be read.
+
+    For checks, which report what is missing instead of stopping at it.
+    """
+    tables = {}
+    for name, spec in SOURCES.items():
+        try:
+            tables[name] = read_source(spark, source_dir, name)
+        except PySparkException:
+            tables[name] = spark.createDataFrame([], spec.schema)
+    return RawTables(**tables)

@@ -51,7 +51,15 @@ def test_tertiles_split_a_value_shared_by_many_customers(spark):
     dim = spark.createDataFrame([(k, c) for k, c, _ in rows], "customer_key long, customer_id string")
     out = approx.approx_customer_value_tertiles(fact, dim).collect()
     sizes = [sum(1 for r in out if r["value_tertile"] == t) for t in (1, 2, 3)]
-    assert all(300 - 10 - 1 <= s <= 300 + 10 + 1 for s in sizes)
+    assert all(300 - 9 - 1 <= s <= 300 + 9 + 1 for s in sizes)
+
+
+def test_tertiles_of_equal_spends_are_equal(spark):
+    # made-up customers who all spent the same
+    fact = spark.createDataFrame([(k, D(7)) for k in range(300)], "customer_key long, net_revenue decimal(14,2)")
+    dim = spark.createDataFrame([(k, f"K{k}") for k in range(300)], "customer_key long, customer_id string")
+    out = approx.approx_customer_value_tertiles(fact, dim).collect()
+    assert [sum(1 for r in out if r["value_tertile"] == t) for t in (1, 2, 3)] == [100, 100, 100]
 
 
 def test_forecast_beats_last_value_on_held_out_months(spark, sf_medium):

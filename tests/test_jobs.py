@@ -154,3 +154,26 @@ def test_staging_load_from_csv_extracts_equals_the_parquet_load(spark, scratch,
     from_csv = jobs.load_staging_to(spark, jobs.read_csv_extracts(spark, f"{scratch}/csv"), f"{scratch}/a").collect()
     from_parquet = jobs.load_staging_to(spark, raw, f"{scratch}/b").collect()
     assert sorted(map(tuple, from_csv)) == sorted(map(tuple, from_parquet))
+
+
+def test_checks_report_a_missing_source_and_go_on(spark, scratch):
+    whole, partial = f"{scratch}/whole", f"{scratch}/partial"
+    for name, df in raw_tables(spark).items():
+        for folder in (whole, partial) if name != "regions" else (whole,):
+            df.write.parquet(f"{folder}/retail_{name}.parquet")
+    expected = {r["check_name"] for r in jobs.validation_report(spark, whole).collect()}
+    found = {r["check_name"]: r["passed"] for r in jobs.validation_report(spark, partial).collect()}
+    assert set(found) == expected and len(found) == 53
+    assert not found["source_exists:retail_regions" if "source_exists:retail_regions" in found else "source_exists:regions"]
+    assert not found["row_count:stg_regions"] and not found["overall"]
+    assert jobs.run_validation(spark, partial, f"{scratch}/report") == 1
+    assert spark.read.parquet(f"{scratch}/report").count() == 53
+
+
+def test_staging_writes_what_it_removes(spark, scratch):
+    bad = list(LINES) + [("L99",) + LINES[0][1:3] + (None,) + LINES[0][4:]]
+    raw_tables(spark, order_lines=bad).order_lines.write.parquet(f"{scratch}/in/retail_order_lines.parquet")
+    staged = jobs.stage_order_lines(spark, f"{scratch}/in", f"{scratch}/out")
+    assert "L99" not in {r["order_line_id"] for r in staged.collect()}
+    removed = spark.read.option("recursiveFileLookup", "false").parquet(f"{scratch}/out/*").where("reason = 'incomplete'")
+    assert removed.count() >= 1
