@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from margincraft.operators import approx, dashboard, marts, metrics, quality, staging, summaries
+from margincraft.operators import approx, dashboard, marts, metrics, planning, quality, staging, summaries
 from margincraft.operators import forecast as forecasting
 from margincraft.operators.star import Warehouse, line_measures as _line_measures
 from margincraft.sources.raw import read_available_tables, read_raw_tables
@@ -229,6 +229,19 @@ def segment_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return summaries.segment_performance(_enriched(warehouse(spark, source_dir)))
 
 
+# Planning --------------------------------------------------------------------------------------
+
+
+def budget_variance(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = warehouse(spark, source_dir)
+    budgets = spark.read.parquet(f"{source_dir}/retail_budgets.parquet")
+    return planning.budget_variance(budgets, w.fact_sales, w.dim_product, w.dim_region)
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return planning.customer_retention(warehouse(spark, source_dir).fact_sales)
+
+
 # Quality ---------------------------------------------------------------------------------------
 
 
