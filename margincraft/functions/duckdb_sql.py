@@ -35,12 +35,8 @@ def growth_sql(cur: str, prior: str, scale: int = 2) -> str:
     return ratio_sql(f"({cur}) - ({prior})", prior, scale, scale, times=100)
 
 
-def month_name_sql(d: str) -> str:
-    return f"strftime({d}, '%B')"
-
-
-# The warehouse as common table expressions over the raw tables.  Surrogate keys are numbered in
-# natural-key order, as the Spark build does.
+# The warehouse as common table expressions over the raw tables.  Surrogate keys are numbered within
+# the hash groups that the Spark build uses.
 WAREHOUSE_CTES = """
 stg_regions AS (
   SELECT DISTINCT region_id, region_name, country FROM retail_regions
@@ -69,8 +65,10 @@ stg_order_lines AS (
   FROM cur_lines
   WHERE quantity IS NOT NULL AND unit_price IS NOT NULL AND unit_cost IS NOT NULL),
 dim_region AS (SELECT CAST(row_number() OVER (ORDER BY region_id) AS BIGINT) AS region_key, * FROM stg_regions),
-dim_product AS (SELECT CAST(row_number() OVER (ORDER BY product_id) AS BIGINT) AS product_key, * FROM stg_products),
-dim_customer AS (SELECT CAST(row_number() OVER (ORDER BY customer_id) AS BIGINT) AS customer_key, * FROM stg_customers),
+dim_product AS (SELECT CAST((row_number() OVER (PARTITION BY md5(product_id)[1:3] ORDER BY product_id) - 1) * 4096
+                                 + CAST('0x' || md5(product_id)[1:3] AS INTEGER) + 1 AS BIGINT) AS product_key, * FROM stg_products),
+dim_customer AS (SELECT CAST((row_number() OVER (PARTITION BY md5(customer_id)[1:3] ORDER BY customer_id) - 1) * 4096
+                                 + CAST('0x' || md5(customer_id)[1:3] AS INTEGER) + 1 AS BIGINT) AS customer_key, * FROM stg_customers),
 dim_date AS (
   SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key, d AS full_date,
          CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter, CAST(month(d) AS INTEGER) AS month,

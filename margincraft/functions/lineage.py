@@ -24,16 +24,25 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The folder for tables that several jobs read: the checkpoint folder.
+
+    A local session, whose tasks all run on one machine, may do without and uses its warehouse folder.
+    """
+    base = checkpoint_dir(spark)
+    if base is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        base = spark.conf.get("spark.sql.warehouse.dir")
+    return base.rstrip("/")
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a Parquet table in the checkpoint folder and continue from the written copy.
+    """Write ``df`` as a Parquet table in the shared folder and continue from the written copy.
 
     One job computes and writes the frame (``Dataset.checkpoint`` would compute it twice unless
-    cached), and later reads are columnar and pruned.  Without a configured checkpoint folder the
-    frame is returned unchanged and re-evaluated on each use; results are the same, only slower.
+    cached), and later reads are columnar and pruned.
     """
-    base = checkpoint_dir(df.sparkSession)
-    if base is None:
-        return df
-    path = f"{base.rstrip('/')}/margincraft-tables/{uuid.uuid4().hex}"
+    path = f"{shared_dir(df.sparkSession)}/margincraft-tables/{uuid.uuid4().hex}"
     df.write.mode("error").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -1,131 +1,84 @@
-"""Global numbering, ranking and n-tiles without a single-partition window.
+"""Global numbering, ranking and n-tiles that spread over all tasks.
 
-A plain ``Window.orderBy`` with no partition moves every row into one task.  Here rows are first
-split into contiguous ranges of the sort key (split points are sampled once and fixed as literals),
-each range is numbered with an ordinary partitioned window, and the running row count of the
-earlier ranges is added.  Equal keys always share a range, so ``rank`` keeps its ties.  Only a
-bounded sample of keys and one count per range reach Spark's driver.
-
-Results are deterministic: the split points are literals in the plan, so re-evaluating the plan
-reproduces the same numbers.
+A plain ``Window.orderBy`` with no partition moves every row into one task.  Here Spark sorts the rows
+over many partitions and writes them once, each with its partition and its place there; the rows of
+the partitions before are then added.  The written rows fix the numbers, also when an executor is lost.
 """
 
 from __future__ import annotations
 
-import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from margincraft.functions.lineage import materialize
 
-# Rows one range may hold before the input is split into several.
-ROWS_PER_RANGE = 2_000_000
-# Sampled keys per range used to place split points.
-SAMPLES_PER_RANGE = 200
-# Upper bound on the number of ranges (and so on driver-side sample and count sizes).
-MAX_RANGES = 4096
+_PART, _AT, _BEFORE, _TOTAL, _ROW, _BY = "__part", "__at", "__before", "__total", "__row", "__by"
 
-_KEY = "__order_key"
-_RANGE = "__order_range"
+# Hash groups that surrogate keys are numbered in; a key's group is given by three digits of its MD5 sum.
+KEY_GROUPS = 4096
 
 
-def _range_expr(key: Column, bounds: list[Column]) -> Column:
-    """Index of the range holding ``key``: the number of split points <= key, by binary search."""
+def surrogate_key(natural_key: str) -> Column:
+    """Positive whole numbers, distinct for distinct keys, from one shuffle and without any extra job.
 
-    def build(lo: int, hi: int) -> Column:
-        # ranges lo..hi; split point i separates range i from i+1
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < bounds[mid], build(lo, mid)).otherwise(build(mid + 1, hi))
+    Each group of keys takes every 4096th number, so no group needs to know how large the others are.
+    """
+    group = F.conv(F.substring(F.md5(F.col(natural_key).cast("binary")), 1, 3), 16, 10).cast("long")
+    place = F.row_number().over(Window.partitionBy(group).orderBy(natural_key))
+    return (place - 1) * F.lit(KEY_GROUPS).cast("long") + group + 1
 
-    return build(0, len(bounds))
 
+def _numbered(df: DataFrame, order_by: list[Column]) -> DataFrame:
+    """``df`` with each row's number from 1 and the number of all rows."""
+    # rows equal in ``order_by`` are spread by their other columns
+    ordered = df.orderBy(*order_by, F.xxhash64(*df.columns))
+    rows = materialize(ordered.withColumns({_PART: F.spark_partition_id(), _AT: F.monotonically_increasing_id()}))
+    # one row per sorted partition
+    parts = rows.groupBy(_PART).agg(F.min(_AT).alias("__first"), F.count(F.lit(1)).alias("__n"))
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(
+        _PART,
+        (F.coalesce(F.sum("__n").over(earlier), F.lit(0)) - F.col("__first") + 1).alias(_BEFORE),
+        F.sum("__n").over(Window.partitionBy()).alias(_TOTAL),
+    )
+    return rows.join(F.broadcast(parts), _PART).withColumn(_ROW, F.col(_AT) + F.col(_BEFORE)).drop(_PART, _AT, _BEFORE)
 
-def _with_ranges(df: DataFrame, key: Column, rows_per_range: int, reuse: bool) -> tuple[DataFrame, int, bool]:
-    """Add the range index column; returns the frame, its row count and whether it has several ranges.
 
-    With ``reuse`` the input is written once before counting (worth it when it is an expensive
-    aggregate); otherwise it is recomputed for the count and written only when several ranges
-    need a sample and range counts as well.
-    """
-    keyed = df.withColumn(_KEY, key)
-    if reuse:
-        keyed = materialize(keyed)
-    n = keyed.count()
-    ranges = min(MAX_RANGES, max(1, math.ceil(n / rows_per_range)))
-    if ranges == 1:
-        # Small input: one range, numbered by one bounded window; no further jobs.
-        return keyed.withColumn(_RANGE, F.lit(0)), n, False
-    if not reuse:
-        keyed = materialize(keyed)
-    fraction = min(1.0, ranges * SAMPLES_PER_RANGE / n)
-    fields = keyed.schema[_KEY].dataType.fields
-    order = lambda t: tuple((v is not None, v) for v in t)  # nulls first, as Spark sorts ascending
-    sample = sorted((tuple(r[0]) for r in keyed.select(_KEY).sample(fraction=fraction, seed=7).collect()), key=order)
-    step = len(sample) / ranges
-    picked = sorted({sample[int(i * step)] for i in range(1, ranges)}, key=order)
-    bounds = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(t, fields)]) for t in picked]
-    return keyed.withColumn(_RANGE, _range_expr(F.col(_KEY), bounds)), n, True
-
-
-def _offsets(keyed: DataFrame) -> Column:
-    """Rows in all earlier ranges, as a literal lookup by range index."""
-    counts = dict(keyed.groupBy(_RANGE).count().collect())
-    running, offsets = 0, []
-    for i in range(max(counts, default=0) + 1):
-        offsets.append(running)
-        running += counts.get(i, 0)
-    if len(offsets) <= 1:
-        return F.lit(0).cast("long")
-    return F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_RANGE) + 1)
-
-
-def _numbered(
-    df: DataFrame, order_by: list[Column], name: str, fn, rows_per_range: int, reuse: bool = True
-) -> tuple[DataFrame, int]:
-    key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order_by)])
-    keyed, n, several = _with_ranges(df, key, rows_per_range, reuse)
-    offsets = _offsets(keyed) if several else F.lit(0).cast("long")
-    w = Window.partitionBy(_RANGE).orderBy(*[F.col(_KEY)[f"k{i}"] for i in range(len(order_by))])
-    return keyed.withColumn(name, (fn().over(w) + offsets).cast("long")).drop(_KEY, _RANGE), n
-
-
-def row_number(
-    df: DataFrame, order_by: list[Column], name: str, rows_per_range: int = ROWS_PER_RANGE, reuse: bool = True
-) -> DataFrame:
-    """Add 1..N in ``order_by`` order (ascending; negate a numeric key for descending).
-
-    Ties get distinct numbers in an unspecified order, so make ``order_by`` unique for a
-    reproducible result.  Pass ``reuse=False`` when the input is cheap to recompute.
-    """
-    return _numbered(df, order_by, name, F.row_number, rows_per_range, reuse)[0]
+def row_number(df: DataFrame, order_by: list[Column], name: str) -> DataFrame:
+    """Add 1..N in ``order_by`` order; ties get distinct numbers in no particular order."""
+    return _numbered(df, order_by).withColumnRenamed(_ROW, name).drop(_TOTAL)
 
 
-def rank(df: DataFrame, order_by: list[Column], name: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
-    """Add a global rank with gaps in ``order_by`` order (ascending)."""
-    return _numbered(df, order_by, name, F.rank, rows_per_range)[0]
+def rank(df: DataFrame, by: Column, name: str, within: tuple[str, ...] = (), size: str | None = None) -> DataFrame:
+    """Add the rank with gaps by ``by``, smallest first, among the rows equal in ``within``.
 
+    ``size`` names a column for the number of those rows.  Neither ``by`` nor ``within`` may be null.
+    """
+    rows = _numbered(df.withColumn(_BY, by), [*map(F.col, within), F.col(_BY)])
+    ties = rows.groupBy(*within, _BY).agg(F.min(_ROW).alias("__first"), F.count(F.lit(1)).alias("__n"))
+    rows = rows.drop(_ROW, _TOTAL).join(ties.drop("__n"), [*within, _BY])
+    if within:
+        groups = ties.groupBy(*within).agg(F.min("__first").alias("__start"), F.sum("__n").alias("__size"))
+        rows = rows.join(groups, list(within))
+    else:
+        rows = rows.withColumn("__start", F.lit(1))
+    added = {name: F.col("__first") - F.col("__start") + 1}
+    if size:
+        added[size] = F.col("__size")
+    return rows.withColumns(added).select(*df.columns, *added)
 
-def ntile(
-    df: DataFrame, order_by: list[Column], tiles: int, name: str, rows_per_range: int = ROWS_PER_RANGE
-) -> DataFrame:
+
+def ntile(df: DataFrame, order_by: list[Column], tiles: int, name: str) -> DataFrame:
     """Split rows in ``order_by`` order into ``tiles`` equal-count tiles, numbered from 1.
 
-    With N rows the first ``N mod tiles`` tiles hold one extra row, like SQL ``NTILE``.  Make
-    ``order_by`` unique for a reproducible assignment.
+    With N rows the first ``N mod tiles`` tiles hold one extra row, like SQL ``NTILE``.
     """
-    numbered, n = _numbered(df, order_by, "__rn", F.row_number, rows_per_range)
-    q, r = divmod(n, tiles)
-    rn = F.col("__rn")
-    big = F.lit(r * (q + 1))
-    if q == 0:
-        tile = rn
-    else:
-        tile = F.when(rn <= big, F.floor((rn - 1) / F.lit(q + 1)) + 1).otherwise(
-            F.lit(r) + F.floor((rn - big - 1) / F.lit(q)) + 1
-        )
-    return numbered.withColumn(name, tile.cast("int")).drop("__rn")
+    small = F.floor(F.col(_TOTAL) / tiles)
+    larger = F.col(_TOTAL) % tiles
+    row = F.col(_ROW) - 1
+    in_larger = larger * (small + 1)
+    tile = F.when(row < in_larger, F.floor(row / (small + 1))).otherwise(larger + F.floor((row - in_larger) / small))
+    return _numbered(df, order_by).withColumn(name, (tile + 1).cast("int")).drop(_ROW, _TOTAL)
 
 
 def top_k_with_ties(df: DataFrame, value: str, k: int, name: str, descending: bool = True) -> DataFrame:
@@ -137,22 +90,10 @@ def top_k_with_ties(df: DataFrame, value: str, k: int, name: str, descending: bo
     v = F.col(value)
     ordered = v.desc() if descending else v.asc()
     df = materialize(df)  # read twice: for the cut value and for the survivors
-    top = df.where(v.isNotNull()).orderBy(ordered).limit(k).agg(
-        (F.min(value) if descending else F.max(value)).alias("__cut")
-    ).collect()
-    cut = top[0]["__cut"] if top else None
-    if cut is None:
-        return df.limit(0).withColumn(name, F.lit(None).cast("int"))
-    kept = df.where(v >= F.lit(cut) if descending else v <= F.lit(cut))
+    top = df.where(v.isNotNull()).orderBy(ordered).limit(k)
+    cut = top.agg(F.min(value) if descending else F.max(value)).scalar()
+    kept = df.where(v >= cut if descending else v <= cut)
     per_value = kept.groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
-    ranks = per_value.withColumn(
-        name,
-        (
-            F.sum("__n").over(
-                Window.orderBy(ordered).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            )
-            - F.col("__n")
-            + 1
-        ).cast("int"),
-    ).select(value, name)
+    earlier = Window.orderBy(ordered).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = per_value.select(value, (F.coalesce(F.sum("__n").over(earlier), F.lit(0)) + 1).cast("int").alias(name))
     return kept.join(F.broadcast(ranks), on=value, how="inner")

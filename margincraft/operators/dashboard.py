@@ -31,7 +31,11 @@ def measures(sales: DataFrame, *dims: str, distinct_orders: bool = False) -> Dat
         F.count("order_id").cast("long").alias("total_orders"),
         F.countDistinct("order_id").cast("long").alias("distinct_orders"),
     )
-    return g.select(
+    return _with_ratios(g, dims, distinct_orders)
+
+
+def _with_ratios(totals: DataFrame, dims: tuple[str, ...], distinct_orders: bool) -> DataFrame:
+    return totals.select(
         *dims,
         "total_revenue",
         "total_profit",
@@ -70,24 +74,35 @@ SLICES = (
 def dashboard_measures(sales: DataFrame, distinct_orders: bool = False) -> DataFrame:
     """Measures for the overall, month, category, region and segment slices in one table.
 
-    Each line is emitted once per slice type and grouped on (slice_type, slice_value), so the
-    distinct order count needs one aggregation instead of five separate scans.
+    Lines are first summed per order and category.  An order lies in one month, region and segment, so
+    it then adds one row to each slice that it belongs to, and counting rows counts orders.
     """
-    exploded = sales.select(
-        "order_id",
-        "net_revenue",
-        "gross_profit",
-        F.inline(
-            F.array(
-                F.struct(F.lit("overall").alias("slice_type"), F.lit("all").alias("slice_value")),
-                *[
-                    F.struct(F.lit(t).alias("slice_type"), F.col(c).cast("string").alias("slice_value"))
-                    for t, c in SLICES
-                ],
-            )
-        ),
+    of_order = ["order_id", "month", "region_name", "segment"]
+    amounts = ("net_revenue", "gross_profit", "lines")
+    parts = sales.groupBy(*of_order, "category").agg(
+        F.sum("net_revenue").alias("net_revenue"), F.sum("gross_profit").alias("gross_profit"), F.count("order_id").alias("lines")
+    )
+    orders = parts.groupBy(*of_order).agg(
+        *[F.sum(c).alias(c) for c in amounts], F.collect_list(F.struct("category", *amounts)).alias("parts")
+    )
+
+    def in_slice(kind: str, value: Column, source) -> Column:
+        names = {"net_revenue": "decimal(38,2)", "gross_profit": "decimal(38,2)", "lines": "long"}
+        sums = [source[c].cast(t).alias(c) for c, t in names.items()]
+        return F.struct(F.lit(kind).alias("slice_type"), value.cast("string").alias("slice_value"), *sums)
+
+    whole = {c: F.col(c) for c in amounts}
+    slices = [in_slice("overall", F.lit("all"), whole)]
+    slices += [in_slice(t, F.col(c), whole) for t, c in SLICES if c != "category"]
+    by_category = F.transform("parts", lambda part: in_slice("category", part["category"], part))
+    sliced = orders.select("order_id", F.inline(F.concat(F.array(*slices), by_category)))
+    totals = sliced.groupBy("slice_type", "slice_value").agg(
+        F.sum("net_revenue").cast("decimal(24,2)").alias("total_revenue"),
+        F.sum("gross_profit").cast("decimal(24,2)").alias("total_profit"),
+        F.sum("lines").cast("long").alias("total_orders"),
+        F.count("order_id").cast("long").alias("distinct_orders"),
     )
-    return measures(exploded, "slice_type", "slice_value", distinct_orders=distinct_orders)
+    return _with_ratios(totals, ("slice_type", "slice_value"), distinct_orders)
 
 
 # Reference SQL (DuckDB, over the raw tables) ---------------------------------------------------

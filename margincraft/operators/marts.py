@@ -1,9 +1,8 @@
 """Profitability marts by product, region, customer and discount band.
 
 Every mart aggregates the fact on surrogate keys first and attaches dimension attributes after, so
-joins see one row per group rather than one per line.  Rankings inside a category-month use an
-ordinary partitioned window; rankings over a whole dimension use the distributed numbering of
-:mod:`margincraft.functions.ranking`.
+joins see one row per group rather than one per line.  Rankings among products or customers, which grow
+with the business, use the distributed numbering of :mod:`margincraft.functions.ranking`.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from margincraft.functions import ranking
 from margincraft.functions.calendar import complete_months, key_to_date, month_columns
 from margincraft.functions.duckdb_sql import pct_sql, per_sql, with_warehouse
+from margincraft.functions.lineage import materialize
 from margincraft.functions.money import pct, per
 from margincraft.operators.metrics import with_year_month
 
@@ -46,15 +46,9 @@ def product_profitability(fact: DataFrame, dim_product_df: DataFrame) -> DataFra
         F.countDistinct("order_id").cast("long").alias("order_count"),
     )
     joined = grouped.join(dim_product_df.select(*CATALOG), "product_key")
-    w = Window.partitionBy("category", "year", "month")
-    margin = pct(F.col("gross_profit"), F.col("net_revenue"))
-    ranked = joined.withColumns(
-        {
-            "profit_margin_pct": margin,
-            "revenue_rank_in_category": F.rank().over(w.orderBy(F.col("net_revenue").desc())),
-            "__products": F.count(F.lit(1)).over(w),
-        }
-    )
+    ranked = ranking.rank(
+        joined, -F.col("net_revenue"), "revenue_rank_in_category", within=("category", "year", "month"), size="__products"
+    ).withColumn("profit_margin_pct", pct(F.col("gross_profit"), F.col("net_revenue")))
     loss = F.col("gross_profit") < 0
     thin = (F.col("revenue_rank_in_category") <= F.ceil(F.col("__products") * F.lit(0.25))) & (
         F.col("profit_margin_pct") < 8
@@ -105,42 +99,23 @@ def loss_making_products_monthly(product_month: DataFrame) -> DataFrame:
 def region_profitability(fact: DataFrame, dim_region_df: DataFrame) -> DataFrame:
     """Region-by-month totals, margin, AOV, mean discount and share of the month's net revenue.
 
-    Three distinct counts are taken without row expansion: orders and customers by nesting
-    (customer within region-month, an order having one customer), products by a separate
-    per-(region, month, product) grouping joined back at region-month grain.
+    Lines are read once: the sums and the three distinct counts come from one grouping.
     """
-    ym = with_year_month(fact)
-    per_customer = ym.groupBy("region_key", "year", "month", "customer_key").agg(
-        F.sum("net_revenue").alias("net_revenue"),
-        F.sum("gross_revenue").alias("gross_revenue"),
-        F.sum("gross_profit").alias("gross_profit"),
-        F.sum("discount_amount").alias("total_discount_amount"),
-        F.sum("quantity").alias("units_sold"),
-        F.sum("discount_percent").alias("discount_sum"),
-        F.count(F.lit(1)).alias("lines"),
-        F.countDistinct("order_id").alias("orders"),
-    )
-    per_region = per_customer.groupBy("region_key", "year", "month").agg(
+    per_region = with_year_month(fact).groupBy("region_key", "year", "month").agg(
         _sum("net_revenue"),
         _sum("gross_revenue"),
         _sum("gross_profit"),
-        _sum("total_discount_amount"),
-        F.sum("units_sold").cast("long").alias("units_sold"),
-        F.sum("orders").cast("long").alias("order_count"),
-        F.count(F.lit(1)).cast("long").alias("customer_count"),
-        F.sum("discount_sum").alias("discount_sum"),
-        F.sum("lines").alias("lines"),
-    )
-    products = (
-        ym.select("region_key", "year", "month", "product_key")
-        .distinct()
-        .groupBy("region_key", "year", "month")
-        .agg(F.count(F.lit(1)).cast("long").alias("products_sold_count"))
+        _sum("discount_amount", "total_discount_amount"),
+        F.sum("quantity").cast("long").alias("units_sold"),
+        F.countDistinct("order_id").cast("long").alias("order_count"),
+        F.countDistinct("customer_key").cast("long").alias("customer_count"),
+        F.countDistinct("product_key").cast("long").alias("products_sold_count"),
+        F.sum("discount_percent").alias("discount_sum"),
+        F.count(F.lit(1)).alias("lines"),
     )
     month_total = F.sum("net_revenue").over(Window.partitionBy("year", "month"))
     return (
-        per_region.join(products, ["region_key", "year", "month"])
-        .join(F.broadcast(dim_region_df), "region_key")
+        per_region.join(F.broadcast(dim_region_df), "region_key")
         .select(
             "region_key",
             "region_id",
@@ -261,13 +236,12 @@ def discount_band(percent) -> F.Column:
 def discount_impact(fact: DataFrame, dim_product_df: DataFrame) -> DataFrame:
     """Revenue given up to discounts and the resulting margin by month, discount band and category.
 
-    Lines are summed per (month, band, product) first; the category join and the final grouping
-    then work on product-level rows.  Distinct orders are counted in a separate grouping on
-    (month, band, category, order) because an order spans products.
+    Lines take their product's category once and are summed per order, so that the final grouping
+    counts each order once.
     """
     ym = with_year_month(fact).withColumn("discount_band", discount_band(F.col("discount_percent")))
-    cats = dim_product_df.select("product_key", "category")
-    per_product = ym.groupBy("year", "month", "discount_band", "product_key").agg(
+    keys = ["year", "month", "discount_band", "category"]
+    per_order = ym.join(dim_product_df.select("product_key", "category"), "product_key").groupBy(*keys, "order_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("units"),
         F.sum("gross_revenue").alias("gross"),
@@ -276,9 +250,9 @@ def discount_impact(fact: DataFrame, dim_product_df: DataFrame) -> DataFrame:
         F.sum("gross_profit").alias("profit"),
         F.sum("discount_percent").alias("discount_sum"),
     )
-    keys = ["year", "month", "discount_band", "category"]
-    grouped = per_product.join(cats, "product_key").groupBy(*keys).agg(
+    grouped = per_order.groupBy(*keys).agg(
         F.sum("lines").cast("long").alias("order_line_count"),
+        F.count(F.lit(1)).cast("long").alias("order_count"),
         F.sum("units").cast("long").alias("units_sold"),
         F.sum("gross").cast("decimal(24,2)").alias("gross_revenue"),
         F.sum("net").cast("decimal(24,2)").alias("net_revenue"),
@@ -286,14 +260,7 @@ def discount_impact(fact: DataFrame, dim_product_df: DataFrame) -> DataFrame:
         F.sum("profit").cast("decimal(24,2)").alias("gross_profit"),
         F.sum("discount_sum").alias("discount_sum"),
     )
-    orders = (
-        ym.join(cats, "product_key")
-        .select(*keys, "order_id")
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).cast("long").alias("order_count"))
-    )
-    return grouped.join(orders, keys).select(
+    return grouped.select(
         *month_columns(with_key=False),
         "discount_band",
         "category",
@@ -336,8 +303,8 @@ def loss_making_products(fact: DataFrame, dim_product_df: DataFrame) -> DataFram
         F.max("date_key").alias("last_key"),
     )
     losers = totals.where(F.col("gross_profit") < 0).join(dim_product_df.select(*CATALOG), "product_key")
-    ranked = ranking.rank(losers, [F.col("gross_profit")], "loss_severity_rank")
-    ranked = ranking.rank(ranked, [-F.col("net_revenue")], "revenue_rank")
+    ranked = ranking.rank(losers, F.col("gross_profit"), "loss_severity_rank")
+    ranked = ranking.rank(ranked, -F.col("net_revenue"), "revenue_rank")
     margin = pct(F.col("gross_profit"), F.col("net_revenue"))
     band = None
     for bound, label in LOSS_BANDS:
@@ -581,18 +548,18 @@ def product_investment_candidates(fact: DataFrame, dim_product_df: DataFrame) ->
     before (relative to the last month with any sale), and a recommendation.
 
     ``Review`` when lifetime profit is negative, ``Invest`` when the margin is at least 25% and
-    recent revenue grew, else ``Maintain``.  One aggregate per product with conditional sums; the
-    last month with sales is a single scalar read first.
+    recent revenue grew, else ``Maintain``.  The fact is summed per product and month once; the last
+    month with sales and the totals both come from these sums.
     """
-    last_key = fact.agg(F.max("date_key").alias("k")).collect()[0]["k"]
-    if last_key is None:
-        last_index = 0
-    else:
-        last_index = (last_key // 10000) * 12 + (last_key // 100) % 100 - 1
-    month_index = F.floor(F.col("date_key") / 10000) * 12 + F.floor(F.col("date_key") / 100) % 100 - 1
-    recent = month_index > F.lit(last_index - 12)
-    prior = (month_index <= F.lit(last_index - 12)) & (month_index > F.lit(last_index - 24))
-    totals = fact.groupBy("product_key").agg(
+    month_index = (F.col("year") * 12 + F.col("month") - 1).alias("month_index")
+    monthly = materialize(
+        with_year_month(fact).groupBy("product_key", month_index).agg(_sum("net_revenue"), _sum("gross_profit"))
+    )
+    year_ago = monthly.agg(F.max("month_index") - 12).scalar()
+    monthly = monthly.withColumn("age", F.col("month_index") - year_ago)
+    recent = F.col("age") > 0
+    prior = (F.col("age") <= 0) & (F.col("age") > -12)
+    totals = monthly.groupBy("product_key").agg(
         _sum("net_revenue"),
         _sum("gross_profit"),
         F.coalesce(F.sum(F.when(recent, F.col("net_revenue"))), F.lit(0)).cast("decimal(24,2)").alias("recent_12m_revenue"),

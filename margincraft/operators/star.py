@@ -1,8 +1,7 @@
 """Star schema: four dimensions, the line measures and the sales fact.
 
-Dimensions get surrogate keys numbered 1..N in natural-key order by a distributed numbering (no
-single-partition window), so the keys are reproducible within a run and across re-evaluations of
-the same plan.  The fact joins staged lines to their current order header and to the three
+Products and customers get surrogate keys that are numbered within hash groups of their ids, so that no
+task sees them all; the same rows get the same keys each time.  The fact joins staged lines to their current order header and to the three
 dimensions; lines whose order, product, customer or region is unknown drop out (the quality checks
 count them).
 
@@ -26,10 +25,9 @@ from margincraft.operators import staging
 from margincraft.sources.raw import RawTables
 from margincraft.sources.specs import FACT_COLUMNS
 
+
 def _with_surrogate_key(staged: DataFrame, natural_key: str, key_name: str) -> DataFrame:
-    # staged dimension rows are a scan and a distinct away: recompute rather than write them
-    numbered = ranking.row_number(staged, [F.col(natural_key)], key_name, reuse=False)
-    return numbered.select(key_name, *staged.columns)
+    return staged.select(ranking.surrogate_key(natural_key).alias(key_name), *staged.columns)
 
 
 def dim_region(stg_regions: DataFrame) -> DataFrame:

@@ -192,14 +192,15 @@ def worst_products(enriched: DataFrame, k: int = 5) -> DataFrame:
     g = enriched.groupBy("product_id", "product_name").agg(
         F.sum("gross_profit").alias("p"), F.sum("net_revenue").alias("n"), F.sum("quantity").alias("u")
     )
-    losers = g.where(F.col("p") < 0)
-    count = losers.agg(F.count(F.lit(1)).cast("long").alias("loss_product_count"))
-    top = losers.orderBy(F.col("p"), F.col("product_id")).limit(k)
-    # at most k product rows and one count row: windows over them are bounded
-    stacked = top.unionByName(count, allowMissingColumns=True)
-    everything = Window.partitionBy(F.lit(1))
-    with_count = stacked.withColumn("loss_product_count", F.max("loss_product_count").over(everything))
-    return with_count.where(F.col("product_id").isNotNull()).select(
+    # the k lowest and the count of each of 256 groups of products give those of all
+    group = Window.partitionBy(F.pmod(F.xxhash64("product_id"), F.lit(256)))
+    losers = g.where(F.col("p") < 0).withColumns(
+        {"place": F.row_number().over(group.orderBy("p", "product_id")), "in_group": F.count(F.lit(1)).over(group)}
+    )
+    lowest = losers.where(F.col("place") <= k)
+    total = F.sum(F.when(F.col("place") == 1, F.col("in_group"))).over(Window.partitionBy())
+    top = lowest.withColumn("loss_product_count", total).orderBy("p", "product_id").limit(k)
+    return top.select(
         "product_id",
         "product_name",
         round_money(F.col("p")).alias("gross_profit"),

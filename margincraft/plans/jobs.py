@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -319,15 +319,15 @@ def export_marts_to(w: Warehouse, target: str, fmt: str = "parquet") -> DataFram
     rows = []
     for name in EXPORTED_MARTS:
         path = f"{target}/{name}"
-        df = frames[name]
+        written = Observation()  # counts the rows while they are written
+        df = frames[name].observe(written, F.count(F.lit(1)).alias("rows"))
         if fmt == "csv":
             write_csv(df, path)
             back = read_csv_text(spark, path)
         else:
             df.write.mode("overwrite").parquet(path)
             back = spark.read.parquet(path)
-        written = spark.read.parquet(path).count() if fmt == "parquet" else back.count()
-        rows.append((name, df.count(), written))
+        rows.append((name, written.get["rows"], back.count()))
     return spark.createDataFrame(rows, "mart_name string, rows_written bigint, rows_read_back bigint")
 
 
@@ -342,24 +342,20 @@ def export_marts(spark: SparkSession, source_dir: str, fmt: str = "parquet") ->
 # CSV round trip --------------------------------------------------------------------------------
 
 
-def _comparable(df: DataFrame) -> DataFrame:
-    """One text key per row, with empty strings read as null."""
-    cols = [
-        (F.when(F.col(f.name) == "", None).otherwise(F.col(f.name)) if isinstance(f.dataType, T.StringType) else F.col(f.name)).alias(f.name)
-        for f in df.schema.fields
-    ]
-    return df.select(F.to_json(F.struct(*cols), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}).alias("row"))
-
-
 def mismatched_rows(original: DataFrame, read_back: DataFrame) -> DataFrame:
-    """Rows of ``original`` whose number of exact copies differs in ``read_back`` (one-row count)."""
-    a = _comparable(original).groupBy("row").agg(F.count(F.lit(1)).alias("a"))
-    b = _comparable(read_back).groupBy("row").agg(F.count(F.lit(1)).alias("b"))
-    return (
-        a.join(b, "row", "left")
-        .where(F.col("b").isNull() | (F.col("a") != F.col("b")))
-        .agg(F.coalesce(F.sum("a"), F.lit(0)).cast("long").alias("mismatched_rows"))
+    """Rows of ``original`` whose number of exact copies differs in ``read_back`` (one-row count).
+
+    Empty strings count as null, as CSV keeps no difference between them.
+    """
+    columns = [
+        F.nullif(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in original.schema.fields
+    ]
+    sides = original.select(*columns, F.lit(1).alias("__a"), F.lit(0).alias("__b")).unionByName(
+        read_back.select(*columns, F.lit(0).alias("__a"), F.lit(1).alias("__b"))
     )
+    copies = sides.groupBy(*original.columns).agg(F.sum("__a").alias("a"), F.sum("__b").alias("b"))
+    return copies.where("a <> b").agg(F.coalesce(F.sum("a"), F.lit(0)).cast("long").alias("mismatched_rows"))
 
 
 def csv_round_trip_to(spark: SparkSession, raw: RawTables, target: str) -> DataFrame:

@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from margincraft.functions.lineage import checkpoint_dir
+from margincraft.functions.lineage import shared_dir
 
 COMMITTED = "_COMMITTED"
 
@@ -69,9 +69,5 @@ def current_snapshot(spark: SparkSession, root: str, prefix: str = "snapshot") -
 
 
 def job_folder(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job`` in the cluster's shared storage.
-
-    Uses the session's checkpoint folder (``spark.checkpoint.dir``), else its warehouse folder.
-    """
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/margincraft-jobs/{new_snapshot_name(job)}"
+    """A new folder for one run of ``job`` in the cluster's shared storage (``spark.checkpoint.dir``)."""
+    return f"{shared_dir(spark)}/margincraft-jobs/{new_snapshot_name(job)}"

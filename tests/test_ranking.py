@@ -17,16 +17,16 @@ def values(spark):
     return spark.createDataFrame(rows, "id string, v decimal(12,2)"), rows
 
 
-def test_row_number_over_several_ranges(spark, values):
+def test_row_number_over_several_partitions(spark, values):
     df, rows = values
-    out = ranking.row_number(df, [F.col("id")], "rn", rows_per_range=250).collect()
+    out = ranking.row_number(df, [F.col("id")], "rn").collect()
     got = {r["id"]: r["rn"] for r in out}
     assert got == {id_: i + 1 for i, (id_, _) in enumerate(sorted(rows))}
 
 
-def test_rank_keeps_ties_across_ranges(spark, values):
+def test_rank_keeps_ties_across_partitions(spark, values):
     df, rows = values
-    out = {r["id"]: r["rk"] for r in ranking.rank(df, [-F.col("v")], "rk", rows_per_range=200).collect()}
+    out = {r["id"]: r["rk"] for r in ranking.rank(df, -F.col("v"), "rk").collect()}
     for id_, v in rows:
         assert out[id_] == 1 + sum(1 for _, w in rows if w > v)
 
@@ -35,7 +35,7 @@ def test_rank_keeps_ties_across_ranges(spark, values):
 def test_ntile_sizes_and_order(spark, values, n):
     df, rows = values
     sub = df.orderBy("id").limit(n)
-    out = ranking.ntile(sub, [-F.col("v"), F.col("id")], 3, "t", rows_per_range=400).collect()
+    out = ranking.ntile(sub, [-F.col("v"), F.col("id")], 3, "t").collect()
     expected_order = sorted(sorted(rows)[:n], key=lambda r: (-r[1], r[0]))
     q, r = divmod(n, 3)
     sizes = [q + 1 if i < r else q for i in range(3)]
@@ -55,3 +55,15 @@ def test_top_k_with_ties_keeps_boundary_ties(spark):
     assert out == {"a": 1, "b": 2, "c": 2}
     out = {r["id"]: r["rk"] for r in ranking.top_k_with_ties(df, "v", 4, "rk").collect()}
     assert out == {"a": 1, "b": 2, "c": 2, "d": 4}
+
+
+def test_rank_within_groups_with_their_size(spark):
+    rows = [("a", 3), ("a", 3), ("a", 1), ("b", 7), ("b", 9)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    out = sorted(map(tuple, ranking.rank(df, -F.col("v"), "rk", within=("g",), size="n").collect()))
+    assert out == [("a", 1, 3, 3), ("a", 3, 1, 3), ("a", 3, 1, 3), ("b", 7, 2, 2), ("b", 9, 1, 2)]
+
+
+def test_surrogate_keys_are_distinct_and_positive(spark):
+    keys = spark.range(20000).select(F.concat(F.lit("P"), "id").alias("id")).select(ranking.surrogate_key("id").alias("k"))
+    assert tuple(keys.agg(F.countDistinct("k"), F.min("k") > 0).first()) == (20000, True)
