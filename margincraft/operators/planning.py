@@ -1,12 +1,12 @@
-"""Budget comparison and customer retention."""
+"""Budget comparison and outlook, causes of profit changes, and customer retention."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from margincraft.functions.duckdb_sql import with_warehouse
-from margincraft.functions.money import pct, round_money
+from margincraft.functions.money import pct, per, round_money
 from margincraft.operators.metrics import with_year_month
 
 _CELL = ("year", "month", "category", "region_id")
@@ -66,6 +66,63 @@ def customer_retention(fact: DataFrame) -> DataFrame:
     )
 
 
+def budget_outlook(budgets: DataFrame, monthly: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Each planned year's budget against its actual months plus its forecast months."""
+    planned = current_budget(budgets).select("year", *_AMOUNTS[:2], F.lit(1).alias("_lines"))
+    actual = monthly.select("year", *[F.col(c).alias(f"actual_{c}") for c in _AMOUNTS[2:]])
+    ahead = forecast.select("year", *[f"forecast_{c}" for c in _AMOUNTS[2:]])
+    years = planned.unionByName(actual, allowMissingColumns=True).unionByName(ahead, allowMissingColumns=True).groupBy("year")
+    total = lambda c, t: F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(c)
+    exact = [f"{side}_{c}" for side in ("planned", "actual") for c in _AMOUNTS[2:]]
+    years = years.agg(*[total(c, "decimal(24,2)") for c in exact], *[total(f"forecast_{c}", "double") for c in _AMOUNTS[2:]], F.sum("_lines").alias("_lines"))
+    columns = ["year"]
+    for name, c in (("revenue", "net_revenue"), ("profit", "gross_profit")):
+        variance = (F.col(f"actual_{c}") - F.col(f"planned_{c}")).cast("double") + F.col(f"forecast_{c}")
+        columns += [f"planned_{c}", f"actual_{c}", f"forecast_{c}", variance.alias(f"{name}_variance")]
+    return years.where("_lines > 0").select(*columns)
+
+
+def profit_bridge(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """What moved each category's monthly profit since the same month a year earlier.
+
+    Products sold in both months are compared at last year's revenue, discount and cost per unit: more or
+    fewer units (volume), then price, discount and cost.  Products sold in only one of them make up the
+    range effect.  The five effects add up to the change exactly.
+    """
+    sums = ("quantity", "gross_revenue", "net_revenue", "cogs")
+    at = (F.col("year") * 12 + F.col("month") - 1).alias("at")
+    sold = with_year_month(fact).groupBy("product_key", at).agg(*[F.sum(c).cast("decimal(24,2)").alias(c) for c in sums])
+
+    def as_side(months: int, side: int) -> Column:
+        values = [F.col(c) if side == s else F.lit(0).cast("decimal(24,2)") for s in (0, 1) for c in sums]
+        names = ("q", "g", "n", "c", "q0", "g0", "n0", "c0")
+        flags = [F.lit(int(side == s)).alias(f) for s, f in ((0, "now"), (1, "before"))]
+        return F.struct((F.col("at") + months).alias("at"), *[v.alias(n) for v, n in zip(values, names)], *flags)
+
+    # each month counts for itself and as the year before of the month twelve months on
+    sides = sold.select("product_key", F.inline(F.array(as_side(0, 0), as_side(12, 1))))
+    products = sides.groupBy("product_key", "at").agg(
+        *[F.sum(c).cast("decimal(24,2)").alias(c) for c in ("q", "g", "n", "c", "q0", "g0", "n0", "c0")], F.max("now").alias("now"), F.max("before").alias("before")
+    )
+    at_last_year = {c: per(F.col(f"{c}0") * F.col("q").cast("decimal(12,0)"), F.col("q0")) for c in "gnc"}
+    products = products.join(dim_product.select("product_key", "category"), "product_key").withColumns({f"{c}1": v for c, v in at_last_year.items()})
+    both = (F.col("q") != 0) & (F.col("q0") != 0)
+    change = F.expr("(n - c) - (n0 - c0)")
+    effects = {
+        "profit_change": change,
+        "volume_effect": F.when(both, F.expr("(n1 - c1) - (n0 - c0)")),
+        "price_effect": F.when(both, F.expr("g - g1")),
+        "discount_effect": F.when(both, F.expr("(n - g) - (n1 - g1)")),
+        "cost_effect": F.when(both, F.expr("c1 - c")),
+        "range_effect": F.when(~both, change),
+    }
+    totals = products.groupBy("category", "at").agg(
+        *[F.coalesce(F.sum(e), F.lit(0)).cast("decimal(24,2)").alias(name) for name, e in effects.items()], F.max("now").alias("now"), F.max("before").alias("before")
+    )
+    year, month = F.floor(F.col("at") / 12).cast("int").alias("year"), (F.col("at") % 12 + 1).cast("int").alias("month")
+    return totals.where("now = 1 and before = 1").select("category", year, month, *effects)
+
+
 # Reference SQL (DuckDB, over the raw tables) ---------------------------------------------------
 
 CUSTOMER_RETENTION_SQL = with_warehouse("""

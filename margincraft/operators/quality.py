@@ -125,6 +125,17 @@ def table_row_counts(tables: dict[str, DataFrame], minimum: int = 1) -> DataFram
     return union_all(out)
 
 
+def row_count(df: DataFrame, name: str, minimum: int = 1) -> DataFrame:
+    """``row_count:<name>``, which fails under ``minimum`` rows."""
+    n = F.count(F.lit(1)).cast("long")
+    return df.agg(n.alias("observed")).select(F.lit(f"row_count:{name}").alias("check_name"), "observed", (F.col("observed") >= minimum).alias("passed"))
+
+
+def counted(counts: DataFrame, checks: dict[str, str]) -> DataFrame:
+    """A one-row frame of counts as check rows, each passed when its count is 0."""
+    return _rows(counts, list(checks.items()))
+
+
 def duplicate_key_count(df: DataFrame, key: str) -> DataFrame:
     """Number of distinct ``key`` values present in more than one row (copies count)."""
     return (
@@ -281,12 +292,6 @@ def check_margin_bounds(fact: DataFrame, low: Decimal | str | int = -100, high:
     return _rows(agg, [("margin_bounds", "n")])
 
 
-def overall_row(report: DataFrame) -> DataFrame:
-    """One ``overall`` row: how many other rows failed."""
-    failed = report.agg(F.count_if(~F.coalesce(F.col("passed"), F.lit(False))).cast("long").alias("n"))
-    return failed.select(F.lit("overall").alias("check_name"), F.col("n").alias("observed"), (F.col("n") == 0).alias("passed"))
-
-
 def source_paths(source_dir: str) -> dict[str, str]:
     return {name: os.path.join(source_dir, f"{spec.table}.parquet") for name, spec in SOURCES.items()}
 

@@ -3,14 +3,15 @@
 ``source_dir`` is a folder holding the five raw extracts as Parquet tables (``retail_regions``,
 ``retail_products``, ``retail_customers``, ``retail_orders``, ``retail_order_lines``).  Each
 function builds its plan lazily from the raw extracts through staging, dimensions and the fact, and
-returns the result DataFrame without running it (global rankings run small sampling jobs while the
-plan is built).
+returns the result DataFrame without running it (rankings over a whole dimension sort and write their
+input while the plan is built).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from margincraft.functions.lineage import materialize
 from margincraft.operators import approx, dashboard, marts, metrics, planning, quality, staging, summaries
 from margincraft.operators import forecast as forecasting
 from margincraft.operators.star import Warehouse, line_measures as _line_measures
@@ -238,6 +239,17 @@ def budget_variance(spark: SparkSession, source_dir: str) -> DataFrame:
     return planning.budget_variance(budgets, w.fact_sales, w.dim_product, w.dim_region)
 
 
+def budget_outlook(spark: SparkSession, source_dir: str) -> DataFrame:
+    budgets = spark.read.parquet(f"{source_dir}/retail_budgets.parquet")
+    monthly = materialize(_monthly(spark, source_dir))  # a row per month, read for the actuals and the forecast
+    return planning.budget_outlook(budgets, monthly, forecasting.revenue_forecast(monthly))
+
+
+def profit_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = warehouse(spark, source_dir)
+    return planning.profit_bridge(w.fact_sales, w.dim_product)
+
+
 def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return planning.customer_retention(warehouse(spark, source_dir).fact_sales)
 
@@ -315,7 +327,7 @@ def approx_customer_value_tertiles(spark: SparkSession, source_dir: str) -> Data
 
 
 def revenue_forecast(spark: SparkSession, source_dir: str, horizon: int = 12) -> DataFrame:
-    return forecasting.revenue_forecast(_monthly(spark, source_dir), horizon)
+    return forecasting.revenue_forecast(materialize(_monthly(spark, source_dir)), horizon)
 
 
 def product_investment_candidates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -43,3 +43,29 @@ def test_actual_revenue_adds_up_to_the_fact(spark, sf_small):
 
 def test_retention_matches_its_sql(spark, sf_small):
     assert diff_report(Q.customer_retention(spark, sf_small), sf_small, planning.CUSTOMER_RETENTION_SQL) == ""
+
+
+def test_profit_bridge_by_hand(spark):
+    fact = spark.createDataFrame(
+        [
+            (20230110, 1, 10, D("100.00"), D("90.00"), D("50.00")),
+            (20240105, 1, 20, D("220.00"), D("187.00"), D("110.00")),
+            (20240107, 2, 1, D("9.00"), D("9.00"), D("4.00")),  # new in the range
+            (20240207, 2, 1, D("9.00"), D("9.00"), D("4.00")),  # no such month a year earlier
+        ],
+        "date_key int, product_key long, quantity int, gross_revenue decimal(14,2), net_revenue decimal(14,2), cogs decimal(14,2)",
+    )
+    products = spark.createDataFrame([(1, "Toys"), (2, "Toys")], "product_key long, category string")
+    rows = planning.profit_bridge(fact, products).collect()
+    # twice the units earn 40 more at last year's rates; 20 more gross, 13 more discount, 10 more cost
+    assert [tuple(r) for r in rows] == [
+        ("Toys", 2024, 1, D("42.00"), D("40.00"), D("20.00"), D("-13.00"), D("-10.00"), D("5.00"))
+    ]
+
+
+def test_budget_outlook_adds_actual_and_forecast_months(spark, sf_small):
+    rows = Q.budget_outlook(spark, sf_small).collect()
+    assert {r["year"] for r in rows} == {2023, 2024, 2025, 2026}
+    for r in rows:
+        assert abs(r["revenue_variance"] - (float(r["actual_net_revenue"] - r["planned_net_revenue"]) + r["forecast_net_revenue"])) < 0.01
+        assert (r["forecast_net_revenue"] > 0) == (r["year"] >= 2025)
