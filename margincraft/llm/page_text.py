@@ -1,26 +1,30 @@
 """The main text of web pages, from their markup and from what pages of a host repeat.
 
-Markup says of most blocks whether they belong to the article or to a menu, an advert or the like.
-The others are judged by repetition: the words outside the articles of a host's pages are one stream,
-whose suffixes are sorted by their first words.  Equal neighbours from different pages are passages
-that the site prints everywhere; they are cut out, and the runs that are a page's own stay.
+Markup says of many blocks that they belong to a menu, an advert or the like.  The others, inside and
+outside the article, are judged by repetition: a run of whole blocks that much of a host's pages print
+word for word is a passage of the site, not of the page.  Everything else stays.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from margincraft.llm.shared_tables import stored
-from margincraft.llm.text_arrays import text_blocks, texts_of
+from margincraft.llm.text_arrays import texts_of
 
-WINDOW = 6
+MIN_WORDS = 6
 MIN_PAGES = 3
+#: A passage of the site is on at least this share of the host's different pages.
+MIN_SHARE = 0.5
 
 ARTICLE, OPEN, BOILERPLATE = range(3)
 _SILENT = {"script", "style", "noscript", "template", "iframe", "svg", "object", "head", "title", "textarea", "select", "button"}
@@ -105,69 +109,75 @@ def page_blocks(html: str) -> list[tuple[int, str]]:
     return parser.blocks
 
 
-def _windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each WINDOW words of each text, and where each text's begin."""
-    hashes, starts = [np.zeros(0, np.uint64)], [0]
-    for block in text_blocks(texts_of(pa.array(texts, pa.string()))):
-        hashes.append(block.windows(block.word_hashes(), WINDOW))
-        starts.extend((starts[-1] + np.cumsum(block.n_words())).tolist())
-    return np.concatenate(hashes).view(np.int64), np.array(starts)
+def _runs(texts: list[str]) -> dict[tuple[int, int], int]:
+    """(first, end) and hash of the shortest runs of whole blocks with MIN_WORDS words or more.
+
+    There is one from each block onwards and one back from each block.  Every longer run is made up of
+    such runs, so a block lies in a repeated run of any length exactly if one of these is repeated.
+    """
+    words = [0, *accumulate(text.count(" ") + 1 for text in texts)]
+    runs = set()
+    for at in range(len(texts)):
+        runs.add((at, bisect_left(words, words[at] + MIN_WORDS)))
+        runs.add((bisect_right(words, words[at + 1] - MIN_WORDS) - 1, at + 1))
+    whole = [(first, end) for first, end in runs if first >= 0 and end <= len(texts)]
+    return {(first, end): _hash(" ".join(texts[first:end])) for first, end in whole}
+
+
+def _hash(text: str) -> int:
+    """64-bit hash as a signed number."""
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
-def _own_runs(text: str, repeated: set[int]) -> str:
-    """``text`` without the words that lie within repeated windows."""
-    windows, _ = _windows([text])
-    words = text.split()
-    covered = np.zeros(len(words), bool)
-    for end in np.flatnonzero(np.isin(windows, np.array(sorted(repeated), np.int64))):
-        covered[end - WINDOW + 1 : end + 1] = True
-    return " ".join(word for word, gone in zip(words, covered) if not gone)
+def _own_text(texts: list[str], repeated: set[int]) -> str:
+    """The blocks outside repeated runs, joined by blank lines."""
+    gone = {at for (first, end), run in _runs(texts).items() if run in repeated for at in range(first, end)} if repeated else ()
+    return "\n\n".join(text for at, text in enumerate(texts) if at not in gone)
 
 
-_PARSED = "struct<article:string,blocks:array<string>,windows:array<long>>"
+_PARSED = "struct<blocks:array<string>,content:long,runs:array<long>>"
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """(page_id, url, text) for each row of ``pages`` (page_id, url, html).
 
-    ``text`` joins the blocks of the page's article or main element by blank lines.  A page without
-    such an element keeps its unmarked blocks, except passages of at least WINDOW words that
-    ``min_pages`` or more pages of the host repeat outside their articles.  Null and empty pages, and
-    pages of boilerplate only, have an empty text; repeated rows count as further pages; pages with a
-    null url share one nameless host.
+    ``text`` joins the page's blocks by blank lines, without those that markup names as boilerplate and
+    without passages of the site: runs of whole blocks with at least MIN_WORDS words that ``min_pages``
+    or more different pages of the host have, and ``min_share`` of them all.  Pages with the same blocks
+    count once.  Null and empty pages, and pages of boilerplate only, have an empty text; repeated rows
+    stay; pages with a null url share one nameless host.
     """
 
     @F.arrow_udf(_PARSED)
     def parse(column: pa.Array) -> pa.Array:
-        rows = []
+        kept, contents, runs = [], [], []
         for html in texts_of(column):
             blocks = page_blocks(html.as_py())
             article = [text for role, text in blocks if role == ARTICLE]
-            outside = [text for role, text in blocks if role != ARTICLE]
-            windows, _ = _windows([" ".join(outside)])
-            left_open = [] if article else [text for role, text in blocks if role == OPEN]
-            rows.append(("\n\n".join(article), left_open, np.unique(windows[windows != 0])))
-        articles, left_open, windows = zip(*rows) if rows else ((), (), ())
+            texts = article or [text for role, text in blocks if role == OPEN]
+            # what one page marks as boilerplate may stand unmarked on another
+            found = {*_runs(texts).values(), *_runs([text for _, text in blocks]).values()}
+            kept.append(texts)
+            contents.append(_hash("\n".join(texts)))
+            runs.append(np.array(sorted(found), np.int64))
         return pa.StructArray.from_arrays(
-            [pa.array(articles, pa.string()), pa.array(left_open, pa.list_(pa.string())), pa.array(windows, pa.list_(pa.int64()))],
-            ["article", "blocks", "windows"],
+            [pa.array(kept, pa.list_(pa.string())), pa.array(contents, pa.int64()), pa.array(runs, pa.list_(pa.int64()))],
+            ["blocks", "content", "runs"],
         )
 
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[^/]*//)?([^/?#:]*)", 1)), F.lit(""))
-    parsed = pages.select("page_id", "url", F.monotonically_increasing_id().alias("row"), host.alias("host"), parse("html").alias("p"))
+    parsed = pages.select("page_id", "url", F.monotonically_increasing_id().alias("row"), F.xxhash64(host).alias("host"), parse("html").alias("p"))
     parsed = stored(parsed.select("page_id", "url", "row", "host", "p.*"), "pages")
-    clear, unclear = parsed.where(F.size("blocks") == 0), parsed.where(F.size("blocks") > 0)
-    suffixes = parsed.select("host", F.explode("windows").alias("window"))
-    repeated = suffixes.groupBy("host", "window").count().where(F.col("count") >= min_pages)
-    found = unclear.select("row", "host", F.explode("windows").alias("window")).join(repeated, ["host", "window"])
-    found = found.groupBy("row").agg(F.collect_set("window").alias("repeated"))
+    sizes = parsed.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("n_pages"))
+    runs = parsed.select("host", "content", F.explode("runs").alias("run")).distinct().groupBy("host", "run").agg(F.count("*").alias("n"))
+    repeated = runs.where(F.col("n") >= min_pages).join(sizes, "host").where(F.col("n") >= min_share * F.col("n_pages"))
+    # written first, so that their sizes are known and few of them are not a reason to move all texts
+    repeated = stored(repeated.select("host", "run"), "passages")
+    found = parsed.select("row", "host", F.explode("runs").alias("run")).join(repeated, ["host", "run"])
+    found = stored(found.groupBy("row").agg(F.collect_set("run").alias("repeated")), "repeated")
 
     @F.arrow_udf("string")
     def own_text(blocks: pa.Array, repeated: pa.Array) -> pa.Array:
-        out = []
-        for texts, gone in zip(blocks.to_pylist(), repeated.to_pylist()):
-            out.append("\n\n".join(t for t in (_own_runs(text, set(gone or ())) for text in texts) if t))
-        return pa.array(out, pa.string())
+        return pa.array([_own_text(texts, set(gone or ())) for texts, gone in zip(blocks.to_pylist(), repeated.to_pylist())], pa.string())
 
-    cleaned = unclear.join(found, "row", "left").select("page_id", "url", own_text("blocks", "repeated").alias("text"))
-    return clear.select("page_id", "url", F.col("article").alias("text")).unionByName(cleaned)
+    return parsed.join(found, "row", "left").select("page_id", "url", own_text("blocks", "repeated").alias("text"))
