@@ -153,8 +153,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: f
         kept, contents, runs = [], [], []
         for html in texts_of(column):
             blocks = page_blocks(html.as_py())
-            article = [text for role, text in blocks if role == ARTICLE]
-            texts = article or [text for role, text in blocks if role == OPEN]
+            texts = [text for role, text in blocks if role != BOILERPLATE]
             # what one page marks as boilerplate may stand unmarked on another
             found = {*_runs(texts).values(), *_runs([text for _, text in blocks]).values()}
             kept.append(texts)
