@@ -1,8 +1,8 @@
 """Finding personal identifiers by known forms and by the contexts these stand in.
 
 E-mail addresses, IP addresses, card numbers and phone numbers in their usual forms are the seeds.
-The words before them are patterns: one that mostly introduces identifiers of one kind also says what
-an unusual number or address after it is.  What it finds supports further patterns, so patterns and
+The words before them are patterns: one whose known followers are mostly of one kind also says what an
+unusual number or address after it is.  What it finds supports further patterns, so patterns and
 instances are scored in turn until nothing new is found.
 """
 
@@ -20,7 +20,6 @@ from margincraft.llm.text_arrays import texts_of
 KINDS = ("email", "ip", "card", "phone")
 MIN_SEEDS = 5
 MIN_SHARE = 0.8
-ROUNDS = 3
 
 _LOCAL = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -97,13 +96,40 @@ def _found(text: str) -> list[dict]:
     return out
 
 
+def _patterns(followers: DataFrame, known: DataFrame, min_seeds: int, min_share: float) -> DataFrame:
+    """(before, kind) of the words that introduce one kind, by ``followers`` (before, instance) and ``known`` (instance, kind).
+
+    Known followers of the kind speak for it and those of other kinds against it.  A follower that is
+    not known yet counts as the other words before it suggest, each by the kinds of its own known
+    followers; without such words it says nothing.
+    """
+    kinds = range(len(KINDS))
+    labelled = followers.join(known, "instance", "left")
+    counts = labelled.where("kind IS NOT NULL").groupBy("before").agg(
+        F.count("*").alias("n"), *(F.count(F.when(F.col("kind") == k, 1)).alias(f"n{k}") for k in kinds)
+    )
+    open_ones = labelled.where("kind IS NULL").select("before", "instance").join(counts, "before")
+    votes = open_ones.groupBy("instance").agg(F.count("*").alias("voters"), *(F.sum(F.col(f"n{k}") / F.col("n")).alias(f"v{k}") for k in kinds))
+    others = open_ones.join(votes.where("voters > 1"), "instance")
+    others = others.groupBy("before").agg(
+        *(F.sum((F.col(f"v{k}") - F.col(f"n{k}") / F.col("n")) / (F.col("voters") - 1)).alias(f"w{k}") for k in kinds)
+    )
+    scored = counts.join(others, "before", "left")
+    weights = [F.col(f"n{k}") + F.coalesce(f"w{k}", F.lit(0.0)) for k in kinds]
+    most = F.greatest(*weights)
+    kind = F.coalesce(*(F.when(weight == most, F.lit(k)) for k, weight in enumerate(weights)))
+    seeds = F.coalesce(*(F.when(weight == most, F.col(f"n{k}")) for k, weight in enumerate(weights)))
+    return scored.where((seeds >= min_seeds) & (most >= min_share * sum(weights[1:], weights[0]))).select("before", kind.alias("kind"))
+
+
 def find_personal_data(docs: DataFrame, min_seeds: int = MIN_SEEDS, min_share: float = MIN_SHARE) -> DataFrame:
     """(doc_id, base, spans) for each row of ``docs`` (doc_id, text).
 
     ``base`` are the identifiers in their usual forms, ``spans`` these and the ones that contexts
     revealed; both hold (kind, start, end), by kind and start, counted in code points with exclusive
     ends, ``kind`` being an index in KINDS.  A word is a pattern once at least ``min_seeds`` different
-    known identifiers follow it and ``min_share`` of all identifiers after it are of one kind.
+    known identifiers of one kind follow it and they are ``min_share`` of what is known about all that
+    follow it, see ``_patterns``.
     Null and empty texts have no spans; repeated rows are searched each.
     """
 
@@ -114,23 +140,25 @@ def find_personal_data(docs: DataFrame, min_seeds: int = MIN_SEEDS, min_share: f
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), search("text").alias("found"))
     rows = stored(rows, "identifiers")
     each = rows.select("row", F.explode("found").alias("f")).select("row", "f.*")
-    unknown = each.where("kind < 0 AND before IS NOT NULL")
-    known = each.where("kind >= 0").select("instance", "kind").distinct()
+    unknown = each.where("kind < 0 AND before IS NOT NULL").drop("kind")
+    known = each.where("kind >= 0").groupBy("instance").agg(F.min("kind").alias("kind"))
     revealed = None
-    for _ in range(ROUNDS if unknown.limit(1).count() else 0):
-        followers = each.where("before IS NOT NULL").select("before", "instance").distinct().join(known, "instance", "left")
-        counts = followers.groupBy("before").agg(
-            F.count("*").alias("n"), *(F.count(F.when(F.col("kind") == k, 1)).alias(f"n{k}") for k in range(len(KINDS)))
-        )
-        most = F.greatest(*(F.col(f"n{k}") for k in range(len(KINDS))))
-        kind = F.coalesce(*(F.when(F.col(f"n{k}") == most, F.lit(k)) for k in range(len(KINDS))))
-        patterns = counts.where((most >= min_seeds) & (most >= min_share * F.col("n"))).select("before", kind.alias("kind"))
+    if not unknown.isEmpty():
+        followers = stored(each.where("before IS NOT NULL").select("before", "instance").distinct(), "followers")
         # an address can only be an e-mail address, and a number never is one
         fits = (F.col("kind") == 0) == F.col("instance").contains("@")
-        revealed = stored(unknown.drop("kind").join(patterns, "before").where(fits), "revealed")
-        before, known = known, known.unionByName(revealed.select("instance", "kind")).groupBy("instance").agg(F.min("kind").alias("kind"))
-        if before.count() == known.count():
-            break
+        known = stored(known, "known")
+        patterns = stored(_patterns(followers, known, min_seeds, min_share), "patterns")
+        while True:
+            found = followers.join(patterns, "before").where(fits).join(known, "instance", "left_anti")
+            found = stored(found.groupBy("instance").agg(F.min("kind").alias("kind")), "found")
+            if found.isEmpty():
+                break
+            known = known.unionByName(found)
+            # what was a pattern once stays one, so that all it revealed is reported
+            further = _patterns(followers, known, min_seeds, min_share).join(patterns, "before", "left_anti")
+            patterns = stored(patterns.unionByName(further), "patterns")
+        revealed = unknown.join(patterns, "before").where(fits)
     span = F.struct("kind", "start", "end")
     base = F.transform(F.filter("found", lambda f: f.kind >= 0), lambda f: F.struct(f.kind, f.start, f.end))
     rows = rows.select("doc_id", "row", base.cast("array<struct<kind:int,start:int,end:int>>").alias("base"))
