@@ -4,7 +4,8 @@ Three forms are always reported: values assigned to password-like names, access
 hexadecimal runs.  Other secrets look like nothing but noise.  A byte-pair vocabulary learned from
 ordinary text splits noise into very short tokens, so a long run of key characters with few
 characters per token is reported too, unless it is a digest or an identifier such as a UUID, a
-path or a name made of words.
+path or a name made of words.  Where readable names or folders are joined to a secret, what stands
+between them is judged by itself.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ _RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}" % MIN_RANDOM_LEN
 _UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 _DIGEST = re.compile(r"([0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})=*")
 _PART = re.compile(r"[/_=+-]+")
+_VALUE = re.compile(r"[^=]+(?:=+$)?")
+#: A UUID or digest within a run, or else what stands between two separators.
+_PIECE = re.compile(r"(?<![0-9A-Za-z])(?:%s|%s)(?![0-9A-Za-z])|[^/_=+-]+" % (_UUID.pattern, _DIGEST.pattern))
 _WORD_OR_NUMBER = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 
 
@@ -49,13 +53,34 @@ def _is_identifier(run: str) -> bool:
 
 def looks_random(run: str, vocabulary: str, max_chars_per_token: float = MAX_CHARS_PER_TOKEN) -> bool:
     """Whether a run of key characters is noise to the vocabulary and no digest or identifier."""
-    if not (re.search("[0-9]", run) and re.search("[A-Za-z]", run)):
-        return False
     if _UUID.fullmatch(run) or _DIGEST.fullmatch(run) or _is_identifier(run):
         return False
     return len(run) < max_chars_per_token * len(_encoding(vocabulary).encode_ordinary(run))
 
 
+def _unreadable(run: str) -> list[tuple[int, int]]:
+    """The stretches of a run between its short words, numbers, UUIDs and digests."""
+    found, joined = [], False
+    for m in _PIECE.finditer(run):
+        word = len(m[0]) < MIN_RANDOM_LENGTH and _WORD_OR_NUMBER.fullmatch(m[0])
+        if word or _UUID.fullmatch(m[0]) or _DIGEST.fullmatch(m[0]):
+            joined = False
+        else:
+            found.append((found.pop()[0] if joined else m.start(), m.end()))
+            joined = True
+    return found
+
+
+def random_parts(run: str, vocabulary: str, max_chars_per_token: float = MAX_CHARS_PER_TOKEN) -> list[tuple[int, int]]:
+    """Where a run of key characters looks random: all of it, else values after '=', else stretches between words."""
+    for parts in ([(0, len(run))], [m.span() for m in _VALUE.finditer(run)], _unreadable(run)):
+        long = [(start, end) for start, end in parts if end - start >= MIN_RANDOM_LENGTH]
+        found = [(start, end) for start, end in long if looks_random(run[start:end], vocabulary, max_chars_per_token)]
+        if found:
+            return found
+    return []
+
+
 def secret_spans(text: str, vocabulary: str, max_chars_per_token: float = MAX_CHARS_PER_TOKEN) -> list[tuple[int, int, int]]:
     """(start, end, index in KINDS) of each secret, in this order; ends are exclusive."""
     spans = []
@@ -70,8 +95,8 @@ def secret_spans(text: str, vocabulary: str, max_chars_per_token: float = MAX_CH
         while at < len(known) and known[at][0] < end:
             covered = max(covered, known[at][1])
             at += 1
-        if covered <= start and looks_random(m[0], vocabulary, max_chars_per_token):
-            spans.append((start, end, 3))
+        if covered <= start:
+            spans += [(start + a, start + b, 3) for a, b in random_parts(m[0], vocabulary, max_chars_per_token)]
     return sorted(spans, key=lambda s: (s[0], s[2], s[1]))
 
 
