@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_duplicates
 from margincraft.llm.components import connected_components
 from margincraft.llm.line_runs import drop_shared_lines
 from margincraft.llm.sequence_packing import pack_documents, plan_packing
@@ -88,6 +89,13 @@ def test_near_duplicate_groups(corpus, odd_rows):
     assert len(rows) == docs.count() and near_duplicate_groups(corpus([])).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark, corpus):
+    other = "completely different words about rivers and mountains far away from any town"
+    rows = [(None, PROSE), (None, PROSE), (3, other), (3, other), (5, "a text of its own"), (5, other), (None, "one more")]
+    kept = drop_near_duplicates(spark, corpus(rows), "").collect()
+    assert sorted((r.text, r.doc_id or 0) for r in kept) == sorted([(PROSE, 0), (other, 3), ("a text of its own", 5), ("one more", 0)])
+
+
 def test_shared_lines_stay_in_the_newest_document(corpus, odd_rows):
     line = "All of this text is free to use."
     rows = [(i, f"own line of document {i}\n  {line.upper() if i % 2 else line}\nshort\n") for i in range(20, 40)]
