@@ -1,4 +1,4 @@
-"""Corpus reports over a folder of tables: ``documents``, ``labels`` and ``pages``.
+"""Corpus reports over a folder of tables: ``documents``, ``labels``, ``pages`` and ``embeddings``.
 
 Each function reads its whole table and returns one row per document, piece or page, with digests in
 place of long results so that two runs can be compared.  The operators return the results themselves.
@@ -6,6 +6,8 @@ place of long results so that two runs can be compared.  The operators return th
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,9 @@ from margincraft.llm.personal_data import find_personal_data
 from margincraft.llm.quality_model import fit_quality_model, score_quality
 from margincraft.llm.secret_scan import find_secrets
 from margincraft.llm.sequence_packing import pack_documents
+from margincraft.llm.shared_tables import stored
 from margincraft.llm.simhash_links import near_duplicate_groups
+from margincraft.llm.vector_codes import PARTS, compress_vectors
 from margincraft.llm.weighted_sampling import compare_with_next
 
 
@@ -114,3 +118,14 @@ def main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The article text of each web page."""
     pages = extract_main_text(spark.read.parquet(f"{source_dir}/pages.parquet"))
     return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def compressed_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The code of each vector, its error, and the error of all vectors with its label."""
+    coded, codebooks = compress_vectors(spark.read.parquet(f"{source_dir}/embeddings.parquet"))
+    code = F.concat(*[F.lpad(F.lower(F.hex(F.col("codes")[part])), 2, "0") for part in range(PARTS)])
+    coded = stored(coded.select("vec_id", code.alias("code"), "error", "label"), "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.ravel().tolist())).encode()).hexdigest()
+    found = coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label")))
+    return found.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
