@@ -193,11 +193,12 @@ MONTHLY_TRENDS_COLUMNS = (
 )
 
 
-def monthly_trends(monthly: DataFrame) -> DataFrame:
+def monthly_trends(monthly: DataFrame, *within: str) -> DataFrame:
     """Executive trend table: totals, margins, order averages and both growth families per month.
 
     One pass over the monthly rows: ratios are columns, month-over-month growth is a lag over all
-    months and year-over-year growth a lag within each calendar month.
+    months and year-over-year growth a lag within each calendar month.  With columns ``within``, rows
+    equal in them form a table of their own, and the columns are kept.
     """
     base = monthly.select(
         "*",
@@ -205,15 +206,15 @@ def monthly_trends(monthly: DataFrame) -> DataFrame:
         pct(F.col("total_discount_amount"), F.col("gross_revenue")).alias("discount_rate_pct"),
         *_aov_columns(),
     )
-    w = Window.orderBy("year", "month")
+    w = Window.partitionBy(*within).orderBy("year", "month")
     mom = {f"__mom_{k}": F.lag(src).over(w) for k, (src, _) in _GROWTH_BASE.items()}
-    yoy = {f"__yoy_{k}": _prior_year(src) for k, (src, _) in _GROWTH_BASE.items()}
+    yoy = {f"__yoy_{k}": _prior_year(src, *within) for k, (src, _) in _GROWTH_BASE.items()}
     with_prior = base.withColumns(mom).withColumns(yoy)
     growths = {}
     for k, (src, _) in _GROWTH_BASE.items():
         growths[f"{k}_mom_growth_pct"] = growth(F.col(src), F.col(f"__mom_{k}"))
         growths[f"{k}_yoy_growth_pct"] = growth(F.col(src), F.col(f"__yoy_{k}"))
-    return with_prior.withColumns(growths).select(*MONTHLY_TRENDS_COLUMNS)
+    return with_prior.withColumns(growths).select(*MONTHLY_TRENDS_COLUMNS, *within)
 
 
 def sales_daily(fact: DataFrame, dim_region_df: DataFrame) -> DataFrame:

@@ -61,6 +61,11 @@ def _apply_defaults(df: DataFrame, spec: SourceSpec) -> DataFrame:
     )
 
 
+def complete_rows(current: DataFrame, spec: SourceSpec) -> DataFrame:
+    """Rows that have every required value, missing defaulted ones filled."""
+    return _apply_defaults(current, spec).where(_complete(spec))
+
+
 def stage_source(raw: DataFrame, name: str) -> DataFrame:
     """Staging copy of one source: one current row per id, defaults applied, incomplete rows dropped."""
     spec = SOURCES[name]
@@ -70,8 +75,7 @@ def stage_source(raw: DataFrame, name: str) -> DataFrame:
         # Rows sharing an id are exact copies, so a whole-row distinct collapses them with a hash
         # aggregate (partial aggregation removes copies before the shuffle).
         current = raw.distinct()
-    current = _apply_defaults(current, spec)
-    return current.where(_complete(spec)).select(*spec.staged_columns)
+    return complete_rows(current, spec).select(*spec.staged_columns)
 
 
 def stage_regions(regions: DataFrame) -> DataFrame:

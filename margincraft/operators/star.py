@@ -79,6 +79,23 @@ def line_measures(stg_order_lines: DataFrame) -> DataFrame:
     return stg_order_lines.select("order_line_id", *[v.alias(k) for k, v in m.items()])
 
 
+def order_keys(stg_orders: DataFrame, dim_customer_df: DataFrame, dim_region_df: DataFrame, *carried: str) -> DataFrame:
+    """Orders with their date, customer and region keys; those of unknown customers or regions drop out."""
+    return (
+        stg_orders.join(dim_customer_df.select("customer_id", "customer_key"), "customer_id")
+        # The region list is fixed and small: a broadcast has a proven bound.
+        .join(F.broadcast(dim_region_df.select("region_id", "region_key")), "region_id")
+        .select("order_id", date_key(F.col("order_date")).alias("date_key"), "customer_key", "region_key", *carried)
+    )
+
+
+def sales_of(lines_with_keys: DataFrame, dim_product_df: DataFrame, *carried: str) -> DataFrame:
+    """Staged lines that have their order's keys, with the product key and the five stored measures."""
+    m = rounded_line_measures(F.col("quantity"), F.col("unit_price"), F.col("discount_percent"), F.col("unit_cost"))
+    lines = lines_with_keys.join(dim_product_df.select("product_id", "product_key"), "product_id")
+    return lines.withColumns(m).select(*FACT_COLUMNS, *carried)
+
+
 def fact_sales(
     stg_order_lines: DataFrame,
     stg_orders: DataFrame,
@@ -87,32 +104,7 @@ def fact_sales(
     dim_region_df: DataFrame,
 ) -> DataFrame:
     """Sales fact at order-line grain with keys and the five stored measures."""
-    orders = (
-        stg_orders.join(dim_customer_df.select("customer_id", "customer_key"), "customer_id")
-        # The region list is fixed and small: a broadcast has a proven bound.
-        .join(F.broadcast(dim_region_df.select("region_id", "region_key")), "region_id")
-        .select("order_id", date_key(F.col("order_date")).alias("date_key"), "customer_key", "region_key")
-    )
-    m = rounded_line_measures(
-        F.col("quantity"), F.col("unit_price"), F.col("discount_percent"), F.col("unit_cost")
-    )
-    return (
-        stg_order_lines.join(orders, "order_id")
-        .join(dim_product_df.select("product_id", "product_key"), "product_id")
-        .select(
-            "order_line_id",
-            "order_id",
-            "date_key",
-            "customer_key",
-            "product_key",
-            "region_key",
-            "quantity",
-            "unit_price",
-            "unit_cost",
-            "discount_percent",
-            *[v.alias(k) for k, v in m.items()],
-        )
-    )
+    return sales_of(stg_order_lines.join(order_keys(stg_orders, dim_customer_df, dim_region_df), "order_id"), dim_product_df)
 
 
 @dataclass
