@@ -1,8 +1,12 @@
 """Global numbering, ranking and n-tiles that spread over all tasks.
 
-A plain ``Window.orderBy`` with no partition moves every row into one task.  Here Spark sorts the rows
-over many partitions and writes them once, each with its partition and its place there; the rows of
-the partitions before are then added.  The written rows fix the numbers, also when an executor is lost.
+A plain ``Window.orderBy`` with no partition moves every row into one task.  Ranks and tiles follow from how
+many rows have each value instead.  The values fall into a few thousand fixed ranges, so only the ranges'
+counts are added up in one place, and all of it stays one lazy plan.  Rows with equal values are counted
+before they are shuffled and never have to meet.
+
+Numbering every row needs the sorted rows themselves: they are written once, each with its partition and its
+place there, and the rows of the partitions before are added.
 """
 
 from __future__ import annotations
@@ -49,36 +53,71 @@ def row_number(df: DataFrame, order_by: list[Column], name: str) -> DataFrame:
     return _numbered(df, order_by).withColumnRenamed(_ROW, name).drop(_TOTAL)
 
 
+def _range_of(value: Column) -> Column:
+    """A range's number, which never falls as ``value`` rises: 64 ranges each time the value doubles."""
+    return (F.signum(value) * F.floor(F.log2(F.abs(value.cast("double")) + 1) * 64)).cast("int")
+
+
+def _value_places(df: DataFrame, values: dict[str, Column], within: tuple[str, ...] = ()) -> DataFrame:
+    """For each distinct value of each of ``values``, the rows before it, those with it and all rows.
+
+    Columns: the names in ``within``, __of (the value's name), __by, __before, __n and __total.
+    """
+    each = [F.struct(F.lit(name).alias("__of"), value.alias(_BY)) for name, value in values.items()]
+    counts = df.select(*within, F.inline(F.array(*each))).groupBy(*within, "__of", _BY).agg(F.count(F.lit(1)).alias("__n"))
+    group = [*within, "__of"]
+    counts = counts.withColumn("__range", _range_of(F.col(_BY)))
+    ranges = counts.groupBy(*group, "__range").agg(F.sum("__n").alias("__rows"))
+    earlier = Window.unboundedPreceding, -1
+    of_group = Window.partitionBy(*group)
+    before = F.coalesce(F.sum("__rows").over(of_group.orderBy("__range").rowsBetween(*earlier)), F.lit(0))
+    ranges = ranges.select(*group, "__range", before.alias("__start"), F.sum("__rows").over(of_group).alias(_TOTAL))
+    in_range = Window.partitionBy(*group, "__range").orderBy(_BY).rowsBetween(*earlier)
+    counts = counts.withColumn("__in_range", F.coalesce(F.sum("__n").over(in_range), F.lit(0)))
+    places = counts.join(ranges, [*group, "__range"])
+    return places.select(*group, _BY, (F.col("__start") + F.col("__in_range")).alias(_BEFORE), "__n", _TOTAL)
+
+
 def rank(df: DataFrame, by: Column, name: str, within: tuple[str, ...] = (), size: str | None = None) -> DataFrame:
     """Add the rank with gaps by ``by``, smallest first, among the rows equal in ``within``.
 
     ``size`` names a column for the number of those rows.  Neither ``by`` nor ``within`` may be null.
     """
-    rows = _numbered(df.withColumn(_BY, by), [*map(F.col, within), F.col(_BY)])
-    ties = rows.groupBy(*within, _BY).agg(F.min(_ROW).alias("__first"), F.count(F.lit(1)).alias("__n"))
-    rows = rows.drop(_ROW, _TOTAL).join(ties.drop("__n"), [*within, _BY])
-    if within:
-        groups = ties.groupBy(*within).agg(F.min("__first").alias("__start"), F.sum("__n").alias("__size"))
-        rows = rows.join(groups, list(within))
-    else:
-        rows = rows.withColumn("__start", F.lit(1))
-    added = {name: F.col("__first") - F.col("__start") + 1}
-    if size:
-        added[size] = F.col("__size")
-    return rows.withColumns(added).select(*df.columns, *added)
+    return ranks(df, {name: by}, within, size)
+
+
+def ranks(df: DataFrame, by: dict[str, Column], within: tuple[str, ...] = (), size: str | None = None) -> DataFrame:
+    """Add several ranks at once, each under its name, like :func:`rank`."""
+    places, ranked, columns = _value_places(df, by, within), df, df.columns
+    for name, value in by.items():
+        own = places.where(F.col("__of") == name).select(*within, _BY, (F.col(_BEFORE) + 1).alias(name), *([F.col(_TOTAL).alias(size)] if size else []))
+        ranked = ranked.withColumn(_BY, value).join(own, [*within, _BY])
+        columns = [*columns, name, *([size] if size else [])]
+    return ranked.select(*columns)
 
 
 def ntile(df: DataFrame, order_by: list[Column], tiles: int, name: str) -> DataFrame:
     """Split rows in ``order_by`` order into ``tiles`` equal-count tiles, numbered from 1.
 
-    With N rows the first ``N mod tiles`` tiles hold one extra row, like SQL ``NTILE``.
+    With N rows the first ``N mod tiles`` tiles hold one extra row, like SQL ``NTILE``.  The first of
+    ``order_by`` is a number.  Rows equal in it that lie across the border of two tiles are sorted together
+    by the others; there are fewer such values than tiles.
     """
-    small = F.floor(F.col(_TOTAL) / tiles)
-    larger = F.col(_TOTAL) % tiles
-    row = F.col(_ROW) - 1
-    in_larger = larger * (small + 1)
-    tile = F.when(row < in_larger, F.floor(row / (small + 1))).otherwise(larger + F.floor((row - in_larger) / small))
-    return _numbered(df, order_by).withColumn(name, (tile + 1).cast("int")).drop(_ROW, _TOTAL)
+    value, *others = order_by
+    places = _value_places(df, {name: value}).drop("__of")
+    rows = df.withColumn(_BY, value).join(places, _BY)
+    small, larger = F.floor(F.col(_TOTAL) / tiles), F.col(_TOTAL) % tiles
+
+    def tile(row: Column) -> Column:
+        in_larger = larger * (small + 1)
+        return F.when(row < in_larger, F.floor(row / (small + 1))).otherwise(larger + F.floor((row - in_larger) / small))
+
+    first, last = tile(F.col(_BEFORE)), tile(F.col(_BEFORE) + F.col("__n") - 1)
+    # rows of values within one tile are spread, as their order does not matter
+    together = Window.partitionBy(_BY, F.when(first != last, 0).otherwise(F.xxhash64(*others))).orderBy(*others)
+    place = F.row_number().over(together) - 1
+    row = F.col(_BEFORE) + F.when(first != last, place).otherwise(0)
+    return rows.withColumn(name, (tile(row) + 1).cast("int")).select(*df.columns, name)
 
 
 def top_k_with_ties(df: DataFrame, value: str, k: int, name: str, descending: bool = True) -> DataFrame:

@@ -303,8 +303,7 @@ def loss_making_products(fact: DataFrame, dim_product_df: DataFrame) -> DataFram
         F.max("date_key").alias("last_key"),
     )
     losers = totals.where(F.col("gross_profit") < 0).join(dim_product_df.select(*CATALOG), "product_key")
-    ranked = ranking.rank(losers, F.col("gross_profit"), "loss_severity_rank")
-    ranked = ranking.rank(ranked, -F.col("net_revenue"), "revenue_rank")
+    ranked = ranking.ranks(losers, {"loss_severity_rank": F.col("gross_profit"), "revenue_rank": -F.col("net_revenue")})
     margin = pct(F.col("gross_profit"), F.col("net_revenue"))
     band = None
     for bound, label in LOSS_BANDS:

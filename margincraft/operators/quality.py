@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 from decimal import Decimal
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +30,10 @@ CHECK_SCHEMA = T.StructType(
 )
 
 
+#: What reading a missing or damaged table raises.
+READ_ERRORS = (PySparkException, Py4JJavaError)
+
+
 def _rows(df: DataFrame, names_and_counts: list[tuple[str, str]]) -> DataFrame:
     """Unpivot one aggregate row holding counts into (check_name, observed, passed) rows."""
     return df.select(
@@ -88,41 +94,26 @@ def check_sources(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 def table_row_counts(tables: dict[str, DataFrame], minimum: int = 1) -> DataFrame:
     """``row_count:<table>`` for the ten warehouse tables; fails under ``minimum`` rows.
 
-    A table that cannot be read gives observed 0 and a failure instead of an error.
+    The tables are counted together.  If one cannot be read, each is counted by itself, and the
+    unreadable ones give observed 0 and a failure instead of an error.
     """
-    frames = []
-    spark = None
+    try:
+        return _stored_rows(union_all([row_count(tables[name], name, minimum) for name in WAREHOUSE_TABLES]))
+    except (KeyError, AttributeError, *READ_ERRORS):
+        pass
+    rows = []
     for name in WAREHOUSE_TABLES:
-        df = tables.get(name)
-        if df is not None:
-            spark = df.sparkSession
-            try:
-                df.schema  # resolves the plan: a missing table fails here
-                counted = df.agg(F.count(F.lit(1)).alias("n"))
-            except Exception:
-                counted = None
-        else:
-            counted = None
-        if counted is None:
-            frames.append(("missing", name))
-        else:
-            frames.append(
-                (
-                    "ok",
-                    counted.select(
-                        F.lit(f"row_count:{name}").alias("check_name"),
-                        F.col("n").cast("long").alias("observed"),
-                        (F.col("n") >= minimum).alias("passed"),
-                    ),
-                )
-            )
-    out = []
-    for kind, value in frames:
-        if kind == "ok":
-            out.append(value)
-        else:
-            out.append(spark.createDataFrame([(f"row_count:{value}", 0, False)], CHECK_SCHEMA))
-    return union_all(out)
+        try:
+            rows += row_count(tables[name], name, minimum).collect()
+        except (KeyError, AttributeError, *READ_ERRORS):
+            rows.append((f"row_count:{name}", 0, False))
+    spark = SparkSession.active()
+    return spark.createDataFrame([tuple(r) for r in rows], CHECK_SCHEMA)
+
+
+def _stored_rows(checks: DataFrame) -> DataFrame:
+    """The check rows, worked out now."""
+    return checks.sparkSession.createDataFrame([tuple(r) for r in checks.collect()], CHECK_SCHEMA)
 
 
 def row_count(df: DataFrame, name: str, minimum: int = 1) -> DataFrame:
@@ -189,6 +180,19 @@ def orphan_count(child: DataFrame, key: str, parent: DataFrame, parent_key: str
     return child.select(key).join(parents, key, "left_anti").agg(F.count(F.lit(1)).alias("orphans"))
 
 
+LINKS = (
+    # check, child table, key, parent table
+    ("fk:orders.customer_id", "stg_orders", "customer_id", "stg_customers"),
+    ("fk:orders.region_id", "stg_orders", "region_id", "stg_regions"),
+    ("fk:order_lines.order_id", "stg_order_lines", "order_id", "stg_orders"),
+    ("fk:order_lines.product_id", "stg_order_lines", "product_id", "stg_products"),
+    ("fk:fact.date_key", "fact_sales", "date_key", "dim_date"),
+    ("fk:fact.customer_key", "fact_sales", "customer_key", "dim_customer"),
+    ("fk:fact.product_key", "fact_sales", "product_key", "dim_product"),
+    ("fk:fact.region_key", "fact_sales", "region_key", "dim_region"),
+)
+
+
 def check_foreign_keys(
     stg_orders: DataFrame,
     stg_order_lines: DataFrame,
@@ -202,17 +206,12 @@ def check_foreign_keys(
     dim_region_df: DataFrame,
 ) -> DataFrame:
     """Orphans on the eight parent links among staged tables and between fact and dimensions."""
-    links = [
-        ("fk:orders.customer_id", stg_orders, "customer_id", stg_customers),
-        ("fk:orders.region_id", stg_orders, "region_id", stg_regions),
-        ("fk:order_lines.order_id", stg_order_lines, "order_id", stg_orders),
-        ("fk:order_lines.product_id", stg_order_lines, "product_id", stg_products),
-        ("fk:fact.date_key", fact, "date_key", dim_date_df),
-        ("fk:fact.customer_key", fact, "customer_key", dim_customer_df),
-        ("fk:fact.product_key", fact, "product_key", dim_product_df),
-        ("fk:fact.region_key", fact, "region_key", dim_region_df),
-    ]
-    return union_all([_rows(orphan_count(c, k, p), [(name, "orphans")]) for name, c, k, p in links])
+    tables = {
+        "stg_orders": stg_orders, "stg_order_lines": stg_order_lines, "stg_customers": stg_customers,
+        "stg_regions": stg_regions, "stg_products": stg_products, "fact_sales": fact, "dim_date": dim_date_df,
+        "dim_customer": dim_customer_df, "dim_product": dim_product_df, "dim_region": dim_region_df,
+    }
+    return union_all([_rows(orphan_count(tables[c], k, tables[p]), [(name, "orphans")]) for name, c, k, p in LINKS])
 
 
 FORMULAS = {
@@ -276,6 +275,20 @@ def orders_without_lines(stg_orders: DataFrame, stg_order_lines: DataFrame) -> D
     )
 
 
+#: The check names of each family, in the order of its rows.
+CHECK_NAMES = {
+    "check_sources": [f"source_exists:{name}" for name in SOURCES],
+    "table_row_counts": [f"row_count:{name}" for name in WAREHOUSE_TABLES],
+    "check_duplicate_keys": [f"duplicate_keys:{name}" for name in ("raw_order_lines", "stg_order_lines", "fact_sales")],
+    "check_null_keys": [f"null:{table}.{column}" for table, columns in NULL_CHECKS.items() for column in columns],
+    "check_foreign_keys": [name for name, *_ in LINKS],
+    "check_profit_formulas": [f"formula:{name}" for name in FORMULAS],
+    "check_fact_vs_staging": ["fact_vs_staging"],
+    "check_dimension_coverage": [f"coverage:{name}" for name in ("customers", "products", "regions")],
+    "orders_without_lines": ["orders_without_lines"],
+}
+
+
 def check_margin_bounds(fact: DataFrame, low: Decimal | str | int = -100, high: Decimal | str | int = 100) -> DataFrame:
     """Lines whose exact margin 100 * profit / net lies outside [low, high], plus lines with net 0.
 

@@ -1,4 +1,4 @@
-"""Whole jobs: load gate, full reload, validation, view publishing, exports and reconciliation.
+"""Whole jobs: full reload, validation, view publishing, exports and reconciliation.
 
 Jobs write tables, so each takes a target folder.  The ``(spark, source_dir)`` forms used by the
 query catalog write into a fresh folder of the session's shared checkpoint storage.  Every table a
@@ -23,79 +23,7 @@ from margincraft.plans import queries as Q
 from margincraft.sources import storage
 from margincraft.sources.csv import load_source_csv, read_csv_text, write_csv
 from margincraft.sources.raw import RawTables, conform, read_available_tables, read_raw_tables, read_source
-from margincraft.sources.specs import SOURCES, STAGING_TABLES, WAREHOUSE_TABLES, SourceSpec
-
-# Load gate -------------------------------------------------------------------------------------
-
-GATE_SCHEMA = T.StructType(
-    [
-        T.StructField("source", T.StringType()),
-        T.StructField("rows_read", T.LongType()),
-        T.StructField("duplicate_keys", T.LongType()),
-        T.StructField("missing_dates", T.LongType()),
-        T.StructField("missing_quantity", T.LongType()),
-        T.StructField("incomplete_rows", T.LongType()),
-        T.StructField("accepted", T.BooleanType()),
-    ]
-)
-
-
-def _incomplete(spec: SourceSpec):
-    skip = {spec.date_column, spec.quantity_column, *spec.defaults}
-    cond = F.lit(False)
-    for c in spec.columns:
-        if c not in skip:
-            cond = cond | F.col(c).isNull()
-    return cond
-
-
-def gate_source(raw: DataFrame, name: str) -> DataFrame:
-    """One gate row for a raw source: rows, duplicated keys, missing dates and quantities.
-
-    One aggregation per key (map-side combined) then one global aggregate.
-    """
-    spec = SOURCES[name]
-    date_null = F.col(spec.date_column).isNull() if spec.date_column else F.lit(False)
-    qty_null = F.col(spec.quantity_column).isNull() if spec.quantity_column else F.lit(False)
-    per_key = raw.groupBy(spec.key).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(date_null).alias("md"),
-        F.count_if(qty_null).alias("mq"),
-        F.count_if(_incomplete(spec)).alias("inc"),
-    )
-    totals = per_key.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows_read"),
-        F.count_if(F.col("n") > 1).cast("long").alias("duplicate_keys"),
-        F.coalesce(F.sum("md"), F.lit(0)).cast("long").alias("missing_dates"),
-        F.coalesce(F.sum("mq"), F.lit(0)).cast("long").alias("missing_quantity"),
-        F.coalesce(F.sum("inc"), F.lit(0)).cast("long").alias("incomplete_rows"),
-    )
-    return totals.select(
-        F.lit(name).alias("source"),
-        "*",
-        ((F.col("duplicate_keys") == 0) & (F.col("missing_dates") == 0) & (F.col("missing_quantity") == 0)).alias(
-            "accepted"
-        ),
-    )
-
-
-def load_staging_to(spark: SparkSession, raw: RawTables, target: str) -> DataFrame:
-    """Gate all five sources; write the staging tables only when every source is accepted.
-
-    Accepted sources are written with incomplete rows dropped and missing discounts as 0, as a new
-    committed snapshot under ``target``.  When any source is refused nothing is written and the
-    earlier staging snapshot stays current.  Returns the gate report (five rows).
-    """
-    report = [tuple(r) for r in quality.union_all([gate_source(df, n) for n, df in raw.items()]).collect()]
-    if all(r[-1] for r in report):
-        folder = f"{target}/{storage.new_snapshot_name()}"
-        for (name, df), table in zip(raw.items(), STAGING_TABLES):
-            spec = SOURCES[name]
-            cleaned = staging._apply_defaults(df, spec).where(staging._complete(spec)).select(*spec.staged_columns)
-            cleaned.write.mode("error").parquet(f"{folder}/{table}")
-        storage.commit(spark, folder)
-    return spark.createDataFrame(report, GATE_SCHEMA)
-
+from margincraft.sources.specs import SOURCES, STAGING_TABLES, WAREHOUSE_TABLES
 
 def read_csv_extracts(spark: SparkSession, csv_dir: str) -> RawTables:
     """The five raw sources from CSV folders named by table, read by header name and typed.
@@ -105,11 +33,6 @@ def read_csv_extracts(spark: SparkSession, csv_dir: str) -> RawTables:
     return RawTables(**{name: load_source_csv(spark, f"{csv_dir}/{spec.table}", name) for name, spec in SOURCES.items()})
 
 
-def load_staging(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gate report of the staging load of the extracts in ``source_dir`` (see :func:`load_staging_to`)."""
-    return load_staging_to(spark, read_raw_tables(spark, source_dir), storage.job_folder(spark, "staging"))
-
-
 # Quarantine ------------------------------------------------------------------------------------
 
 
@@ -281,7 +204,11 @@ def mart_frames(w: Warehouse) -> dict[str, DataFrame]:
 
 
 def publish_warehouse_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Register the thirteen views over the current stored warehouse, replacing earlier ones."""
+    """Register the thirteen views over the current stored warehouse, replacing earlier ones.
+
+    The views read the warehouse's own tables.  To see a later reload too, query them through
+    :class:`margincraft.plans.stored_views.StoredViews`.
+    """
     frames = mart_frames(open_warehouse(spark, root))
     for view, query in VIEW_NAMES.items():
         frames[query].createOrReplaceTempView(view)
@@ -412,7 +339,7 @@ def validation_rows(spark: SparkSession, source_dir: str) -> list[tuple]:
 
     The warehouse tables are cached for the report (their lineage is short, so a lost executor
     only recomputes its part) and released at the end, so the check families do not each rebuild
-    them.  A family that raises is reported as one failed ``error:<family>`` row.
+    them.  A family that raises is reported as failed under each of its names.
     """
     w = Warehouse(raw=read_available_tables(spark, source_dir))
     cached: list[DataFrame] = []
@@ -430,7 +357,7 @@ def validation_rows(spark: SparkSession, source_dir: str) -> list[tuple]:
             try:
                 rows.extend(tuple(r) for r in build().collect())
             except Exception:
-                rows.append((f"error:{family}", None, False))
+                rows.extend((name, None, False) for name in quality.CHECK_NAMES[family])
     finally:
         for df in cached:
             df.unpersist()
@@ -439,17 +366,22 @@ def validation_rows(spark: SparkSession, source_dir: str) -> list[tuple]:
     return rows
 
 
+def write_validation_report(spark: SparkSession, source_dir: str, report_path: str) -> DataFrame:
+    """Run every check on the extracts in ``source_dir`` and write the report as a Parquet table."""
+    rows = validation_rows(spark, source_dir)
+    spark.createDataFrame(rows, quality.CHECK_SCHEMA).coalesce(1).write.mode("overwrite").parquet(report_path)
+    return spark.read.parquet(report_path)
+
+
 def validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every check's (check_name, observed, passed) plus an ``overall`` row."""
-    return spark.createDataFrame(validation_rows(spark, source_dir), quality.CHECK_SCHEMA)
+    """Every check's (check_name, observed, passed) plus an ``overall`` row, written to a fresh folder."""
+    return write_validation_report(spark, source_dir, f"{storage.job_folder(spark, 'validation')}/report")
 
 
 def run_validation(spark: SparkSession, source_dir: str, report_path: str) -> int:
     """Validation job: write the report as a Parquet table and return 1 when any check failed."""
-    report = validation_report(spark, source_dir)
-    report.write.mode("overwrite").parquet(report_path)
-    overall = report.where(F.col("check_name") == "overall").collect()[0]
-    return 0 if overall["passed"] else 1
+    report = write_validation_report(spark, source_dir, report_path)
+    return 0 if report.where("check_name = 'overall'").first()["passed"] else 1
 
 
 # Reconciliation --------------------------------------------------------------------------------
@@ -512,18 +444,6 @@ def sales_monthly_as_of(spark: SparkSession, source_dir: str, as_of: str = DEFAU
 
 # Reference SQL (DuckDB, over the raw tables) ---------------------------------------------------
 
-LOAD_GATE_SQL = "\nUNION ALL\n".join(
-    f"""SELECT '{name}' AS source, CAST(sum(n) AS BIGINT) AS rows_read, CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS duplicate_keys,
-       CAST(sum(md) AS BIGINT) AS missing_dates, CAST(sum(mq) AS BIGINT) AS missing_quantity, CAST(sum(inc) AS BIGINT) AS incomplete_rows,
-       count(*) FILTER (WHERE n > 1) = 0 AND sum(md) = 0 AND sum(mq) = 0 AS accepted
-FROM (SELECT {spec.key}, count(*) AS n,
-             count(*) FILTER (WHERE {spec.date_column or 'NULL'} IS NULL AND {'true' if spec.date_column else 'false'}) AS md,
-             count(*) FILTER (WHERE {spec.quantity_column or 'NULL'} IS NULL AND {'true' if spec.quantity_column else 'false'}) AS mq,
-             count(*) FILTER (WHERE {' OR '.join(f'{c} IS NULL' for c in spec.columns if c not in (spec.date_column, spec.quantity_column, *spec.defaults))}) AS inc
-      FROM {spec.table} GROUP BY {spec.key})"""
-    for name, spec in SOURCES.items()
-)
-
 CSV_ROUND_TRIP_SQL = "\nUNION ALL\n".join(
     f"SELECT '{spec.table}' AS table_name, CAST(count(*) AS BIGINT) AS rows_written, CAST(count(*) AS BIGINT) AS rows_read, "
     f"CAST(0 AS BIGINT) AS mismatched_rows FROM {spec.table}"

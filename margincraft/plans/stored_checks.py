@@ -2,67 +2,78 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from margincraft.operators import quality
 from margincraft.sources import storage
 from margincraft.sources.specs import WAREHOUSE_TABLES
 
-LINKS = (
-    # check, child table, key, parent table
-    ("fk:orders.customer_id", "stg_orders", "customer_id", "stg_customers"),
-    ("fk:orders.region_id", "stg_orders", "region_id", "stg_regions"),
-    ("fk:order_lines.order_id", "stg_order_lines", "order_id", "stg_orders"),
-    ("fk:order_lines.product_id", "stg_order_lines", "product_id", "stg_products"),
-    ("fk:fact.date_key", "fact_sales", "date_key", "dim_date"),
-    ("fk:fact.customer_key", "fact_sales", "customer_key", "dim_customer"),
-    ("fk:fact.product_key", "fact_sales", "product_key", "dim_product"),
-    ("fk:fact.region_key", "fact_sales", "region_key", "dim_region"),
-)
-
-
-def _stored_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The readable tables in ``folder``."""
-    tables = {}
-    for name in WAREHOUSE_TABLES:
-        try:
-            tables[name] = spark.read.parquet(f"{folder}/{name}")
-        except PySparkException:
-            continue  # its checks report it
-    return tables
+#: Tables whose ids must not repeat.
+UNIQUE_KEYS = {"stg_order_lines": "order_line_id", "fact_sales": "order_line_id"}
+
+
+def _null_columns(name: str) -> tuple[str, ...]:
+    return quality.NULL_CHECKS.get(name.removeprefix("stg_"), ()) if not name.startswith("dim_") else ()
 
 
-def _outcome(names: list[str], check: Callable[[], DataFrame], unknown: int | None = None) -> list[tuple]:
-    """The rows of one check; where it cannot run, a failed row for each of its names."""
+def _measured(spark: SparkSession, folder: str, name: str, parents: list[tuple[str, str, str]]) -> dict[str, int]:
+    """All counts of one table from one reading of it: check name to observed number.
+
+    ``parents`` are the links to check, as (check, key, parent table).
+    """
+    table = spark.read.parquet(f"{folder}/{name}")
+    bad: dict[str, Column] = {f"null:{name}.{c}": F.col(c).isNull() for c in _null_columns(name)}
+    if name == "fact_sales":
+        tolerance = F.lit("0.02").cast("decimal(4,2)")
+        bad |= {f"formula:{c}": F.abs(F.col(c) - expected()) > tolerance for c, expected in quality.FORMULAS.items()}
+    for i, (check, key, parent) in enumerate(parents):
+        found = spark.read.parquet(f"{folder}/{parent}").select(key, F.lit(True).alias(f"known_{i}")).distinct()
+        table = table.join(found, key, "left")
+        bad[check] = F.col(f"known_{i}").isNull()
+    counts = [F.count_if(condition).alias(f"c{i}") for i, condition in enumerate(bad.values())]
+    names = {f"row_count:{name}": F.sum("n"), **{check: F.sum(f"c{i}") for i, check in enumerate(bad)}}
+    if name in UNIQUE_KEYS:
+        names[f"duplicate_keys:{name}"] = F.count_if(F.col("n") > 1)
+        table = table.groupBy(UNIQUE_KEYS[name])
+    found = table.agg(F.count(F.lit(1)).alias("n"), *counts).agg(*[F.coalesce(total, F.lit(0)) for total in names.values()]).first()
+    return dict(zip(names, found))
+
+
+def _observed(spark: SparkSession, folder: str, name: str) -> dict[str, int]:
+    """The counts of one table.  Links to tables that cannot be read are left out, or all if it cannot itself."""
+    links = [(check, key, parent) for check, child, key, parent in quality.LINKS if child == name]
     try:
-        return [tuple(r) for r in check().select("check_name", "observed", "passed").collect()]
-    except (KeyError, PySparkException):
-        return [(name, unknown, False) for name in names]
+        return _measured(spark, folder, name, links)
+    except quality.READ_ERRORS:
+        pass
+    found: dict[str, int] = {}
+    for some in ([], *([link] for link in links)):
+        try:
+            found |= _measured(spark, folder, name, some)
+        except quality.READ_ERRORS:
+            continue  # reported as failed below
+    return found
 
 
 def check_stored_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts, links, profit formulas, repeated and null keys of the tables stored in ``folder``.
 
-    Nothing is rebuilt and no extract is read.  A check whose table is missing or damaged fails with a null
-    ``observed`` (a row count with 0), and the others go on; the ``overall`` row counts the failures.
+    Nothing is rebuilt and no extract is read; each table is read once for all its counts.  A check whose
+    table is missing or damaged fails with a null ``observed`` (a row count with 0), and the others go on;
+    the ``overall`` row counts the failures.
     """
-    tables = _stored_tables(spark, folder)
-    rows = []
+    found: dict[str, int] = {}
     for name in WAREHOUSE_TABLES:
-        rows += _outcome([f"row_count:{name}"], lambda: quality.row_count(tables[name], name), 0)
-    for check, child, key, parent in LINKS:
-        rows += _outcome([check], lambda: quality.counted(quality.orphan_count(tables[child], key, tables[parent]), {check: "orphans"}))
-    rows += _outcome([f"formula:{c}" for c in quality.FORMULAS], lambda: quality.check_profit_formulas(tables["fact_sales"]))
-    rows += _outcome(["fact_vs_staging"], lambda: quality.check_fact_vs_staging(tables["stg_order_lines"], tables["fact_sales"]))
-    for name in ("stg_order_lines", "fact_sales"):
-        check = f"duplicate_keys:{name}"
-        rows += _outcome([check], lambda: quality.counted(quality.duplicate_key_count(tables[name], "order_line_id"), {check: "dups"}))
-    for source, columns in quality.NULL_CHECKS.items():
-        name = source if source == "fact_sales" else f"stg_{source}"
-        rows += _outcome([f"null:{name}.{c}" for c in columns], lambda: quality.null_counts(tables[name], name, columns))
+        found |= _observed(spark, folder, name)
+    staged, sold = (found.get(f"row_count:{name}") for name in ("stg_order_lines", "fact_sales"))
+    if staged is not None and sold is not None:
+        found["fact_vs_staging"] = staged - sold
+    rows = [(f"row_count:{t}", found.get(f"row_count:{t}", 0), found.get(f"row_count:{t}", 0) >= 1) for t in WAREHOUSE_TABLES]
+    names = [check for check, *_ in quality.LINKS]
+    names += [*quality.CHECK_NAMES["check_profit_formulas"], "fact_vs_staging", *(f"duplicate_keys:{t}" for t in UNIQUE_KEYS)]
+    names += [f"null:{t}.{c}" for t in WAREHOUSE_TABLES for c in _null_columns(t)]
+    rows += [(check, found.get(check), found.get(check) == 0) for check in names]
     failed = sum(not passed for _, _, passed in rows)
     return spark.createDataFrame([*rows, ("overall", failed, failed == 0)], quality.CHECK_SCHEMA)
 

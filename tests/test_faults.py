@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from margincraft.operators import quality, staging
 from margincraft.operators.star import Warehouse
-from margincraft.plans import jobs
+from margincraft.plans import jobs, staging_load
 from margincraft.sources import storage
+from margincraft.sources.specs import SOURCES
 from tests.fixtures import LINES, ORDERS, T0, raw_tables
 
 
 def _gate(spark, **kw):
     raw = raw_tables(spark, **kw)
-    return {r["source"]: r for r in quality.union_all([jobs.gate_source(df, n) for n, df in raw.items()]).collect()}
+    return {r["source"]: r for r in quality.union_all([staging_load.gate_source(df.count(), staging_load.current_rows(df, SOURCES[n]), n) for n, df in raw.items()]).collect()}
 
 
 def test_clean_fixture_passes_the_gate(spark):
@@ -53,22 +54,41 @@ def test_missing_price_drops_the_row_and_counts_it(spark):
 def test_a_line_sent_three_times_is_one_duplicate_key(spark):
     lines = LINES + [LINES[0], LINES[0]]
     g = _gate(spark, order_lines=lines)["order_lines"]
-    assert (g["duplicate_keys"], g["accepted"]) == (1, False)
+    assert (g["rows_read"], g["duplicate_keys"], g["accepted"]) == (8, 0, True)  # copies only add to the rows read
     w = Warehouse(raw=raw_tables(spark, order_lines=lines))
     dup = {r["check_name"]: r["observed"] for r in quality.check_duplicate_keys(w.raw.order_lines, w.stg_order_lines, w.fact_sales).collect()}
     assert dup == {"duplicate_keys:raw_order_lines": 1, "duplicate_keys:stg_order_lines": 0, "duplicate_keys:fact_sales": 0}
 
 
 def test_refused_load_writes_nothing_and_keeps_earlier_staging(spark, scratch):
-    jobs.load_staging_to(spark, raw_tables(spark), scratch)
+    staging_load.load_staging_to(spark, raw_tables(spark), scratch)
     first = storage.current_snapshot(spark, scratch)
     assert first is not None
-    report = jobs.load_staging_to(spark, raw_tables(spark, order_lines=LINES + [LINES[0]]), scratch)
+    conflicting = LINES + [LINES[0][:3] + (8,) + LINES[0][4:]]  # two versions extracted at the same time
+    report = staging_load.load_staging_to(spark, raw_tables(spark, order_lines=conflicting), scratch)
     assert not all(r["accepted"] for r in report.collect())
     assert storage.current_snapshot(spark, scratch) == first
     assert spark.read.parquet(f"{first}/stg_order_lines").count() == 6
 
 
+def test_superseded_versions_do_not_matter_to_the_gate(spark):
+    older = LINES[0][:3] + (None,) + LINES[0][4:7] + (T0 - dt.timedelta(days=1),)
+    g = _gate(spark, order_lines=LINES + [older])["order_lines"]
+    assert (g["rows_read"], g["duplicate_keys"], g["missing_quantity"], g["accepted"]) == (7, 0, 0, True)
+
+
+def test_rows_without_quantity_can_be_set_aside(spark, scratch):
+    raw = raw_tables(spark, order_lines=LINES[1:] + [LINES[0][:3] + (None,) + LINES[0][4:]])
+    refused = staging_load.load_staging_to(spark, raw, scratch).collect()
+    assert storage.current_snapshot(spark, scratch) is None
+    report = staging_load.load_staging_to(spark, raw, scratch, set_aside=True).collect()
+    assert [r[:-1] for r in report] == [r[:-1] for r in refused] and all(r["accepted"] for r in report)
+    folder = storage.current_snapshot(spark, scratch)
+    assert "L1" not in {r["order_line_id"] for r in spark.read.parquet(f"{folder}/stg_order_lines").collect()}
+    removed = spark.read.parquet(storage.current_snapshot(spark, f"{scratch}/removed")).collect()
+    assert [(r["source"], r["reason"]) for r in removed] == [("order_lines", "missing quantity")] and '"L1"' in removed[0]["row_json"]
+
+
 def test_unknown_product_drops_the_line_from_the_fact(spark):
     lines = LINES + [("L7", "O1", "ZZ", 1, D("5.00"), D("0"), D("1.00"), T0)]
     w = Warehouse(raw=raw_tables(spark, order_lines=lines))

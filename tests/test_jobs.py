@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from margincraft.operators import metrics
 from margincraft.operators.star import Warehouse
-from margincraft.plans import jobs
+from margincraft.plans import jobs, staging_load
 from margincraft.sources import storage
 from margincraft.sources.raw import read_raw_tables
 from tests.fixtures import LINES, PRODUCTS, T0, raw_tables
@@ -151,8 +151,8 @@ def test_csv_load_refuses_impossible_dates_and_fractional_quantities(spark, scra
 def test_staging_load_from_csv_extracts_equals_the_parquet_load(spark, scratch, sf_small):
     raw = read_raw_tables(spark, sf_small)
     jobs.csv_round_trip_to(spark, raw, f"{scratch}/csv")
-    from_csv = jobs.load_staging_to(spark, jobs.read_csv_extracts(spark, f"{scratch}/csv"), f"{scratch}/a").collect()
-    from_parquet = jobs.load_staging_to(spark, raw, f"{scratch}/b").collect()
+    from_csv = staging_load.load_staging_to(spark, jobs.read_csv_extracts(spark, f"{scratch}/csv"), f"{scratch}/a").collect()
+    from_parquet = staging_load.load_staging_to(spark, raw, f"{scratch}/b").collect()
     assert sorted(map(tuple, from_csv)) == sorted(map(tuple, from_parquet))
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from margincraft.functions import ranking
+from margincraft.plans import jobs, queries
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +68,19 @@ def test_rank_within_groups_with_their_size(spark):
 def test_surrogate_keys_are_distinct_and_positive(spark):
     keys = spark.range(20000).select(F.concat(F.lit("P"), "id").alias("id")).select(ranking.surrogate_key("id").alias("k"))
     assert tuple(keys.agg(F.countDistinct("k"), F.min("k") > 0).first()) == (20000, True)
+
+
+def test_ranks_tiles_and_marts_start_no_job(spark, sf_small):
+    warehouse = queries.warehouse(spark, sf_small)  # reads the files' schemas
+    tracker, group = spark.sparkContext.statusTracker(), "plans-only"
+    spark.sparkContext.setJobGroup(group, group)
+    frames = jobs.mart_frames(warehouse)
+    assert len(frames) == 13 and not tracker.getJobIdsForGroup(group)
+    spark.sparkContext.setJobGroup("others", "others")
+
+
+def test_several_ranks_at_once(spark, values):
+    df, rows = values
+    got = ranking.ranks(df, {"low": F.col("v"), "high": -F.col("v")}).collect()
+    assert all(r["low"] == 1 + sum(w < r["v"] for _, w in rows) and r["high"] == 1 + sum(w > r["v"] for _, w in rows) for r in got[::50])
+    assert len(got) == len(rows)

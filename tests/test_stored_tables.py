@@ -1,14 +1,20 @@
 """CSV loads with missing-value texts, and checks of a stored warehouse that was damaged."""
 
+import glob
+import os
+
 import pytest
 
+from margincraft.operators import quality
+from margincraft.operators.star import Warehouse
 from margincraft.plans import jobs
 from margincraft.plans.csv_load import load_csv_extracts_to
 from margincraft.plans.stored_checks import check_stored_warehouse, validate_stored_warehouse
+from margincraft.plans.stored_views import StoredViews, store_views
 from margincraft.sources import storage
 from margincraft.sources.csv import SourceLoadError, write_csv
 from margincraft.sources.specs import SOURCES, WAREHOUSE_TABLES
-from tests.fixtures import raw_tables
+from tests.fixtures import LINES, raw_tables
 
 
 def test_csv_load_reads_markers_as_missing(spark, scratch):
@@ -45,3 +51,33 @@ def test_stored_warehouse_is_checked_as_found(spark, scratch):
     assert found["row_count:dim_region"] == (0, False) and found["fk:fact.region_key"] == (None, False)
     assert found["fk:fact.product_key"] == (0, True)
     assert found["overall"][0] == sum(not passed for name, (_, passed) in found.items() if name != "overall")
+
+
+def test_a_damaged_file_fails_only_its_own_checks(spark, scratch):
+    jobs.refresh_warehouse_to(spark, raw_tables(spark), f"{scratch}/w")
+    folder = storage.current_snapshot(spark, f"{scratch}/w")
+    expected = {r["check_name"]: tuple(r)[1:] for r in check_stored_warehouse(spark, folder).collect()}
+    for path in glob.glob(f"{folder}/dim_customer/*.parquet"):  # deliberately damaged for the test
+        with open(path, "wb") as damaged:
+            damaged.write(b"not a table")
+    for path in glob.glob(f"{folder}/dim_customer/.*.crc"):
+        os.remove(path)
+    found = {r["check_name"]: tuple(r)[1:] for r in check_stored_warehouse(spark, folder).collect()}
+    changed = {"row_count:dim_customer": (0, False), "fk:fact.customer_key": (None, False), "overall": (expected["overall"][0] + 2, False)}
+    assert found == expected | changed
+    tables = {name: spark.read.schema("a int" if name == "dim_customer" else spark.read.parquet(f"{folder}/{name}").schema).parquet(f"{folder}/{name}") for name in WAREHOUSE_TABLES}
+    counts = {r["check_name"]: tuple(r)[1:] for r in quality.table_row_counts(tables).collect()}
+    assert counts == {name: found[name] for name in counts} and len(counts) == 10
+
+
+def test_another_session_sees_a_reload(spark, scratch):
+    raw = raw_tables(spark)
+    jobs.refresh_warehouse_to(spark, raw_tables(spark, order_lines=LINES[:2]), f"{scratch}/w")
+    store_views(spark, f"{scratch}/views", f"{scratch}/w")
+    reader = StoredViews(spark.newSession(), f"{scratch}/views")
+    assert reader.table("vw_metric_sales_monthly").count() == 1
+    jobs.refresh_warehouse_to(spark, raw, f"{scratch}/w")
+    for view, expected in jobs.mart_frames(Warehouse(raw=raw)).items():
+        name = next(n for n, report in jobs.VIEW_NAMES.items() if report == view)
+        assert sorted(map(str, reader.table(name).collect())) == sorted(map(str, expected.collect()))
+    assert reader.sql("SELECT count(*) AS n FROM mart_monthly_trends").first()["n"] == 4
