@@ -24,6 +24,9 @@ FEATURES = DIMENSIONS + 3
 SLOTS = 1 << 13
 HIDDEN = 32
 MAX_LABELLED = 20_000
+#: Texts are read in blocks of about this many bytes, and the vectors of this many tokens looked up at a time.
+BLOCK_BYTES = 1 << 19
+TOKENS_AT_ONCE = 1 << 16
 
 #: Letters, digits and signs are separate tokens, so that "word!!" shares its parts with others.
 _TOKENS = WORDS * 3
@@ -49,14 +52,18 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((SLOTS, DIMENSIONS))
         for batch in batches:
-            for block in text_blocks(texts_of(batch.column(0)), classes=_TOKENS):
-                slots, text = _slots(block), block.word_text()
-                near = np.zeros((len(slots), DIMENSIONS), np.float32)
-                together = (text[1:] == text[:-1])[:, None]
-                near[1:] += _INDEX[slots[:-1]] * together
-                near[:-1] += _INDEX[slots[1:]] * together
-                for i in range(DIMENSIONS):
-                    total[:, i] += np.bincount(slots, near[:, i], SLOTS)
+            for block in text_blocks(texts_of(batch.column(0)), BLOCK_BYTES, _TOKENS):
+                all_slots, all_text = _slots(block), block.word_text()
+                for start in range(0, len(all_slots) - 1, TOKENS_AT_ONCE):
+                    # one token more, so that every pair of neighbours is in one part
+                    part = slice(start, start + TOKENS_AT_ONCE + 1)
+                    slots, text = all_slots[part], all_text[part]
+                    near = np.zeros((len(slots), DIMENSIONS), np.float32)
+                    together = (text[1:] == text[:-1])[:, None]
+                    near[1:] += _INDEX[slots[:-1]] * together
+                    near[:-1] += _INDEX[slots[1:]] * together
+                    for i in range(DIMENSIONS):
+                        total[:, i] += np.bincount(slots, near[:, i], SLOTS)
         used = np.flatnonzero(total.any(axis=1))
         yield as_batch({"slot": used} | {c: total[used, i] for i, c in enumerate(_COLUMNS)}, arrow)
 
@@ -74,11 +81,16 @@ def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     tokens, and the share of tokens that repeat the one before.
     """
     out = np.zeros((len(texts), FEATURES), np.float32)
-    for block in text_blocks(texts_of(texts), classes=_TOKENS):
+    for block in text_blocks(texts_of(texts), BLOCK_BYTES, _TOKENS):
         filled = np.flatnonzero(block.n_words())
         if len(filled):
             slots, starts, n = _slots(block), block.word_from[filled], block.n_words()[filled]
-            out[block.first + filled, :DIMENSIONS] = np.add.reduceat(vectors[slots], starts, axis=0) / n[:, None]
+            text = block.word_text()
+            for start in range(0, len(slots), TOKENS_AT_ONCE):
+                part = slice(start, start + TOKENS_AT_ONCE)
+                first = np.flatnonzero(np.diff(text[part], prepend=-1))
+                out[block.first + text[part][first], :DIMENSIONS] += np.add.reduceat(vectors[slots[part]], first, axis=0)
+            out[block.first + filled, :DIMENSIONS] /= n[:, None]
             again = np.zeros(len(slots))
             again[1:] = slots[1:] == slots[:-1]
             out[block.first + filled, -2] = np.log1p(n)

@@ -31,7 +31,7 @@ CAPACITY = 2048
 VOCABULARY = "word_bpe_49k.json"
 END_OF_TEXT = 0
 GROUPS = (64, 256, 1024)
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1 << 18
 TEXTS_AT_ONCE = 256
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, number long"
@@ -52,17 +52,22 @@ class WordTokenizer:
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[str, bytes] = {"": b""}
-        self.units: dict[str, bytes] = {"": b""}
+        self.words: dict[str, bytes]
+        self.units: dict[str, bytes]
+        self.forget()
         vocabulary = self.tokenizer.get_vocab()
         self.ends_unit = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_unit[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
+    def forget(self) -> None:
+        """Drop the words seen so far; Spark keeps its Python processes for other work."""
+        self.words, self.units = {"": b""}, {"": b""}
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.words) > REMEMBERED_WORDS:
-            self.words, self.units = {"": b""}, {"": b""}
+            self.forget()
         self._learn(set().union(*split).difference(self.words))
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
@@ -118,6 +123,7 @@ def tokenized_pieces(docs: DataFrame, capacity: int = CAPACITY, vocabulary: str
                         rows.append((doc_id, piece, start // 4, length, zlib.crc32(tokens), part, int(seen[length])))
                         seen[length] += 1
                 yield as_batch(dict(zip(schema.names, zip(*rows))), schema)
+        _tokenizer(path).forget()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, _PIECES)
 

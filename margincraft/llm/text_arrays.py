@@ -34,15 +34,16 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class _Powers:
-    """Powers of the hash base and of its inverse modulo 2**64, grown to the longest block seen."""
+    """Powers of the hash base and of its inverse modulo 2**64; those for longer blocks are not kept."""
 
     def __init__(self) -> None:
         self.up = self.down = np.ones(1, np.uint64)
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        if n > BLOCK_BYTES + 1:
+            return self._table(_BASE, n), self._table(_INVERSE, n)
         if len(self.up) < n:
-            size = max(n, BLOCK_BYTES + 1)
-            self.up, self.down = (self._table(base, size) for base in (_BASE, _INVERSE))
+            self.up, self.down = (self._table(base, BLOCK_BYTES + 1) for base in (_BASE, _INVERSE))
         return self.up, self.down
 
     @staticmethod
@@ -56,7 +57,12 @@ _POWERS = _Powers()
 
 
 def texts_of(column: pa.Array | pa.ChunkedArray) -> pa.Array:
-    """A string column as one array with 64-bit offsets, nulls as empty texts."""
+    """A string column as one array with 64-bit offsets, nulls as empty texts.
+
+    Memory that earlier batches left free goes back to the system first, as Arrow and Python would keep it.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     return pc.fill_null(column.cast(pa.large_string()), "")
