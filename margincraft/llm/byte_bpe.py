@@ -22,8 +22,10 @@ from margincraft.llm.text_arrays import texts_of
 from margincraft.llm.tokenizer_files import SPLIT_PATTERN, read_ranks, tokenizer_file
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
-REMEMBERED_WORDS = 500_000
-REMEMBERED_PAIRS = 2_000_000
+#: Spark keeps its Python processes, so what they remember between texts stays within some 150 megabytes.
+REMEMBERED_WORDS = 1 << 16
+REMEMBERED_PAIRS = 1 << 17
+LONGEST_REMEMBERED = 64
 
 
 class _SpacesTogether(ValueError):
@@ -31,31 +33,41 @@ class _SpacesTogether(ValueError):
 
 
 class _Bounded(dict):
-    """A memo of a function of one argument that starts afresh when it has grown to ``limit``."""
+    """A memo of a function of a short text or a pair.
+
+    When ``limit`` results are there, they become the older half; those used again come back, the others
+    go with the next change.
+    """
 
     def __init__(self, function, limit: int) -> None:
         super().__init__()
         self.function, self.limit = function, limit
+        self.older: dict = {}
 
     def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.function(key)
+            if isinstance(key, str) and len(key) > LONGEST_REMEMBERED:
+                return value
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.function(key)
+        self[key] = value
         return value
 
 
 class ByteBpe:
-    """Encoder and decoder for one vocabulary of token bytes and ranks."""
+    """Encoder for one vocabulary of token bytes and ranks."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.token_bytes = {rank: token for token, rank in ranks.items()}
         self.ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self.strings = {rank: token for token, rank in self.ranks.items()}
         self.trie = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
             self.trie.add_word(token, rank)
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.pieces = _Bounded(self._encode_piece, REMEMBERED_WORDS)
+        self.pieces = _Bounded(self._encode_piece, 2 * REMEMBERED_WORDS)
         self.first_words = _Bounded(functools.partial(self._encode_word, ""), REMEMBERED_WORDS)
         self.later_words = _Bounded(functools.partial(self._encode_word, " "), REMEMBERED_WORDS)
         self.fits = _Bounded(self._fits, REMEMBERED_PAIRS)
@@ -83,9 +95,6 @@ class ByteBpe:
             raise _SpacesTogether
         return self._encode_pieces(before + word)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.token_bytes.__getitem__, ids))
-
     def _encode_pieces(self, text: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
@@ -164,6 +173,12 @@ def load_bpe(path: str) -> ByteBpe:
     return ByteBpe(read_ranks(path))
 
 
+@functools.cache
+def load_token_bytes(path: str) -> dict[int, bytes]:
+    """The bytes of each token id in a ``.tiktoken`` rank file; all that decoding needs."""
+    return {rank: token for token, rank in read_ranks(path).items()}
+
+
 def encode_texts(df: DataFrame, text: str = "text", ids: str = "token_ids", vocabulary: str | None = None) -> DataFrame:
     """``df`` with a column ``ids`` (array<int>): the token ids of each whole text.
 
@@ -194,8 +209,8 @@ def decode_ids(df: DataFrame, ids: str = "token_ids", decoded: str = "decoded",
 
     @F.arrow_udf("binary")
     def decode(arrays: pa.Array) -> pa.Array:
-        bpe, flat = load_bpe(path), arrays.values.to_numpy(zero_copy_only=False)
+        token, flat = load_token_bytes(path).__getitem__, arrays.values.to_numpy(zero_copy_only=False)
         ends = arrays.offsets.to_pylist()
-        return pa.array([bpe.decode(flat[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.binary())
+        return pa.array([b"".join(map(token, flat[a:b].tolist())) for a, b in zip(ends, ends[1:])], pa.binary())
 
     return df.withColumn(decoded, decode(F.coalesce(F.col(ids), F.array().cast("array<int>"))))

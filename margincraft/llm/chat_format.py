@@ -22,7 +22,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import AddedToken, Tokenizer
 
 from margincraft.llm.batches import as_batch
-from margincraft.llm.tokenizer_files import read_ranks, tokenizer_file
+from margincraft.llm.byte_bpe import load_token_bytes
+from margincraft.llm.tokenizer_files import tokenizer_file
 
 TOKENIZER, RANKS = "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"
 START, MIDDLE, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
@@ -205,7 +206,7 @@ def digest_conversations(formatted: DataFrame, ranks: str | None = None) -> Data
         )
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_bytes, digests = {rank: token for token, rank in read_ranks(path).items()}, []
+        token_bytes, digests = load_token_bytes(path), []
         for batch in batches:
             for row in range(len(batch)):
                 conversation, part, text, ids, mask = (batch.column(c)[row] for c in ("conv_id", "part", "formatted", "token_ids", "loss_mask"))
