@@ -3,8 +3,7 @@
 ``source_dir`` is a folder holding the five raw extracts as Parquet tables (``retail_regions``,
 ``retail_products``, ``retail_customers``, ``retail_orders``, ``retail_order_lines``).  Each
 function builds its plan lazily from the raw extracts through staging, dimensions and the fact, and
-returns the result DataFrame without running it (rankings over a whole dimension sort and write their
-input while the plan is built).
+returns the result DataFrame without running it.
 """
 
 from __future__ import annotations
