@@ -26,31 +26,65 @@ MIN_PAGES = 3
 #: A passage of the site is on at least this share of the host's different pages.
 MIN_SHARE = 0.5
 
-ARTICLE, OPEN, BOILERPLATE = range(3)
+#: What an element's text is: LAYOUT is boilerplate too, but an article may stand inside it.
+ARTICLE, OPEN, BOILERPLATE, LAYOUT = range(4)
 _SILENT = {"script", "style", "noscript", "template", "iframe", "svg", "object", "head", "title", "textarea", "select", "button"}
-_FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog"}
+_FURNITURE = {"nav", "footer", "aside", "menu", "dialog"}
+#: A form around any of these is a frame that the server puts around its pages, not a form to fill in.
+_PAGE_PARTS = {"article", "main", "nav", "footer", "h1"}
+#: Their ids are often made from headings, so inside an article they say what the text is about.
+_SECTIONS = {"section", "h1", "h2", "h3", "h4", "h5", "h6"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br img".split())
 #: Elements whose end tags are often left out; they end where the next block begins.
 _LOOSE = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
-#: Words in class, id or role that name a part of a page which is not its article.
-_NAMES = re.compile(
-    r"(?:^|[\s_-])(ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|nav(?:bar|igation)?|menu|breadcrumbs?|sidebar|"
-    r"widget|comments?|respond|disqus|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|share|social|related|"
-    r"footer|header|masthead|toolbar|pagination|login|signup|contentinfo|complementary)(?=$|[\s_-])",
-    re.IGNORECASE,
+#: Words in class, id or role that name a part of a page which is not its article.  The first group's parts hold
+#: articles of their own, such as comments and teasers; around the second group's the page's article may still stand.
+_OTHERS = r"comments?|respond|disqus|related|widget|sidebar|ads?|adverts?|advertisement|sponsor(?:ed)?|promo"
+_PARTS = (
+    r"banner|nav(?:bar|igation)?|menu|breadcrumbs?|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|share|"
+    r"social|footer|header|masthead|toolbar|pagination|login|signup|contentinfo|complementary"
 )
+#: "has-sidebar" and "no-header" describe the layout of a part, not what it is.
+_NAMES = re.compile(rf"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:({_OTHERS})|{_PARTS})(?=$|[\s_-])", re.IGNORECASE)
+#: An article's own classes list its topics too, so only a class that begins with such a word makes it another's.
+_OTHER_ARTICLE = re.compile(rf"(?:^|\s)(?:{_OTHERS})(?=$|[\s_-])", re.IGNORECASE)
+_READERS = re.compile(r"(?:^|[\s_-])(?:comments?|respond|disqus)(?=$|[\s_-])", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
 
 
+def _named_role(tag: str, attrs: list[tuple[str, str | None]], role: int) -> int | None:
+    """The role that an element's class, id and role attributes give it inside ``role``, if any."""
+    if tag in ("html", "body", "main"):
+        return None
+    for key, value in attrs:
+        if key not in ("class", "id", "role") or not value:
+            continue
+        if tag == "article":
+            found = key == "class" and _OTHER_ARTICLE.search(value)
+        elif key == "id" and role == ARTICLE and tag in _SECTIONS:
+            found = _READERS.search(value)
+        else:
+            others = [name.group(1) for name in _NAMES.finditer(value)]
+            if others and not any(others):
+                return LAYOUT
+            found = others
+        if found:
+            return BOILERPLATE
+    return None
+
+
 class _Blocks(HTMLParser):
-    """Collects a page's blocks of text with their roles."""
+    """Collects a page's blocks of text with their roles and the form that each stands in."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[int, str]] = []
-        self.stack: list[tuple[str, int | None]] = []  # open elements and the role they give, None for no text at all
-        self.role: int | None = OPEN
+        self.blocks: list[tuple[int, str, int]] = []
+        self.stack: list[tuple[str, int | None, int]] = []  # open elements, with the role and the form around them
+        self.role: int | None = OPEN  # None for no text at all
+        self.form = 0  # 0 outside forms
+        self.n_forms = 0
+        self.frames = {0}  # forms that stand around a page
         self.parts: list[str] = []
 
     def end_block(self) -> None:
@@ -58,29 +92,38 @@ class _Blocks(HTMLParser):
             return
         text = _SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
-            self.blocks.append((self.role, text))
+            self.blocks.append((self.role, text, self.form))
         self.parts = []
 
+    def role_of(self, tag: str, attrs: list[tuple[str, str | None]]) -> int | None:
+        """The role of an element that begins here."""
+        role = self.role
+        if role is None or tag in _SILENT:
+            return None
+        named = _named_role(tag, attrs, role)
+        if tag == "main" or tag == "article" and role in (OPEN, LAYOUT) and named is None:
+            return ARTICLE
+        if role == BOILERPLATE or tag in _FURNITURE or tag == "header" and role != ARTICLE:
+            return BOILERPLATE
+        return BOILERPLATE if named == BOILERPLATE else LAYOUT if LAYOUT in (role, named) else role
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.handle_data(" ")
         elif tag not in _INLINE and tag not in _SILENT:
             self.end_block()
+        if tag in _PAGE_PARTS and self.role is not None:
+            self.frames.add(self.form)
         if tag in _VOID or tag in _LOOSE and not attrs:
             return
-        role = self.role
-        if role is not None:
-            named = tag not in ("html", "body") and any(k in ("class", "id", "role") and v and _NAMES.search(v) for k, v in attrs)
-            if tag in _SILENT:
-                role = None
-            elif role != BOILERPLATE and (tag in _FURNITURE or named or tag == "header" and role != ARTICLE):
-                role = BOILERPLATE
-            elif role == OPEN and tag in ("article", "main"):
-                role = ARTICLE
+        role = self.role_of(tag, attrs)
         if role is not None and role != self.role:
             self.end_block()
-        self.stack.append((tag, self.role))
+        self.stack.append((tag, self.role, self.form))
         self.role = role
+        if tag == "form" and role is not None:
+            self.n_forms += 1
+            self.form = self.n_forms
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE and tag not in _SILENT:
@@ -89,7 +132,7 @@ class _Blocks(HTMLParser):
             if self.stack[at][0] == tag:
                 if self.role != self.stack[at][1]:
                     self.end_block()
-                self.role = self.stack[at][1]
+                _, self.role, self.form = self.stack[at]
                 del self.stack[at:]
                 return
             if tag in _INLINE and self.stack[at][0] not in _INLINE:
@@ -106,7 +149,9 @@ def page_blocks(html: str) -> list[tuple[int, str]]:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.blocks
+    return [
+        (BOILERPLATE if role == LAYOUT or form not in parser.frames else role, text) for role, text, form in parser.blocks
+    ]
 
 
 def _runs(texts: list[str]) -> dict[tuple[int, int], int]:
