@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,6 +56,14 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
+def utc_instant(text: str) -> Column:
+    """A timestamp written as ISO text, in UTC unless it names an offset, as a literal that scans can filter by."""
+    instant = dt.datetime.fromisoformat(text)
+    if instant.tzinfo is None:
+        instant = instant.replace(tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit(int(instant.timestamp()) * 1_000_000 + instant.microsecond))
+
+
 def complete_months(start: Column, end: Column) -> Column:
     """Whole calendar months from start to end; 31 January to 28 February is 0."""
     raw = (F.year(end) - F.year(start)) * 12 + (F.month(end) - F.month(start))

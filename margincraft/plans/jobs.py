@@ -8,13 +8,12 @@ see a half-written warehouse.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from margincraft.functions.calendar import utc_instant
 from margincraft.functions.duckdb_sql import with_warehouse
 from margincraft.functions.lineage import materialize
 from margincraft.operators import marts, metrics, quality, staging
@@ -428,11 +427,7 @@ def as_of_extracts(raw: RawTables, as_of: str) -> RawTables:
 
     The cut-off is a timestamp literal, so the filter is pushed into the Parquet scan.
     """
-    instant = dt.datetime.fromisoformat(as_of)
-    if instant.tzinfo is None:
-        instant = instant.replace(tzinfo=dt.timezone.utc)
-    micros = int(instant.timestamp()) * 1_000_000 + instant.microsecond
-    keep = F.col("extracted_at") <= F.timestamp_micros(F.lit(micros))
+    keep = F.col("extracted_at") <= utc_instant(as_of)
     return raw.replace(orders=raw.orders.where(keep), order_lines=raw.order_lines.where(keep))
 
 

@@ -8,10 +8,13 @@ returns the result DataFrame without running it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from margincraft.functions.calendar import utc_instant
 from margincraft.functions.lineage import materialize
-from margincraft.operators import approx, dashboard, marts, metrics, planning, quality, staging, summaries
+from margincraft.operators import approx, baskets, dashboard, marts, metrics, planning, quality, repurchase, restatements, staging, summaries
 from margincraft.operators import forecast as forecasting
 from margincraft.operators.star import Warehouse, line_measures as _line_measures
 from margincraft.sources.raw import read_available_tables, read_raw_tables
@@ -253,6 +256,24 @@ def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return planning.customer_retention(warehouse(spark, source_dir).fact_sales)
 
 
+def restated_months(spark: SparkSession, source_dir: str, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Changes since ``as_of`` (UTC) to the months closed by then."""
+    w = warehouse(spark, source_dir)
+    return restatements.restated_months(
+        w.raw.order_lines, w.raw.orders, w.dim_product, w.dim_customer, w.dim_region, utc_instant(as_of)
+    )
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = warehouse(spark, source_dir)
+    return baskets.products_bought_together(w.fact_sales, w.dim_product)
+
+
+def repurchase_scores(spark: SparkSession, source_dir: str, as_of: str = "2025-03-31", days: int = 90) -> DataFrame:
+    w = warehouse(spark, source_dir)
+    return repurchase.repurchase_scores(w.fact_sales, w.dim_customer, dt.date.fromisoformat(as_of), days)
+
+
 # Quality ---------------------------------------------------------------------------------------
 
 

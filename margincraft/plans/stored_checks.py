@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,13 @@ from margincraft.operators import quality
 from margincraft.sources import storage
 from margincraft.sources.specs import WAREHOUSE_TABLES
 
+#: The checks that decide whether a new warehouse may be released: none within staging but its row counts.
+RELEASE_CHECKS = (
+    *quality.CHECK_NAMES["table_row_counts"], *quality.CHECK_NAMES["check_profit_formulas"], "duplicate_keys:fact_sales",
+    *(f"null:fact_sales.{column}" for column in quality.NULL_CHECKS["fact_sales"]),
+    *(check for check, child, *_ in quality.LINKS if child == "fact_sales"),
+)
+
 #: Tables whose ids must not repeat.
 UNIQUE_KEYS = {"stg_order_lines": "order_line_id", "fact_sales": "order_line_id"}
 
@@ -17,13 +26,16 @@ def _null_columns(name: str) -> tuple[str, ...]:
     return quality.NULL_CHECKS.get(name.removeprefix("stg_"), ()) if not name.startswith("dim_") else ()
 
 
-def _measured(spark: SparkSession, folder: str, name: str, parents: list[tuple[str, str, str]]) -> dict[str, int]:
-    """All counts of one table from one reading of it: check name to observed number.
+def _measured(
+    spark: SparkSession, folder: str, name: str, parents: list[tuple[str, str, str]], wanted: Collection[str] | None
+) -> dict[str, int]:
+    """All ``wanted`` counts of one table from one reading of it: check name to observed number.
 
     ``parents`` are the links to check, as (check, key, parent table).
     """
     table = spark.read.parquet(f"{folder}/{name}")
-    bad: dict[str, Column] = {f"null:{name}.{c}": F.col(c).isNull() for c in _null_columns(name)}
+    nulls = {f"null:{name}.{c}": F.col(c).isNull() for c in _null_columns(name)}
+    bad: dict[str, Column] = {check: condition for check, condition in nulls.items() if wanted is None or check in wanted}
     if name == "fact_sales":
         tolerance = F.lit("0.02").cast("decimal(4,2)")
         bad |= {f"formula:{c}": F.abs(F.col(c) - expected()) > tolerance for c, expected in quality.FORMULAS.items()}
@@ -33,39 +45,40 @@ def _measured(spark: SparkSession, folder: str, name: str, parents: list[tuple[s
         bad[check] = F.col(f"known_{i}").isNull()
     counts = [F.count_if(condition).alias(f"c{i}") for i, condition in enumerate(bad.values())]
     names = {f"row_count:{name}": F.sum("n"), **{check: F.sum(f"c{i}") for i, check in enumerate(bad)}}
-    if name in UNIQUE_KEYS:
+    if name in UNIQUE_KEYS and (wanted is None or f"duplicate_keys:{name}" in wanted):
         names[f"duplicate_keys:{name}"] = F.count_if(F.col("n") > 1)
         table = table.groupBy(UNIQUE_KEYS[name])
     found = table.agg(F.count(F.lit(1)).alias("n"), *counts).agg(*[F.coalesce(total, F.lit(0)) for total in names.values()]).first()
     return dict(zip(names, found))
 
 
-def _observed(spark: SparkSession, folder: str, name: str) -> dict[str, int]:
+def _observed(spark: SparkSession, folder: str, name: str, wanted: Collection[str] | None) -> dict[str, int]:
     """The counts of one table.  Links to tables that cannot be read are left out, or all if it cannot itself."""
     links = [(check, key, parent) for check, child, key, parent in quality.LINKS if child == name]
+    links = [link for link in links if wanted is None or link[0] in wanted]
     try:
-        return _measured(spark, folder, name, links)
+        return _measured(spark, folder, name, links, wanted)
     except quality.READ_ERRORS:
         pass
     found: dict[str, int] = {}
     for some in ([], *([link] for link in links)):
         try:
-            found |= _measured(spark, folder, name, some)
+            found |= _measured(spark, folder, name, some, wanted)
         except quality.READ_ERRORS:
             continue  # reported as failed below
     return found
 
 
-def check_stored_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+def check_stored_warehouse(spark: SparkSession, folder: str, checks: Collection[str] | None = None) -> DataFrame:
     """Row counts, links, profit formulas, repeated and null keys of the tables stored in ``folder``.
 
     Nothing is rebuilt and no extract is read; each table is read once for all its counts.  A check whose
     table is missing or damaged fails with a null ``observed`` (a row count with 0), and the others go on;
-    the ``overall`` row counts the failures.
+    the ``overall`` row counts the failures.  ``checks`` names those to make, by default all.
     """
     found: dict[str, int] = {}
     for name in WAREHOUSE_TABLES:
-        found |= _observed(spark, folder, name)
+        found |= _observed(spark, folder, name, checks)
     staged, sold = (found.get(f"row_count:{name}") for name in ("stg_order_lines", "fact_sales"))
     if staged is not None and sold is not None:
         found["fact_vs_staging"] = staged - sold
@@ -74,6 +87,7 @@ def check_stored_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     names += [*quality.CHECK_NAMES["check_profit_formulas"], "fact_vs_staging", *(f"duplicate_keys:{t}" for t in UNIQUE_KEYS)]
     names += [f"null:{t}.{c}" for t in WAREHOUSE_TABLES for c in _null_columns(t)]
     rows += [(check, found.get(check), found.get(check) == 0) for check in names]
+    rows = [row for row in rows if checks is None or row[0] in checks]
     failed = sum(not passed for _, _, passed in rows)
     return spark.createDataFrame([*rows, ("overall", failed, failed == 0)], quality.CHECK_SCHEMA)
 
