@@ -108,7 +108,8 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int
     as the oldest; rows with the same doc_id count one by one and keep or lose a line together.  All
     rows and other columns stay.
     """
-    own = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)))
+    # kept in one column, so that none of their names can clash with those used here
+    own = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"))
     lines = stored(long_lines(docs, min_chars), "lines")
     cuts = sorted(set(lines.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.01)), reverse=True)
     runs, newer = LineRuns(), F.lit(False)
@@ -119,7 +120,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int
     # written first, so that the join may send this short table to every task or split a line that is everywhere
     shared = stored(runs.shared(min_docs), "shared-lines")
     lost = lines.join(shared, "line").where(F.col("doc_id") != F.col("holder"))
-    lost = lost.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_lost"))
+    lost = lost.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("line").alias("lost"))
 
     @F.arrow_udf("struct<text:string,n_lines:long,n_dropped:long>")
     def keep(texts: pa.Array, lost: pa.Array) -> pa.Array:
@@ -141,6 +142,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int
         columns = [pa.array(kept, pa.string()), pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64())]
         return pa.StructArray.from_arrays(columns, ["text", "n_lines", "n_dropped"])
 
-    out = own.join(lost, "_id", "left").withColumn("_kept", keep("text", "_lost"))
-    out = out.withColumns({"text": F.col("_kept.text"), "n_lines": F.col("_kept.n_lines"), "n_dropped": F.col("_kept.n_dropped")})
-    return out.select(*docs.columns, *(c for c in ("n_lines", "n_dropped") if c not in docs.columns))
+    out = own.join(lost, "id", "left").select("doc", keep("doc.text", "lost").alias("kept"))
+    new = ("text", "n_lines", "n_dropped")
+    columns = [*docs.columns, *(c for c in new if c not in docs.columns)]
+    return out.select(*[F.col(f"kept.{c}" if c in new else f"doc.`{c}`").alias(c) for c in columns])

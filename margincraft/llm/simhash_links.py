@@ -2,10 +2,11 @@
 
 A fingerprint is cut into short segments, and the number of bits set in each gives a point whose
 Manhattan distance to another never exceeds the number of differing bits.  Points within ``d`` of
-each other are found on a grid: of any ``d`` + 2 groups of coordinates, the two points agree in at
-least two, so both fall into the cell that these two groups name.  Within a cell, the fingerprints
-themselves are compared, and only as many links are kept as it takes to hold together what belongs
-together.  Cells with very many fingerprints are compared block against block in separate tasks.
+each other are found on a grid: of any ``d`` + 3 groups of coordinates, the two points agree in at
+least three, so both fall into the cell that these three groups name.  Within a cell, fingerprints whose
+points are near enough are compared bit by bit, and only as many links are kept as it takes to hold
+together what belongs together.  Cells with very many fingerprints are compared block against block in
+separate tasks.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ SHINGLE_WORDS = 3
 MAX_BITS = 3
 SEED = 42
 SEGMENT_BITS = 2
+AGREEING = 3
 BLOCK = 2048
 PAIRWISE = 16
 
@@ -61,14 +63,30 @@ def simhash_texts(df: DataFrame, text: str = "text", fingerprint: str = "fingerp
     return df.withColumn(fingerprint, of(F.col(text)))
 
 
-def cells(fingerprints: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
-    """The grid cells of each fingerprint, one column for each pair of coordinate groups."""
+def segment_points(fingerprints: np.ndarray) -> np.ndarray:
+    """The number of bits set in each two-bit segment, written as so many ones from the segment's right.
+
+    So the Manhattan distance of two points is the number of bits in which they differ.
+    """
     low = np.uint64(0x5555555555555555)
-    counts = (fingerprints & low) + ((fingerprints >> np.uint64(1)) & low)  # bits set in each two-bit segment
-    bounds = np.linspace(0, 64 // SEGMENT_BITS, max_bits + 3).astype(int) * SEGMENT_BITS
+    next_bit = fingerprints >> np.uint64(1)
+    return ((fingerprints | next_bit) & low) | ((fingerprints & next_bit & low) << np.uint64(1))
+
+
+def cells(fingerprints: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
+    """The grid cells of each fingerprint, one column for each choice of AGREEING coordinate groups."""
+    points = segment_points(fingerprints)
+    bounds = np.linspace(0, 64 // SEGMENT_BITS, max_bits + AGREEING + 1).astype(int) * SEGMENT_BITS
     masks = [((1 << int(b)) - 1) ^ ((1 << int(a)) - 1) for a, b in zip(bounds, bounds[1:])]
-    pairs = [np.uint64(a | b) for a, b in combinations(masks, 2)]
-    return np.stack([mix((counts & mask) ^ mix(np.full(1, i + 1, np.uint64))) for i, mask in enumerate(pairs)], axis=1)
+    chosen = [np.uint64(sum(groups)) for groups in combinations(masks, AGREEING)]
+    return np.stack([mix((points & mask) ^ mix(np.full(1, i + 1, np.uint64))) for i, mask in enumerate(chosen)], axis=1)
+
+
+def _near(ones: np.ndarray, others: np.ndarray, max_bits: int) -> np.ndarray:
+    """Places at which two arrays of fingerprints, or one and an array, are at most ``max_bits`` apart."""
+    at = np.flatnonzero(np.bitwise_count(segment_points(ones) ^ segment_points(others)) <= max_bits)
+    ones, others = (x[at] for x in np.broadcast_arrays(ones, others))
+    return at[np.bitwise_count(ones ^ others) <= max_bits]
 
 
 def _links(group: np.ndarray, max_bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -79,9 +97,9 @@ def _links(group: np.ndarray, max_bits: int) -> list[tuple[np.ndarray, np.ndarra
         if not waiting:
             waiting, left = [left[0]], left[1:]
         one = waiting.pop()
-        near = np.bitwise_count(left ^ one) <= max_bits
-        if near.any():
-            reached, left = left[near], left[~near]
+        near = _near(one, left, max_bits)
+        if len(near):
+            reached, left = left[near], np.delete(left, near)
             waiting.extend(reached)
             found.append((np.full(len(reached), one), reached))
     return found
@@ -100,7 +118,7 @@ def _linked(batches: Iterable[pa.RecordBatch], max_bits: int) -> Iterator[dict]:
         left_in_cell = np.repeat(np.where(ends - starts > PAIRWISE, 0, ends), ends - starts) - np.arange(len(keys))
         for step in range(1, PAIRWISE):
             first = np.flatnonzero(left_in_cell > step)
-            first = first[np.bitwise_count(prints[first] ^ prints[first + step]) <= max_bits]
+            first = first[_near(prints[first], prints[first + step], max_bits)]
             found.append((prints[first], prints[first + step]))
         a, b = (np.concatenate(side) for side in zip(*found))
         return {"a": a.view(np.int64), "b": b.view(np.int64)}

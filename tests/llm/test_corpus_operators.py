@@ -1,10 +1,12 @@
 """Operators that compare documents, against brute force on the same rows."""
 
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -12,7 +14,7 @@ from corpus_pipeline import drop_near_duplicates
 from margincraft.llm.components import connected_components
 from margincraft.llm.line_runs import drop_shared_lines
 from margincraft.llm.sequence_packing import pack_documents, plan_packing
-from margincraft.llm.simhash_links import near_duplicate_groups, near_links, simhash
+from margincraft.llm.simhash_links import cells, near_duplicate_groups, near_links, segment_points, simhash
 from margincraft.llm.tokenizer_files import tokenizer_file
 from margincraft.llm.weighted_sampling import compare_with_next, fingerprints, likeness
 
@@ -64,6 +66,32 @@ def _groups(prints, ids):
     return [min((x for x in smallest[find(i)] if x is not None), default=None) for i in range(len(prints))]
 
 
+def test_near_fingerprints_share_a_cell():
+    random = np.random.default_rng(8)
+    one = random.integers(0, 1 << 63, 5000, dtype=np.uint64)
+    other = one.copy()
+    for _ in range(3):
+        other ^= np.uint64(1) << random.integers(0, 64, len(one), dtype=np.uint64)
+    assert (cells(one) == cells(other)).any(axis=1).all()
+    far = one[::-1]
+
+    def counts(prints):
+        return np.stack([np.bitwise_count(prints >> np.uint64(at) & np.uint64(3)) for at in range(0, 64, 2)], axis=1).astype(int)
+
+    assert (np.bitwise_count(segment_points(one) ^ segment_points(far)) == abs(counts(one) - counts(far)).sum(axis=1)).all()
+
+
+def test_fingerprints_match_a_plain_count(corpus, odd_rows):
+    def plain(text):
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+    texts = [text for _, text in odd_rows] + ["Two words", "One TWO\x0bthree\u00a0four  five\x1csix", "İ ß A B a b a b"]
+    assert [simhash(text or "") for text in texts] == [plain(text) for text in texts]
+
+
 def test_near_fingerprints_are_linked(spark):
     random = np.random.default_rng(4)
     center = random.integers(0, 1 << 63, 300, dtype=np.uint64)
@@ -106,6 +134,24 @@ def test_shared_lines_stay_in_the_newest_document(corpus, odd_rows):
     assert drop_shared_lines(corpus([])).count() == 0
 
 
+def test_shared_lines_match_a_plain_count(corpus, odd_rows):
+    random.seed(5)
+    lines = [f"{'  ' * (i % 3)}Line number {i} of twenty or more" for i in range(12)] + ["short", "", "\u00a0 twenty code points \u00a0", "É" * 20, "é" * 20]
+    rows = [(i, "\n".join(random.choices(lines, k=random.randint(1, 6)))) for i in range(100, 130)] + odd_rows[:9]
+    docs = {i: [(line, re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\x0c\r"))) for line in (text or "").split("\n")] for i, text in rows}
+    holders = defaultdict(set)
+    for i, own in docs.items():
+        for _, key in own:
+            holders[key].add(i)
+    clashing = corpus(rows).withColumnsRenamed({"row": "_id", "source": "lost"}).withColumn("kept", F.lit(7)).withColumn("line", F.lit(8))
+    found = drop_shared_lines(clashing).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        stays = [line for line, key in docs[r.doc_id] if len(key) < 20 or len(holders[key]) < 3 or max(holders[key]) == r.doc_id]
+        assert (r.text, r.n_lines, r.n_dropped) == ("\n".join(stays), len(docs[r.doc_id]), len(docs[r.doc_id]) - len(stays))
+        assert (r["_id"], r["lost"], r["kept"], r["line"]) == ("own", "s", 7, 8)
+
+
 def test_packing_is_gapless_and_whole(corpus, odd_rows):
     tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     rows = [r for r in odd_rows if r[0] != 10]
