@@ -33,9 +33,25 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
+def _one_record_a_line(spark: SparkSession, path: str) -> bool:
+    """Whether every line of the CSV files is one record, so that tasks may share a file.
+
+    A line in which a quoted value goes on has an odd number of quotes.  Carriage returns and blank lines
+    mean different things to the two ways of reading, so files with them count as having longer records.
+    """
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    unclear = (quotes % 2 == 1) | F.contains(line, F.lit("\r")) | ~line.rlike("[^\\x00-\\x20]")
+    return not spark.read.text(path, lineSep="\n").agg(F.bool_or(unclear)).first()[0]
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files with a header as text columns named by the header."""
-    return spark.read.options(**CSV_OPTIONS, multiLine="true", inferSchema="false").csv(path)
+    """Read CSV files with a header as text columns named by the header.
+
+    Large files are split among tasks unless a value in them goes over several lines.
+    """
+    lines = {"lineSep": "\n"} if _one_record_a_line(spark, path) else {"multiLine": "true"}
+    return spark.read.options(**CSV_OPTIONS, **lines, inferSchema="false").csv(path)
 
 
 def read_source_csv(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -177,3 +177,19 @@ def test_staging_writes_what_it_removes(spark, scratch):
     assert "L99" not in {r["order_line_id"] for r in staged.collect()}
     removed = spark.read.option("recursiveFileLookup", "false").parquet(f"{scratch}/out/*").where("reason = 'incomplete'")
     assert removed.count() >= 1
+
+
+def test_large_csv_files_are_split_unless_values_have_several_lines(spark, scratch):
+    from margincraft.sources.csv import read_csv_text, write_csv
+
+    few = spark.range(20000).selectExpr("cast(id as string) as k", "concat(' \"', id, '\", a') as v").coalesce(1)
+    write_csv(few, f"{scratch}/lines")
+    write_csv(few.selectExpr("k", "concat(v, '\\n', k) as v").coalesce(1), f"{scratch}/longer")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        lines, longer = (read_csv_text(spark, f"{scratch}/{name}") for name in ("lines", "longer"))
+        assert lines.rdd.getNumPartitions() > 4
+        assert lines.exceptAll(few).isEmpty() and lines.count() == 20000
+        assert longer.where("v = concat(' \"', k, '\", a\\n', k)").count() == longer.count() == 20000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
