@@ -49,17 +49,20 @@ def _with_ratios(totals: DataFrame, dims: tuple[str, ...], distinct_orders: bool
 
 
 def sales_with_slices(
-    fact: DataFrame, dim_product_df: DataFrame, dim_region_df: DataFrame, dim_customer_df: DataFrame
+    fact: DataFrame, dim_product_df: DataFrame, dim_region_df: DataFrame, dim_customer_df: DataFrame | None = None
 ) -> DataFrame:
-    """Fact lines with the slice labels: month (yyyy-MM), category, region name and segment."""
+    """Fact lines with the slice labels: month (yyyy-MM), category, region name and segment.
+
+    Without customers the lines keep ``customer_key`` in place of the segment.
+    """
     month = F.format_string("%04d-%02d", key_year(F.col("date_key")), key_month(F.col("date_key")))
-    return (
+    sales = (
         fact.select("order_id", "net_revenue", "gross_profit", "product_key", "region_key", "customer_key",
                     month.alias("month"))
         .join(dim_product_df.select("product_key", "category"), "product_key")
         .join(F.broadcast(dim_region_df.select("region_key", "region_name")), "region_key")
-        .join(dim_customer_df.select("customer_key", "segment"), "customer_key")
     )
+    return sales if dim_customer_df is None else sales.join(dim_customer_df.select("customer_key", "segment"), "customer_key")
 
 
 SLICES = (
@@ -71,13 +74,17 @@ SLICES = (
 )
 
 
-def dashboard_measures(sales: DataFrame, distinct_orders: bool = False) -> DataFrame:
+def dashboard_measures(sales: DataFrame, distinct_orders: bool = False, dim_customer_df: DataFrame | None = None) -> DataFrame:
     """Measures for the overall, month, category, region and segment slices in one table.
 
     Lines are first summed per order and category.  An order lies in one month, region and segment, so
     it then adds one row to each slice that it belongs to, and counting rows counts orders.
+
+    If ``dim_customer_df`` is given, ``sales`` need no segment: each customer's totals take it instead, so lines
+    are not shuffled by customer.
     """
-    of_order = ["order_id", "month", "region_name", "segment"]
+    segment = "segment" if dim_customer_df is None else "customer_key"
+    of_order = ["order_id", "month", "region_name", segment]
     amounts = ("net_revenue", "gross_profit", "lines")
     parts = sales.groupBy(*of_order, "category").agg(
         F.sum("net_revenue").alias("net_revenue"), F.sum("gross_profit").alias("gross_profit"), F.count("order_id").alias("lines")
@@ -93,7 +100,7 @@ def dashboard_measures(sales: DataFrame, distinct_orders: bool = False) -> DataF
 
     whole = {c: F.col(c) for c in amounts}
     slices = [in_slice("overall", F.lit("all"), whole)]
-    slices += [in_slice(t, F.col(c), whole) for t, c in SLICES if c != "category"]
+    slices += [in_slice(t, F.col(segment if c == "segment" else c), whole) for t, c in SLICES if c != "category"]
     by_category = F.transform("parts", lambda part: in_slice("category", part["category"], part))
     sliced = orders.select("order_id", F.inline(F.concat(F.array(*slices), by_category)))
     totals = sliced.groupBy("slice_type", "slice_value").agg(
@@ -102,6 +109,12 @@ def dashboard_measures(sales: DataFrame, distinct_orders: bool = False) -> DataF
         F.sum("lines").cast("long").alias("total_orders"),
         F.count("order_id").cast("long").alias("distinct_orders"),
     )
+    if dim_customer_df is not None:
+        of_customer = F.lit("segment").alias("slice_type"), F.col("customer_key").cast("string").alias("slice_value"), "segment"
+        totals = totals.join(dim_customer_df.select(*of_customer), ["slice_type", "slice_value"], "left")
+        value = F.when(F.col("slice_type") == "segment", F.col("segment")).otherwise(F.col("slice_value"))
+        sums = [F.sum(c).cast(totals.schema[c].dataType).alias(c) for c in ("total_revenue", "total_profit", "total_orders", "distinct_orders")]
+        totals = totals.groupBy("slice_type", value.alias("slice_value")).agg(*sums)
     return _with_ratios(totals, ("slice_type", "slice_value"), distinct_orders)
 
 

@@ -176,8 +176,8 @@ def top_customers(spark: SparkSession, source_dir: str, k: int = 10) -> DataFram
 
 def dashboard_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     w = warehouse(spark, source_dir)
-    sales = dashboard.sales_with_slices(w.fact_sales, w.dim_product, w.dim_region, w.dim_customer)
-    return dashboard.dashboard_measures(sales)
+    sales = dashboard.sales_with_slices(w.fact_sales, w.dim_product, w.dim_region)
+    return dashboard.dashboard_measures(sales, dim_customer_df=w.dim_customer)
 
 
 # Summaries -------------------------------------------------------------------------------------

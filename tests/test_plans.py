@@ -34,3 +34,14 @@ def test_staging_filters_reach_the_scans(spark, sf_small):
     scans = [line.strip() for line in plan.splitlines() if "FileScan parquet" in line]
     customer_scans = [s for s in scans if "retail_customers" in s]
     assert customer_scans and all("PushedFilters: [IsNotNull(customer_id), IsNotNull(customer_name)" in s for s in customer_scans)
+
+
+def test_dashboard_joins_customers_to_totals(spark, sf_small):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(Q.dashboard_measures(spark, sf_small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # lines are shuffled by order only, not once more by customer
+    assert "hashpartitioning(order_id" in plan and "hashpartitioning(customer_key" not in plan
