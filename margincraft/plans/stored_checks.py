@@ -7,6 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from margincraft.functions.frames import one_row
 from margincraft.operators import quality
 from margincraft.sources import storage
 from margincraft.sources.specs import WAREHOUSE_TABLES
@@ -26,12 +27,13 @@ def _null_columns(name: str) -> tuple[str, ...]:
     return quality.NULL_CHECKS.get(name.removeprefix("stg_"), ()) if not name.startswith("dim_") else ()
 
 
-def _measured(
-    spark: SparkSession, folder: str, name: str, parents: list[tuple[str, str, str]], wanted: Collection[str] | None
-) -> dict[str, int]:
-    """All ``wanted`` counts of one table from one reading of it: check name to observed number.
+def table_counts(
+    spark: SparkSession, folder: str, name: str, parents: list[tuple[str, str, str]], wanted: Collection[str] | None = None
+) -> tuple[list[str], DataFrame]:
+    """The names of all ``wanted`` checks of one table, and a row with their counts in that order.
 
-    ``parents`` are the links to check, as (check, key, parent table).
+    ``parents`` are the links to check, as (check, key, parent table).  Rows are judged where they are read; for
+    links and repeated ids only the ids and their numbers of rows are moved.
     """
     table = spark.read.parquet(f"{folder}/{name}")
     nulls = {f"null:{name}.{c}": F.col(c).isNull() for c in _null_columns(name)}
@@ -39,17 +41,27 @@ def _measured(
     if name == "fact_sales":
         tolerance = F.lit("0.02").cast("decimal(4,2)")
         bad |= {f"formula:{c}": F.abs(F.col(c) - expected()) > tolerance for c, expected in quality.FORMULAS.items()}
-    for i, (check, key, parent) in enumerate(parents):
-        found = spark.read.parquet(f"{folder}/{parent}").select(key, F.lit(True).alias(f"known_{i}")).distinct()
-        table = table.join(found, key, "left")
-        bad[check] = F.col(f"known_{i}").isNull()
-    counts = [F.count_if(condition).alias(f"c{i}") for i, condition in enumerate(bad.values())]
-    names = {f"row_count:{name}": F.sum("n"), **{check: F.sum(f"c{i}") for i, check in enumerate(bad)}}
+    names = [f"row_count:{name}", *bad]
+    counts = [F.count(F.lit(1)), *(F.count_if(condition) for condition in bad.values())]
+    frames = [table.agg(*[count.alias(f"c{i}") for i, count in enumerate(counts)])]
+    for check, key, parent in parents:
+        children = table.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        orphans = children.join(spark.read.parquet(f"{folder}/{parent}").select(key), key, "left_anti")
+        frames.append(orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias(f"c{len(names)}")))
+        names.append(check)
     if name in UNIQUE_KEYS and (wanted is None or f"duplicate_keys:{name}" in wanted):
-        names[f"duplicate_keys:{name}"] = F.count_if(F.col("n") > 1)
-        table = table.groupBy(UNIQUE_KEYS[name])
-    found = table.agg(F.count(F.lit(1)).alias("n"), *counts).agg(*[F.coalesce(total, F.lit(0)) for total in names.values()]).first()
-    return dict(zip(names, found))
+        ids = table.groupBy(UNIQUE_KEYS[name]).agg(F.count(F.lit(1)).alias("n"))
+        frames.append(ids.agg(F.count_if(F.col("n") > 1).alias(f"c{len(names)}")))
+        names.append(f"duplicate_keys:{name}")
+    return names, one_row(frames)
+
+
+def _measured(
+    spark: SparkSession, folder: str, name: str, parents: list[tuple[str, str, str]], wanted: Collection[str] | None
+) -> dict[str, int]:
+    """Check name to observed number, from one job."""
+    names, counts = table_counts(spark, folder, name, parents, wanted)
+    return dict(zip(names, counts.first()))
 
 
 def _observed(spark: SparkSession, folder: str, name: str, wanted: Collection[str] | None) -> dict[str, int]:
@@ -72,7 +84,7 @@ def _observed(spark: SparkSession, folder: str, name: str, wanted: Collection[st
 def check_stored_warehouse(spark: SparkSession, folder: str, checks: Collection[str] | None = None) -> DataFrame:
     """Row counts, links, profit formulas, repeated and null keys of the tables stored in ``folder``.
 
-    Nothing is rebuilt and no extract is read; each table is read once for all its counts.  A check whose
+    Nothing is rebuilt and no extract is read; each table's counts come from one job.  A check whose
     table is missing or damaged fails with a null ``observed`` (a row count with 0), and the others go on;
     the ``overall`` row counts the failures.  ``checks`` names those to make, by default all.
     """

@@ -1,7 +1,10 @@
 """CSV loads with missing-value texts, and checks of a stored warehouse that was damaged."""
 
+import contextlib
 import glob
+import io
 import os
+import re
 
 import pytest
 
@@ -9,7 +12,7 @@ from margincraft.operators import quality
 from margincraft.operators.star import Warehouse
 from margincraft.plans import jobs
 from margincraft.plans.csv_load import load_csv_extracts_to
-from margincraft.plans.stored_checks import check_stored_warehouse, validate_stored_warehouse
+from margincraft.plans.stored_checks import check_stored_warehouse, table_counts, validate_stored_warehouse
 from margincraft.plans.stored_views import StoredViews, store_views
 from margincraft.sources import storage
 from margincraft.sources.csv import SourceLoadError, write_csv
@@ -70,6 +73,17 @@ def test_a_damaged_file_fails_only_its_own_checks(spark, scratch):
     assert counts == {name: found[name] for name in counts} and len(counts) == 10
 
 
+def test_checks_of_the_fact_move_only_ids(spark, scratch):
+    jobs.refresh_warehouse_to(spark, raw_tables(spark), scratch)
+    links = [(check, key, parent) for check, child, key, parent in quality.LINKS if child == "fact_sales"]
+    names, counts = table_counts(spark, storage.current_snapshot(spark, scratch), "fact_sales", links)
+    assert len(names) == len(counts.first())
+    with contextlib.redirect_stdout(io.StringIO()) as out:
+        counts.explain("formatted")
+    moved = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]", out.getvalue())
+    assert moved and not any("net_revenue" in columns or "quantity" in columns for columns in moved)
+
+
 def test_another_session_sees_a_reload(spark, scratch):
     raw = raw_tables(spark)
     jobs.refresh_warehouse_to(spark, raw_tables(spark, order_lines=LINES[:2]), f"{scratch}/w")
