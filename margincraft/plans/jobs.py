@@ -113,7 +113,7 @@ def staged_key_problems(tables: dict[str, DataFrame]) -> dict[str, tuple[int, in
 
 
 def _write_table(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("error").parquet(path)
+    df.write.mode("error").parquet(path, compression="zstd")
     return df.sparkSession.read.parquet(path)
 
 
