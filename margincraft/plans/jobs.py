@@ -242,6 +242,8 @@ def export_marts_to(w: Warehouse, target: str, fmt: str = "parquet") -> DataFram
         raise ValueError("fmt must be 'parquet' or 'csv'")
     spark = w.fact_sales.sparkSession
     frames = mart_frames(w)
+    product_month = materialize(frames["product_profitability"])  # two marts are made of it
+    frames |= {"product_profitability": product_month, "loss_making_products_monthly": marts.loss_making_products_monthly(product_month)}
     rows = []
     for name in EXPORTED_MARTS:
         path = f"{target}/{name}"
@@ -260,7 +262,7 @@ def export_marts_to(w: Warehouse, target: str, fmt: str = "parquet") -> DataFram
 def export_marts(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
     """Export the marts of the extracts in ``source_dir`` to a fresh folder."""
     w = Q.warehouse(spark, source_dir)
-    fact = materialize(w.fact_sales)
+    fact = materialize(w.fact_sales, together="order_id")  # most marts sum or count by order first
     w = Warehouse.from_tables({**{t: w.table(t) for t in WAREHOUSE_TABLES if t != "fact_sales"}, "fact_sales": fact})
     return export_marts_to(w, storage.job_folder(spark, "export"), fmt)
 

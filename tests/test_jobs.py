@@ -5,6 +5,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
+from margincraft.functions.lineage import materialize
 from margincraft.operators import metrics
 from margincraft.operators.star import Warehouse
 from margincraft.plans import jobs, staging_load
@@ -57,6 +58,13 @@ def test_export_parquet_and_csv_read_back(spark, scratch):
     assert all(r["rows_written"] == r["rows_read_back"] for r in again)
 
 
+def test_a_table_written_by_order_is_grouped_without_a_shuffle(spark):
+    rows = materialize(spark.range(100).selectExpr("id", "id % 7 AS order_id", "id % 2 AS product"), together="order_id")
+    grouped = rows.groupBy("product", "order_id").count()
+    assert grouped.count() == 14 and "Exchange" not in grouped._jdf.queryExecution().executedPlan().toString()
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("margincraft_")]
+
+
 def test_csv_round_trip_keeps_awkward_text(spark, scratch):
     # made-up names with spaces, commas, quotes, line breaks and accents
     products = PRODUCTS + [
